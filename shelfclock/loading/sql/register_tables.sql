@@ -1,0 +1 @@
+SELECT table_name, row_count FROM {{database_export}}

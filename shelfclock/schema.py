@@ -141,6 +141,8 @@ STORED_TABLES = (CUSTOMERS, STORES, PRODUCTS, RIDERS, RESTOCKS, ORDERS, ITEMS, R
 UPDATES = Table("order_updates", ("update_id", "changed_at", "received_at", *ORDERS.columns))
 CSV_LINES = Table("csv_lines", ("line_id", "target_table", "file_name", "line_no", "line_text"))
 
+ALL_TABLES = (*STORED_TABLES, UPDATES, CSV_LINES)
+
 
 def parents_first(tables: Iterable[Table] = STORED_TABLES) -> list[list[Table]]:
     """Arrange tables in waves, such that each refers only to tables of earlier waves."""
