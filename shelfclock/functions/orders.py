@@ -67,6 +67,11 @@ def timing_totals() -> list[Column]:
     ]
 
 
+def summed_timing_totals() -> list[Column]:
+    """Aggregate rows of ``timing_totals`` into coarser ones."""
+    return [F.sum(name).alias(name) for name in ("timed_orders", "timed_seconds")]
+
+
 def breach_rate_pct(breached: str = "breached_orders", total: str = "total_orders") -> Column:
     """The breached share of the orders in percent, to two decimals; null without orders."""
     return percent(F.col(breached), F.col(total)).cast(SHARE_TYPE)

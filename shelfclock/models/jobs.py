@@ -1 +1,104 @@
-"""Modelling jobs over a folder of tables."""
+"""Modelling jobs over a folder of tables.
+
+The jobs that predict hold back the last two weeks of orders, so that their results show both the
+prediction and what really happened.
+"""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelfclock.delivery.store_hours import last_order_date
+from shelfclock.functions.orders import delivery_minutes, is_breached, is_timed, order_date
+from shelfclock.models import effects, forecast, regression, restock_policy, roster, segments
+from shelfclock.models.checkout import (
+    ORDER_TIMES,
+    BreachRiskModel,
+    DeliveryTimeModel,
+    checkout_features,
+)
+from shelfclock.models.restock_policy import DEFAULT_SEARCH, PolicySearch
+from shelfclock.sources.dataset import Dataset
+from shelfclock.sources.parquet import materialize, output_folder
+
+HELD_BACK_DAYS = 14
+
+
+def _first_held_back_date(orders: DataFrame) -> date | None:
+    last = last_order_date(orders)
+    return last and last - timedelta(days=HELD_BACK_DAYS - 1)
+
+
+def _earlier_and_held_back(data: Dataset) -> tuple[DataFrame, DataFrame]:
+    features = materialize(checkout_features(data.orders, data.stores, data.readings))
+    is_held_back = order_date() >= F.lit(_first_held_back_date(data.orders))
+    return features.where(~is_held_back), features.where(is_held_back)
+
+
+def delay_factor_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure the minutes that traffic, rain and load add, net of the stores' own pace."""
+    data = Dataset(spark, data_dir)
+    return regression.delay_factor_regression(data.orders, data.stores, data.readings)
+
+
+def store_rider_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the differences in delivery time between the stores and their riders."""
+    return effects.store_rider_effects(Dataset(spark, data_dir).orders)
+
+
+def delivery_time_model(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Train and save ``delivery_time_model``, and predict the last two weeks' minutes with it."""
+    earlier, held_back = _earlier_and_held_back(Dataset(spark, data_dir))
+    folder = f"{output_folder(spark, destination)}/delivery_time_model"
+    DeliveryTimeModel.train(earlier).save(folder)
+    scored = DeliveryTimeModel.load(spark, folder).predict(held_back.where(is_timed()))
+    actual = delivery_minutes().alias("actual_minutes")
+    return scored.select("order_id", actual, "predicted_minutes")
+
+
+def breach_risk_model(
+    spark: SparkSession, data_dir: str, destination: str | None = None
+) -> DataFrame:
+    """Train and save ``breach_risk_model``, and rate the last two weeks' orders with it."""
+    earlier, held_back = _earlier_and_held_back(Dataset(spark, data_dir))
+    folder = f"{output_folder(spark, destination)}/breach_risk_model"
+    BreachRiskModel.train(earlier.dropna(subset=ORDER_TIMES)).save(folder)
+    scored = BreachRiskModel.load(spark, folder).predict(held_back.dropna(subset=ORDER_TIMES))
+    return scored.select("order_id", is_breached().alias("breached"), "breach_probability")
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast each store's demand per product for the last two weeks, from the time before."""
+    data = Dataset(spark, data_dir)
+    start = _first_held_back_date(data.orders)
+    return forecast.forecast_demand(data.items, data.orders, start, HELD_BACK_DAYS)
+
+
+def store_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort the stores into four segments by the product categories that they sell."""
+    data = Dataset(spark, data_dir)
+    return segments.store_segments(
+        segments.category_profiles(data.items, data.orders, data.products)
+    )
+
+
+def restock_policy_search(
+    spark: SparkSession, data_dir: str, search: PolicySearch = DEFAULT_SEARCH
+) -> DataFrame:
+    """Pick the restock gap and size that would have cost each store and product the least."""
+    data = Dataset(spark, data_dir)
+    histories = restock_policy.demand_histories(
+        data.restocks, data.items, data.orders, last_order_date(data.orders), search.days
+    )
+    tried = restock_policy.try_policies(histories, data.products, search)
+    return restock_policy.choose_policies(tried, data.stores)
+
+
+def rider_roster_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each rider the daily shift and store in their zone that avoids the most lateness."""
+    data = Dataset(spark, data_dir)
+    posts = roster.shift_posts(data.orders, data.stores, data.readings)
+    return roster.rider_roster(data.riders, data.stores, posts)

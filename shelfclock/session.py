@@ -1,12 +1,14 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -62,3 +64,20 @@ def side_by_side(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are few in bytes but much in work.
+
+    Adaptive execution sizes tasks by their input, and would leave such rows to a few of them.
+    """
+    spark = df.sparkSession
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), *keys)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A handful of rows as constants of the plan; ``createDataFrame`` would run Python tasks."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    constants = [F.struct(*map(F.lit, row)).cast(schema.simpleString()) for row in rows]
+    return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(constants)))
