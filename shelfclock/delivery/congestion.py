@@ -33,14 +33,19 @@ def open_orders_at_placement(orders: DataFrame) -> DataFrame:
     changes = (
         orders.select("store_id", F.inline(events))
         .groupBy("store_id", F.col("time").alias("order_time"))
-        .agg(F.sum("open").alias("open"), F.sum("recent").alias("recent"))
+        .agg(
+            F.sum("open").alias("open"),
+            F.sum("recent").alias("recent"),
+            F.bool_or(F.col("recent") > 0).alias("is_placement"),
+        )
     )
     levels = running_totals(
         changes,
         ["store_id"],
         ["order_time"],
         {"open_now": F.col("open"), "orders_last_hour": F.col("recent")},
-    )
+        sized_by=orders,
+    ).where("is_placement")
     return join_summary(orders, levels, ["store_id", "order_time"]).select(
         "order_id",
         "store_id",

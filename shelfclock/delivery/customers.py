@@ -28,6 +28,7 @@ def repeat_breach_customers(
         ["customer_id"],
         ["order_time", "order_id"],
         {"streak_no": (~F.col("breached")).cast("int")},
+        sized_by=history,
     )
     return (
         numbered.groupBy("customer_id", "streak_no")

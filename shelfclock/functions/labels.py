@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 
 def first_label(conditions: Mapping[str, Column]) -> Column:
     """The first label whose condition holds; null if none does."""
-    return F.coalesce(*(F.when(holds, label) for label, holds in conditions.items()))
+    (label, holds), *others = conditions.items()
+    chain = F.when(holds, label)
+    for label, holds in others:
+        chain = chain.when(holds, label)
+    return chain
 
 
 def bucketize(value: Column, bounds: Sequence[float], labels: Sequence[str]) -> Column:

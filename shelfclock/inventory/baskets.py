@@ -1,12 +1,14 @@
 """Products that are ordered together."""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
+from itertools import islice
 
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfclock.operators.joins import broadcast_if_small, union_all
 from shelfclock.sources.parquet import materialize
 
 
@@ -19,38 +21,59 @@ def frequent_baskets(
     """Sets of two to ``max_size`` products that many orders contain, with exact counts.
 
     ``lift`` is how many times more often a set occurs than if its products were chosen
-    independently. The sets are mined by PrefixSpan, each basket being a sequence of one step.
-    Unlike FP-growth it stops at ``max_size``, so a large basket that recurs does not set off a
-    search of all its subsets.
+    independently.
     """
+    if max_size < 2:
+        raise ValueError("a set has at least two products")
     baskets = materialize(
         items.dropna(subset=["order_id", "product_id"])
         .groupBy("order_id")
-        .agg(F.array(F.collect_set("product_id")).alias("sequence"))
+        .agg(F.collect_set("product_id").alias("basket"))
         .drop("order_id")
     )
     total = baskets.count()
     needed = max(min_baskets, math.ceil(total * min_share))
-    # PrefixSpan rounds its threshold up; half a basket less keeps float error from raising it.
-    miner = PrefixSpan(minSupport=min(1.0, (needed - 0.5) / max(total, 1)), maxPatternLength=max_size)
-    sets = materialize(
-        miner.findFrequentSequentialPatterns(baskets)
-        .where(F.col("freq") >= needed)
-        .select(F.sort_array(F.flatten("sequence")).alias("products"), F.col("freq").alias("baskets"))
-    )
+    singles, *larger = islice(_frequent_sets(baskets, needed), max_size)
 
-    size, share = F.size("products"), F.col("baskets") / total
-    singles = sets.where(size == 1).select(F.col("products")[0].alias("product"), share.alias("share"))
+    share = F.col("baskets") / total
+    shares = singles.select(F.col("products")[0].alias("product"), share.alias("share"))
     return (
-        sets.where(size > 1)
+        union_all(larger)
         .withColumn("product", F.explode("products"))
-        .join(singles, "product")
+        .join(shares, "product")
         .groupBy("products", "baskets")
         .agg(F.product("share").alias("by_chance"))
         .select(
             F.array_join("products", ",").alias("product_set"),
-            size.alias("set_size"),
+            F.size("products").alias("set_size"),
             "baskets",
             (share / F.col("by_chance")).alias("lift"),
         )
     )
+
+
+def _frequent_sets(baskets: DataFrame, needed: int) -> Iterator[DataFrame]:
+    """The ``products`` that ``needed`` baskets contain: single ones, then twos, and so on.
+
+    Only the frequent sets that a basket holds are grown, by one of its higher products, and only
+    if the set without its lowest product is frequent too. That happens inside the task that reads
+    the basket, and nothing but counts is shuffled. FP-growth has no limit on the size of a set,
+    and would list every subset of a large basket that recurs.
+    """
+    members = ["product_1"]
+    candidates = baskets.withColumn(members[0], F.explode("basket"))
+    while True:
+        counts = candidates.groupBy(members).agg(F.count("*").alias("baskets"))
+        counts = materialize(counts.where(F.col("baskets") >= needed))
+        yield counts.select(F.array(members).alias("products"), "baskets")
+
+        frequent = broadcast_if_small(counts.select(members))
+        added = f"product_{len(members) + 1}"
+        without_lowest = [*members[1:], added]
+        candidates = (
+            candidates.join(frequent, members, "left_semi")
+            .withColumn(added, F.explode("basket"))
+            .where(F.col(added) > F.col(members[-1]))
+            .join(frequent.toDF(*without_lowest), without_lowest, "left_semi")
+        )
+        members = [*members, added]

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfclock.operators.joins import union_all
+from shelfclock.operators.joins import union_all, within_range_of
 from shelfclock.schema import ORDERS, UPDATES
 from shelfclock.sources.batch_tables import UpsertTable
 
@@ -33,8 +33,7 @@ def superseding(updates: DataFrame, known: DataFrame) -> DataFrame:
     That state comes along as the struct ``old``, which is null for a new order. Only the range of
     order ids that the updates span is read from ``known``.
     """
-    low, high = updates.agg(F.min("order_id"), F.max("order_id")).first()
-    old = known.where(F.col("order_id").between(low, high)).select(
+    old = within_range_of(known, updates, "order_id").select(
         "order_id", F.struct(known.drop("order_id").columns).alias("old")
     )
     return latest_updates(updates).join(old, "order_id", "left").where(_outranks_old())

@@ -16,14 +16,15 @@ from shelfclock.functions.labels import first_label, map_values
 from shelfclock.functions.limits import TOO_LONG, broken_limits
 from shelfclock.operators.joins import broadcast_if_small
 from shelfclock.schema import CSV_LINES, DOMAINS, STORED_TABLES, Table
+from shelfclock.sources.parquet import materialize
 
 FILE = ("target_table", "file_name")
 MALFORMED = "malformed"
 
 
-def lines_for(lines: DataFrame, tables: Sequence[Table] = STORED_TABLES) -> DataFrame:
-    """The lines, headers included, that are meant for one of ``tables``."""
-    return lines.where(F.col("target_table").isin([table.name for table in tables]))
+def lines_for_stored_tables(lines: DataFrame) -> DataFrame:
+    """The lines, headers included, that are meant for a stored table."""
+    return lines.where(F.col("target_table").isin([table.name for table in STORED_TABLES]))
 
 
 def is_data_line() -> Column:
@@ -32,41 +33,45 @@ def is_data_line() -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header``; null where it does not name exactly the table's columns."""
-    names = split_fields(F.col("line_text"))
-    expected = {table.name: ",".join(sorted(table.columns)) for table in STORED_TABLES}
-    complete = F.sort_array(names) == F.split(map_values(F.col("target_table"), expected), ",")
-    return lines.where(F.col("line_no") == 1).select(*FILE, F.when(complete, names).alias("header"))
+    """Per file, its table's declared ``columns`` and the ``places`` that the header gives them.
+
+    The places count from 1, and are null unless the header names exactly those columns.
+    """
+    declared = {table.name: ",".join(table.columns) for table in STORED_TABLES}
+    places = F.transform("columns", lambda name: F.array_position("header", name).cast("int"))
+    complete = F.sort_array("header") == F.sort_array("columns")
+    return (
+        lines_for_stored_tables(lines)
+        .where(F.col("line_no") == 1)
+        .withColumn("header", split_fields(F.col("line_text")))
+        .withColumn("columns", F.split(map_values(F.col("target_table"), declared), ","))
+        .select(*FILE, "columns", F.when(complete, places).alias("places"))
+    )
 
 
 def split_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The data lines with their file's ``header`` and their ``fields``, null if malformed.
+    """The data lines with their ``fields`` in the order of the ``columns``, unless ``malformed``.
 
     The headers are taken from the lines themselves unless ``file_headers`` are given.
     """
-    lines = lines_for(lines)
-    headers = file_headers(lines) if headers is None else headers
+    headers = materialize(file_headers(lines)) if headers is None else headers
+    in_order = F.transform("places", lambda place: F.element_at("fields", place))
     return (
-        lines.where(is_data_line())
+        lines_for_stored_tables(lines)
+        .where(is_data_line())
         .join(broadcast_if_small(headers), list(FILE), "left")
         .withColumn("fields", split_fields(F.col("line_text")))
-        .withColumn(
-            "fields", F.when(F.array_size("fields") == F.array_size("header"), F.col("fields"))
-        )
+        .withColumn(MALFORMED, ~(F.array_size("fields") == F.array_size("places")).eqNullSafe(True))
+        .withColumn("fields", F.when(~F.col(MALFORMED), in_order))
     )
 
 
-def field_text(column: Column | str) -> Column:
-    """In ``split_lines``, the field under a column name; null if the file has no such column."""
-    return F.get("fields", F.array_position("header", column).cast("int") - 1)
-
-
 def single_fields(lines: DataFrame) -> DataFrame:
     """One row per field of the well-formed data lines: its ``column_name`` and ``field_text``."""
     return (
         split_lines(lines)
-        .select("line_id", "target_table", F.inline(F.arrays_zip("header", "fields")))
-        .withColumnsRenamed({"header": "column_name", "fields": "field_text"})
+        .select("*", F.inline(F.arrays_zip("columns", "fields")).alias("column_name", "field_text"))
+        .select("line_id", "column_name", "target_table", "field_text")
     )
 
 
@@ -95,27 +100,23 @@ def conform(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).drop(*(f"_{name}" for name in columns))
 
 
-def typed_lines(
-    lines: DataFrame, tables: Sequence[Table] = STORED_TABLES, headers: DataFrame | None = None
-) -> DataFrame:
-    """The data lines for ``tables`` in one pass, with the typed columns of all those tables.
+def typed_lines(split: DataFrame, table: Table) -> DataFrame:
+    """One table's share of ``split_lines``, with its typed columns and ``invalid_fields``.
 
     ``fault`` is the first of ``malformed``, ``invalid_field``, ``empty_key`` and
     ``failed_check`` that applies, and null for a line that is sound on its own.
     """
-    columns = list(dict.fromkeys(name for table in tables for name in table.columns))
-    texts = split_lines(lines_for(lines, tables), headers).select(
+    texts = split.where(F.col("target_table") == table.name).select(
         *CSV_LINES.columns,
-        F.col("fields").isNull().alias(MALFORMED),
-        *(field_text(name).alias(name) for name in columns),
+        MALFORMED,
+        *(F.get("fields", place).alias(name) for place, name in enumerate(table.columns)),
     )
-    key = map_values(F.col("target_table"), {table.name: F.col(table.key) for table in tables})
     fault = first_label(
         {
             MALFORMED: F.col(MALFORMED),
             "invalid_field": F.col("invalid_fields") > 0,
-            "empty_key": key.isNull(),
+            "empty_key": F.col(table.key).isNull(),
             "failed_check": F.col("failed_check"),
         }
     )
-    return conform(texts, columns).withColumn("fault", fault).drop(MALFORMED, "failed_check")
+    return conform(texts, table.columns).withColumn("fault", fault).drop(MALFORMED, "failed_check")

@@ -5,19 +5,21 @@ per restock. It takes as much room as its fullest day. A store's products compet
 capacity, which goes to whichever saves the most per unit of room.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfclock.functions.numeric import clip, whole_quotient
+from shelfclock.functions.numeric import clip
 from shelfclock.inventory.balance import PAIR
 from shelfclock.inventory.ledger import movements, net_movements
 from shelfclock.inventory.restocking import HORIZON_DAYS
 from shelfclock.operators.running import running_totals
-from shelfclock.session import spread
-from shelfclock.sources.parquet import materialize
+from shelfclock.operators.skew import spread
 
 
 @dataclass(frozen=True)
@@ -25,7 +27,7 @@ class PolicySearch:
     """Tries each gap, with restocks of each multiple of the mean demand over that gap."""
 
     days: int = HORIZON_DAYS
-    gaps: tuple[int, ...] = (2, 3, 5, 7, 10, 14, 18)
+    gaps: tuple[int, ...] = (2, 3, 5, 7, 10, 14, 18, 30)
     covers: tuple[float, ...] = (0.7, 1.0, 1.3)
     handling_cost: float = 5.0
 
@@ -36,43 +38,34 @@ DEFAULT_SEARCH = PolicySearch()
 def demand_histories(
     restocks: DataFrame, items: DataFrame, orders: DataFrame, end: date | None, days: int
 ) -> DataFrame:
-    """Each pair that moved in the ``days`` up to ``end``, with how it was restocked in them.
+    """Each pair that moved in the ``days`` up to ``end``, and how it was restocked on average.
 
-    ``demanded`` lists the units ordered before each of those days, and last of all their total.
+    ``demand`` lists the ``units_out`` per ``day`` from 0, so it has at most ``days`` entries.
     """
     positive = F.col("quantity") > 0
     moves = movements(restocks.where(positive), items.where(positive), orders)
     day = F.datediff("ledger_date", F.lit(end).cast("date")) + days - 1
     restock_days = F.count_if(F.col("units_in") > 0)
-
-    def add_day(totals: Column, day: Column) -> Column:
-        ordered = F.zeroifnull(F.try_element_at("daily", day))
-        return F.array_append(totals, F.element_at(totals, -1) + ordered)
-
+    gap, quantity = (
+        F.round(F.try_divide(total, restock_days)) for total in (F.lit(days), F.sum("units_in"))
+    )
     return (
         net_movements(moves.withColumn("day", day).where(day.between(0, days - 1)), "day")
+        .transform(spread, *PAIR)
         .groupBy(*PAIR)
         .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", "units_out"))).alias("daily"),
-            F.round(F.try_divide(F.lit(days), restock_days)).cast("int").alias("current_gap_days"),
-            F.round(F.try_divide(F.sum("units_in"), restock_days))
-            .cast("long")
-            .alias("current_quantity"),
+            F.collect_list(F.struct("day", "units_out")).alias("demand"),
+            F.sum("units_out").alias("demand_units"),
+            gap.cast("int").alias("current_gap_days"),
+            quantity.cast("long").alias("current_quantity"),
         )
-        # Few bytes but much arithmetic follow, which Spark would leave to too few tasks.
-        .transform(spread, *PAIR)
-        .withColumn(
-            "demanded",
-            F.aggregate(F.sequence(F.lit(0), F.lit(days - 1)), F.array(_long(0)), add_day),
-        )
-        .drop("daily")
     )
 
 
 def try_policies(
     histories: DataFrame, products: DataFrame, search: PolicySearch = DEFAULT_SEARCH
 ) -> DataFrame:
-    """One row per pair and candidate, with what it would have wasted, lost, cost and filled.
+    """One row per pair and candidate, with what it would have wasted, lost, filled and cost.
 
     The pair's current policy is a candidate, and so is not stocking it at all (``quantity`` 0).
     Only products with a cost and a price can be weighed.
@@ -82,35 +75,28 @@ def try_policies(
         gap = F.when(quantity > 0, gap).otherwise(search.days)
         return F.struct(gap.alias("gap_days"), F.zeroifnull(quantity).alias("quantity"))
 
-    demand = F.col("demanded")[search.days]
     current = policy(F.col("current_gap_days"), F.col("current_quantity"))
-    candidates = [current, policy(search.days, _long(0))] + [
-        policy(gap, F.ceil(demand * (cover * gap / search.days)))
+    candidates = [current, policy(search.days, F.lit(0))] + [
+        policy(gap, F.round(F.col("demand_units") * (cover * gap / search.days)).cast("long"))
         for gap in search.gaps
         for cover in search.covers
     ]
+    keeps = clip(F.coalesce("shelf_life_days", F.lit(search.days + 1)), 0, search.days + 1)
+    outcomes = _replay(search.days)("demand", keeps, F.array_distinct(F.array(candidates)))
     restocks = F.when(F.col("quantity") > 0, F.ceil(search.days / F.col("gap_days"))).otherwise(0)
     cost = (
         F.col("wasted_units") * clip(F.col("unit_cost"), low=0).cast("double")
         + F.col("lost_units") * clip(F.col("price") - F.col("unit_cost"), low=0).cast("double")
         + restocks * search.handling_cost
     )
-    keeps = clip(F.coalesce("shelf_life_days", F.lit(search.days + 1)), 0, search.days + 1)
-    younger = whole_quotient(clip(keeps - 1, low=0), F.col("gap_days")).cast("int")
-    sold = restocks * F.col("quantity") - F.col("wasted_units") - F.col("left_units")
     return (
         histories.join(products.dropna(subset=["unit_cost", "price"]), "product_id")
-        .withColumn("policy", F.explode(F.array_distinct(F.array(candidates))))
-        .select("*", "policy.*", (F.col("policy") == current).alias("is_current"))
-        .withColumn("expiry_offset", keeps - younger * F.col("gap_days"))
-        .withColumn("fresh_units", younger * F.col("quantity"))
-        .select("*", F.inline(F.array(_replay(search.days))))
-        .withColumns({"demand_units": demand, "lost_units": demand - sold})
+        .select("*", F.inline(outcomes))
         .select(
             *PAIR,
             "gap_days",
             "quantity",
-            "is_current",
+            (F.struct("gap_days", "quantity") == current).alias("is_current"),
             "demand_units",
             "wasted_units",
             "lost_units",
@@ -128,7 +114,7 @@ def choose_policies(tried: DataFrame, stores: DataFrame) -> DataFrame:
     A store of unknown capacity takes them all.
     """
     current_cost = F.max(F.when(F.col("is_current"), F.col("cost"))).over(Window.partitionBy(*PAIR))
-    steps = materialize(_worthwhile_steps(tried.withColumn("current_cost", current_cost)))
+    steps = _worthwhile_steps(tried.withColumn("current_cost", current_cost))
     best_first = [F.desc("saving"), "product_id", "peak_units"]
     filled = running_totals(steps, ["store_id"], best_first, {"filled": F.col("extra_room")})
     overfull = (F.col("filled") > F.col("capacity")).eqNullSafe(True)
@@ -143,34 +129,50 @@ def choose_policies(tried: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def _replay(days: int) -> Column:
-    """Serve ``demanded`` from a restock of ``quantity`` every ``gap_days``, oldest units first.
+def _replay(days: int) -> Callable[..., Column]:
+    """A function that runs a pair's policies over its demand, selling the oldest units first.
 
-    Between two arrivals exactly one restock expires, always ``expiry_offset`` days in. The shelf
-    can then hold no more than the ``fresh_units`` of the restocks that came after it.
+    Each day starts from what the last one left, so the days are a loop; all policies of all
+    pairs in an Arrow batch advance through it together.
     """
 
-    def sell(on_hand: Column, first_day: Column, end_day: Column) -> Column:
-        before, after = (F.col("demanded")[F.least(day, F.lit(days))] for day in (first_day, end_day))
-        return F.greatest(on_hand - (after - before), F.lit(0))
-
-    def shelf(left: Column, wasted: Column, peak: Column) -> Column:
-        return F.struct(
-            left.alias("left_units"), wasted.alias("wasted_units"), peak.alias("peak_units")
-        )
-
-    def one_gap(before: Column, arrival: Column) -> Column:
-        stocked, expiry = before["left_units"] + F.col("quantity"), arrival + F.col("expiry_offset")
-        unsold = sell(stocked, arrival, expiry)
-        kept = F.when(expiry <= days, F.least(unsold, "fresh_units")).otherwise(unsold)
-        return shelf(
-            sell(kept, expiry, arrival + F.col("gap_days")),
-            before["wasted_units"] + unsold - kept,
-            F.greatest(before["peak_units"], stocked),
+    @F.arrow_udf(
+        "array<struct<gap_days int, quantity bigint, "
+        "wasted_units bigint, lost_units bigint, peak_units bigint>>"
+    )
+    def replay(demand: pa.Array, shelf_life: pa.Array, policies: pa.Array) -> pa.Array:
+        day_of, units = (field.to_numpy() for field in demand.flatten().flatten())
+        wanted = np.zeros((days + 1, len(demand)), np.int64)
+        wanted[day_of, demand.value_parent_indices().to_numpy()] = units
+
+        pair = policies.value_parent_indices().to_numpy()
+        gap, quantity = (field.to_numpy() for field in policies.flatten().flatten())
+        # Per day and distinct rhythm: whether a restock arrives, and how many are still good.
+        gap_and_life = gap * (days + 2) + shelf_life.to_numpy()[pair]
+        rhythms, rhythm = np.unique(gap_and_life, return_inverse=True)
+        every, keeps = np.divmod(rhythms, days + 2)
+        calendar = np.arange(days + 1)[:, np.newaxis]
+        arrives = (calendar % every == 0) & (calendar < days)
+        expired = np.maximum(calendar - keeps, -1) // every + 1
+        still_good = np.maximum(arrives.cumsum(axis=0) - expired, 0)
+
+        on_hand, sold, peak = np.zeros((3, len(pair)), np.int64)
+        for day in range(days + 1):
+            on_hand += quantity * arrives[day].take(rhythm)
+            np.minimum(on_hand, quantity * still_good[day].take(rhythm), out=on_hand)
+            np.maximum(peak, on_hand, out=peak)
+            taken = np.minimum(on_hand, wanted[day].take(pair))
+            sold += taken
+            on_hand -= taken
+
+        wasted = quantity * arrives.sum(axis=0)[rhythm] - sold - on_hand
+        outcomes = pa.StructArray.from_arrays(
+            [gap, quantity, wasted, wanted.sum(axis=0)[pair] - sold, peak],
+            ["gap_days", "quantity", "wasted_units", "lost_units", "peak_units"],
         )
+        return pa.ListArray.from_arrays(np.searchsorted(pair, range(len(demand) + 1)), outcomes)
 
-    arrivals = F.sequence(F.lit(0), F.lit(days - 1), "gap_days")
-    return F.aggregate(arrivals, shelf(_long(0), _long(0), _long(0)), one_gap)
+    return replay
 
 
 def _worthwhile_steps(tried: DataFrame) -> DataFrame:
@@ -179,7 +181,7 @@ def _worthwhile_steps(tried: DataFrame) -> DataFrame:
     ``saving`` is what a step saves per unit of ``extra_room``; it falls from each to the next.
     """
     cost, room = F.col("cost"), F.col("peak_units")
-    by_room = Window.partitionBy(*PAIR).orderBy(room, cost, F.desc("gap_days"), "quantity")
+    by_room = Window.partitionBy(*PAIR).orderBy(room, cost, "quantity", F.desc("gap_days"))
     smaller = by_room.rowsBetween(Window.unboundedPreceding, -1)
     larger = by_room.rowsBetween(1, Window.unboundedFollowing)
     savings = F.transform("smaller", lambda other: (other.cost - cost) / (room - other.peak_units))
@@ -193,7 +195,3 @@ def _worthwhile_steps(tried: DataFrame) -> DataFrame:
         .withColumn("extra_room", room - F.lag(room, default=0).over(by_room))
         .drop("beaten", "smaller")
     )
-
-
-def _long(value: int) -> Column:
-    return F.lit(value).cast("long")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.functions.clock import HOURS_PER_DAY, date_range
+from shelfclock.operators.skew import spread
 
 TILE_SIDE = 256
 
@@ -17,17 +18,14 @@ def every_combination(left: DataFrame, right: DataFrame, tile_side: int = TILE_S
     The grid is cut into tiles of about ``tile_side`` rows from each side, and the sides meet in
     an equi-join on the tile. Neither side is broadcast, and tasks get equal shares of the output.
     """
-    context = left.sparkSession.sparkContext
     down, across = (max(1, math.ceil(side.count() / tile_side)) for side in (left, right))
-    # The inputs are far smaller than the output, so Spark would size the tasks too large.
-    tasks = min(down * across, 4 * context.defaultParallelism)
 
     def tiled(side: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> DataFrame:
         return side.select(
             "*",
             F.pmod(F.hash(*side.columns), F.lit(own_tiles)).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1))).alias(other),
-        ).repartition(tasks, "_down", "_across")
+        ).transform(spread, "_down", "_across")
 
     return (
         tiled(left, "_down", down, "_across", across)
@@ -40,7 +38,7 @@ def every_hour(df: DataFrame, first: date | None, last: date | None) -> DataFram
     """Repeat each row for every ``date`` and ``hour`` of a period; no rows without a period."""
     first_date, last_date = F.lit(first).cast("date"), F.lit(last).cast("date")
     return (
-        df.repartition(df.sparkSession.sparkContext.defaultParallelism, *df.columns)
+        spread(df, *df.columns)
         .withColumn("date", F.explode(date_range(last_date, F.datediff(last_date, first_date))))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1))))
     )

@@ -34,6 +34,16 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     return F.broadcast(df) if size <= max_bytes else df
 
 
+def within_range_of(df: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` from the lowest to the highest ``key`` in ``few``, ahead of a join.
+
+    Ids and times rise, so Parquet's statistics let a batch of recent rows skip most old files.
+    """
+    low, high = few.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    key_type = few.schema[key].dataType
+    return df.where(F.col(key).between(F.lit(low).cast(key_type), F.lit(high).cast(key_type)))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda top, below: top.unionByName(below, allowMissingColumns=True), frames)

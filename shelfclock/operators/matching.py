@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfclock.functions.numeric import whole_quotient
 from shelfclock.operators.joins import union_all
-from shelfclock.operators.running import running_totals
+from shelfclock.operators.running import running_totals_in_parts
 
-UNITS_PER_SPAN = 1 << 18
+UNITS_PER_SPAN = 1 << 15
 
 
 def match_units(
@@ -32,19 +32,27 @@ def match_units(
 
     def queue(df: DataFrame, side: str) -> DataFrame:
         shared = [*keys, *order_by, "units"]
-        own = F.struct(*(name for name in df.columns if name not in shared))
-        return df.select(*shared, F.lit(side == "_supply").alias("_gives"), own.alias(side))
+        return df.select(*shared, F.struct(df.drop(*shared).columns).alias(side))
 
     queues = union_all([queue(supply, "_supply"), queue(demand, "_demand")])
-    stretches = running_totals(queues, [*keys, "_gives"], order_by, {"_end": F.col("units")})
+    amounts = {
+        f"{side}_units": F.when(F.col(side).isNotNull(), F.col("units"))
+        for side in ("_supply", "_demand")
+    }
+    parts = running_totals_in_parts(queues, keys, order_by, amounts)
+    return union_all(_sweep(stretches, keys, units_per_span) for stretches in parts)
 
-    end, span_start = F.col("_end"), F.col("_span") * units_per_span
+
+def _sweep(stretches: DataFrame, keys: Sequence[str], units_per_span: int) -> DataFrame:
+    is_supply = F.col("_supply").isNotNull()
+    last_unit = F.when(is_supply, F.col("_supply_units")).otherwise(F.col("_demand_units"))
     spans = F.sequence(
-        whole_quotient(end - F.col("units"), units_per_span),
-        whole_quotient(end - 1, units_per_span),
+        whole_quotient(last_unit - F.col("units"), units_per_span),
+        whole_quotient(last_unit - 1, units_per_span),
     )
+    end, span_start = F.col("_end"), F.col("_span") * units_per_span
     pieces = stretches.withColumn("_span", F.explode(spans))
-    pieces = pieces.withColumn("_end", F.least(end, span_start + units_per_span))
+    pieces = pieces.withColumn("_end", F.least(last_unit, span_start + units_per_span))
 
     # Walking down from the highest end, the last row met on each side covers the units below.
     downward = Window.partitionBy(*keys, "_span").orderBy(end.desc())

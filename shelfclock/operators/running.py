@@ -1,8 +1,9 @@
 """Running totals and row numbers over groups of any size.
 
-A plain window sorts each group in one task. Here the rows are range-partitioned on the whole
-sort order instead, into blocks of about equal size, so a hot group is cut into as many blocks as
-it needs. Each block is totalled on its own and then given what the blocks before it carry over.
+A window sorts each group in one task, which is the cheapest way as long as no group is larger
+than a task's fair share. The rows of the groups that are larger are range-partitioned on the
+whole sort order into blocks of about equal size. Each block is totalled on its own, and then given
+what the blocks before it carry over.
 
 Groups that the calendar bounds, such as a store's days, need none of this: see ``so_far``.
 """
@@ -13,16 +14,17 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfclock.functions.numeric import sum_or_zero
-from shelfclock.operators.joins import join_summary
+from shelfclock.operators.joins import join_summary, union_all
+from shelfclock.operators.skew import in_hot_group
 from shelfclock.sources.parquet import materialize
 
 # ``monotonically_increasing_id`` counts a partition's rows in this many low bits.
 _POSITION_BITS = 33
 
 
-def so_far(keys: Sequence[str], order_by: Column | str) -> WindowSpec:
+def so_far(keys: Sequence[str], *order_by: Column | str) -> WindowSpec:
     """The window from a group's first row to the current one, for groups of bounded size."""
-    ordered = Window.partitionBy(*keys).orderBy(order_by)
+    ordered = Window.partitionBy(*keys).orderBy(*order_by)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -31,19 +33,39 @@ def running_totals(
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     amounts: Mapping[str, Column],
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add, under each name in ``amounts``, its sum over the group up to and including the row.
 
     ``order_by`` must tell all rows of a group apart. Without ``keys`` the table is one group.
+
+    Finding the hot groups takes a look at the rows beforehand, for which they are stored. That is
+    spared by naming, as ``sized_by``, a frame that is cheap to scan and has groups of like size.
     """
-    blocks = materialize(_in_blocks(df.repartitionByRange(*keys, *order_by)))
-    group = list(keys) or ["_table"]
-    in_block = Window.partitionBy("_block", *group).orderBy(*order_by)
-    in_block = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = blocks.withColumns(
-        {name: F.sum(amount).over(in_block) for name, amount in amounts.items()}
-    )
-    return _add_carries(totals, blocks, group, amounts).select(*df.columns, *amounts)
+    return union_all(running_totals_in_parts(df, keys, order_by, amounts, sized_by))
+
+
+def running_totals_in_parts(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+    sized_by: DataFrame | None = None,
+) -> list[DataFrame]:
+    """``running_totals`` with the hot groups, if any, in a frame of their own.
+
+    The other groups stay partitioned by their keys, so more work on them needs no new shuffle.
+    """
+    if not keys:
+        return [_totals_by_block(df, keys, order_by, amounts)]
+    if sized_by is None:
+        df = sized_by = materialize(df)
+    is_hot = in_hot_group(sized_by, keys)
+    totals = _window_totals(keys, order_by, amounts)
+    if is_hot is None:
+        return [df.withColumns(totals)]
+    hot = _totals_by_block(df.where(is_hot), keys, order_by, amounts)
+    return [df.where(~is_hot).withColumns(totals), hot]
 
 
 def rank_within(
@@ -64,6 +86,25 @@ def assign_ids(df: DataFrame, name: str, order_by: Sequence[Column | str]) -> Da
     return _add_carries(blocks, blocks, ["_table"], {name: F.lit(1)}).select(*df.columns, name)
 
 
+def _window_totals(
+    keys: Sequence[str], order_by: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> dict[str, Column]:
+    window = so_far(keys, *order_by)
+    return {name: F.sum(F.zeroifnull(amount)).over(window) for name, amount in amounts.items()}
+
+
+def _totals_by_block(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    blocks = materialize(_in_blocks(df.repartitionByRange(*keys, *order_by)))
+    group = list(keys) or ["_table"]
+    totals = blocks.withColumns(_window_totals([*group, "_block"], order_by, amounts))
+    return _add_carries(totals, blocks, group, amounts).select(*df.columns, *amounts)
+
+
 def _in_blocks(ranged: DataFrame) -> DataFrame:
     """Name each row's block. Range bounds are sampled anew by every action, so store the result."""
     return ranged.withColumns({"_block": F.spark_partition_id(), "_table": F.lit(0)})
@@ -85,5 +126,5 @@ def _add_carries(
     # Only a block's first group can have begun earlier, so there is at most one row per block.
     carried = join_summary(totals, F.broadcast(carries), ["_block", *group], "left")
     return carried.withColumns(
-        {name: F.zeroifnull(name) + F.zeroifnull(f"_carry_{name}") for name in amounts}
+        {name: F.col(name) + F.zeroifnull(f"_carry_{name}") for name in amounts}
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.functions.csv_text import FIELD_KINDS, field_kind, field_problem, parse_field
-from shelfclock.functions.labels import first_label, map_values
-from shelfclock.loading.parsing import field_text, single_fields, split_lines
+from shelfclock.functions.labels import first_label
+from shelfclock.loading.parsing import single_fields, split_lines
 from shelfclock.quality.constraints import broken_keys
 from shelfclock.schema import DOMAINS, ID, STORED_TABLES, Domain
 
@@ -25,10 +25,9 @@ def check_primary_keys(lines: DataFrame) -> DataFrame:
 
     Keys compare as numbers, so ``12`` equals ``12.0``. Lines with an invalid key are left out.
     """
-    key_name = map_values(F.col("target_table"), {table.name: table.key for table in STORED_TABLES})
     keyed = (
         split_lines(lines)
-        .select("target_table", "line_id", field_text(key_name).alias("key_text"))
+        .select("target_table", "line_id", F.explode(F.slice("fields", 1, 1)).alias("key_text"))
         .withColumn("key_value", parse_field(F.col("key_text"), ID.type))
         .where((F.col("key_text") == "") | F.col("key_value").isNotNull())
     )
@@ -51,7 +50,6 @@ def check_field_values(lines: DataFrame) -> DataFrame:
     return (
         single_fields(lines)
         .where(text != "")
-        .select("line_id", "column_name", "target_table", text)
         .withColumn("problem", F.coalesce(*problems))
         .where(F.col("problem").isNotNull())
     )

@@ -13,11 +13,15 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# The joins count on adaptive execution to split the partitions of hot keys.
 DEFAULT_SETTINGS = {
+    # The joins count on adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where one side's partitions turn out small enough to hash, neither side is sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Noting the Python line behind every expression takes longer than most plans do to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -66,17 +70,9 @@ def side_by_side(
     return [future.result() for future in running]
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of rows that are few in bytes but much in work.
-
-    Adaptive execution sizes tasks by their input, and would leave such rows to a few of them.
-    """
-    spark = df.sparkSession
-    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(shuffle_tasks, spark.sparkContext.defaultParallelism), *keys)
-
-
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+def small_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A handful of rows as constants of the plan; ``createDataFrame`` would run Python tasks."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     constants = [F.struct(*map(F.lit, row)).cast(schema.simpleString()) for row in rows]

@@ -6,26 +6,26 @@ Readers never see a batch that broke off. A table takes one writer at a time.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfclock.operators.joins import join_summary
+from shelfclock.functions.numeric import sum_or_zero
+from shelfclock.operators.joins import join_summary, union_all
 from shelfclock.sources.filesystem import list_names
 from shelfclock.sources.parquet import is_written, read_tables, write_table
 
 _PREFIX = "batch="
 
 
-@dataclass(frozen=True)
 class AppendTable:
     """A table that only gains rows, kept as ``batch=N`` folders."""
 
-    spark: SparkSession
-    folder: str
-    schema: StructType
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+        self.spark = spark
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
@@ -68,11 +68,11 @@ class UpsertTable:
         keys: Sequence[str],
         max_changes: int = 16,
     ):
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.max_changes = max_changes
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
+        self.schema = self._snapshots.schema
         change_schema = StructType([*self.schema]).add("_deleted", "boolean").add("_batch", "long")
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", self.schema)
         self._changes = AppendTable(spark, f"{folder}/changes", change_schema)
 
     def next_batch(self) -> int:
@@ -104,6 +104,17 @@ class UpsertTable:
             self._snapshots.append(merged.orderBy(self.keys), batch)
         return written.where(stays).select(self.schema.names)
 
+    def plus(self, deltas: DataFrame, batch: int) -> DataFrame:
+        """The keys of ``deltas``, with its other columns summed onto those before the batch."""
+        amounts = deltas.drop(*self.keys).columns
+        touched = deltas.select(self.keys).distinct()
+        before = join_summary(self.read(before=batch), touched, self.keys, "left_semi")
+        return (
+            union_all([before, deltas])
+            .groupBy(self.keys)
+            .agg(*(sum_or_zero(name).alias(name) for name in amounts))
+        )
+
     def _current_batches(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if any, and the batches of changes after it."""
         snapshot = self._snapshots.batches(before)[-1:]

@@ -14,6 +14,14 @@ from shelfclock.sources.parquet import read_tables, scratch_folder
 
 BATCH_ROWS = 5000
 
+# In bytes. By default Derby starts a new log file after every megabyte.
+_DERBY_BULK_SETTINGS = {
+    "derby.storage.pageSize": 1 << 15,
+    "derby.storage.logBufferSize": 1 << 20,
+    "derby.storage.logSwitchInterval": 1 << 24,
+    "derby.storage.checkpointInterval": 1 << 27,
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -31,7 +39,9 @@ class Database:
         if not is_local(spark):
             raise ValueError("executors cannot reach an embedded database; give a JDBC url")
         folder = urlparse(scratch_folder(spark)).path
-        spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
+        settings = {**_DERBY_BULK_SETTINGS, "derby.stream.error.file": f"{folder}/derby.log"}
+        for name, value in settings.items():
+            spark._jvm.System.setProperty(name, str(value))
         return cls(spark, f"jdbc:derby:{folder}/database;create=true")
 
     def create(self, table: Table) -> None:

@@ -27,7 +27,9 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 def read_tables(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """Read any number of Parquet folders as one table; no folders give an empty one."""
-    return spark.read.schema(schema).parquet(*paths)
+    table = spark.read.schema(schema).parquet(*paths)
+    # The limit tells the planner so, which then skips the other side of a join as well.
+    return table if paths else table.limit(0)
 
 
 def is_written(spark: SparkSession, path: str) -> bool:
@@ -60,10 +62,10 @@ def scratch_folder(spark: SparkSession) -> str:
     return make_scratch_folder(spark, f"{shared_folder(spark)}/shelfclock")
 
 
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into a scratch table, which outlives the loss of any executor.
 
     Unlike a checkpoint, the table lets later steps read single columns and tells the planner
     its true size.
     """
-    return write_table(df, f"{scratch_folder(df.sparkSession)}/rows", partition_by)
+    return write_table(df, f"{scratch_folder(df.sparkSession)}/rows")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfclock.functions.clock import wall_clock
 from shelfclock.functions.orders import LOAD_BOUNDS, is_placed
 from shelfclock.loading.order_changes import VERSION
-from shelfclock.operators.joins import union_all
-from shelfclock.sources.batch_tables import UpsertTable
+from shelfclock.operators.joins import union_all, within_range_of
+from shelfclock.sources.batch_tables import AppendTable, UpsertTable
 from shelfclock.streaming.live import LiveResult
 
 
@@ -16,34 +16,41 @@ class LoadAlerts(LiveResult):
 
     An order counts once for each store and time that it has ever had in the feed. An alert
     appears with the order that tips it, and its count keeps rising with later ones.
-    """
 
-    output_mode = "update"
+    The known placements are a table. A streaming ``dropDuplicates`` would hold them all as state,
+    and would send every copy of a much repeated message to the same task.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, min_orders: int = LOAD_BOUNDS[1] + 1):
         super().__init__(spark, folder)
         self._min_orders = min_orders
-        self._alerts = UpsertTable(
-            spark,
-            f"{folder}/alerts",
-            "store_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
-            "placements bigint",
-            ["window_start", "store_id"],
+        placement = "order_id bigint, store_id bigint, order_time timestamp_ntz"
+        self._placements = AppendTable(spark, f"{folder}/placements", placement)
+        self._windows, self._alerts = (
+            UpsertTable(
+                spark,
+                f"{folder}/{name}",
+                "store_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
+                "placements bigint",
+                ["window_start", "window_end", "store_id"],
+            )
+            for name in ("windows", "alerts")
         )
 
     def plan(self, updates: DataFrame) -> DataFrame:
-        return (
-            updates.where(is_placed())
-            .select("order_id", "store_id", "order_time")
-            .dropDuplicates()
-            .groupBy("store_id", F.window("order_time", "60 minutes", "15 minutes"))
+        return updates.where(is_placed()).select(self._placements.schema.names)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        known = within_range_of(self._placements.read(before=batch), rows, "order_id")
+        new = self._placements.append(rows.join(known, rows.columns, "left_anti").distinct(), batch)
+        added = (
+            new.groupBy("store_id", F.window("order_time", "60 minutes", "15 minutes"))
             .agg(F.count("*").alias("placements"))
-            .where(F.col("placements") >= self._min_orders)
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+            .drop("window")
         )
-
-    def apply(self, rows: DataFrame, batch: int) -> None:
-        self._alerts.upsert(rows, batch)
+        windows = self._windows.upsert(self._windows.plus(added, batch), batch)
+        self._alerts.upsert(windows.where(F.col("placements") >= self._min_orders), batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read()

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfclock.delivery.breach_rates import pooled_breach_rate, with_breach_rate
-from shelfclock.delivery.conditions import ZONE_HOUR, by_zone_hour, once_per_reading
-from shelfclock.delivery.store_hours import STORE_HOUR, with_order_hour
-from shelfclock.functions.orders import is_breached, is_placed
+from shelfclock.delivery.conditions import ZONE_HOUR, by_zone_hour, once_per_reading, zoned_orders
+from shelfclock.functions.orders import is_breached
 from shelfclock.loading.order_changes import VERSION, superseding
-from shelfclock.operators.joins import join_summary, union_all
+from shelfclock.operators.joins import union_all
 from shelfclock.operators.ranking import worst_first
-from shelfclock.sources.batch_tables import UpsertTable
+from shelfclock.sources.batch_tables import AppendTable, UpsertTable
 from shelfclock.streaming.live import LiveResult
 
 _COUNTS = ("total_orders", "open_orders", "breached_orders")
@@ -52,13 +51,7 @@ class StoreBreachRates(LiveResult):
             "old.store_id", *((-F.col(f"old.{name}")).alias(name) for name in _COUNTS)
         )
         deltas = changes.select("store_id", *_COUNTS).unionByName(taken_back)
-        touched = deltas.select("store_id").distinct()
-        before = join_summary(self._stores.read(before=batch), touched, ["store_id"], "left_semi")
-        totals = (
-            union_all([before, deltas])
-            .groupBy("store_id")
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        )
+        totals = self._stores.plus(deltas, batch)
         self._stores.upsert(with_breach_rate(totals), batch, deleted=F.col("total_orders") == 0)
 
     def read(self) -> DataFrame:
@@ -69,24 +62,19 @@ class TrafficBreachRates(LiveResult):
     """Daily breach rates per traffic level, from a stream of orders and one of readings.
 
     A stream-to-stream join would have to keep every order for good, in case a reading comes
-    late. Both streams are counted per hour instead, and the dates that a batch touches are
-    worked out again from those counts.
+    late. Each batch is stored as counts per zone and hour instead, and the dates that it touches
+    are worked out again from those counts.
     """
 
-    output_mode = "update"
-    # An hour's orders are counted under their store, its readings under their zone and level.
-    _HOUR_KEYS = ("order_date", "order_hour", "store_id", "zone", "traffic_level")
-
     def __init__(self, spark: SparkSession, folder: str, stores: DataFrame):
         super().__init__(spark, folder)
-        self._zones = stores.select("store_id", "zone")
+        self._stores = stores
         counts = "total_orders bigint, breached_orders bigint"
-        self._hours = UpsertTable(
+        self._hours = AppendTable(
             spark,
             f"{folder}/hours",
-            "order_date date, order_hour int, store_id bigint, zone string, traffic_level string, "
+            "zone string, order_date date, order_hour int, traffic_level string, "
             f"{counts}, readings bigint",
-            self._HOUR_KEYS,
         )
         self._rates = UpsertTable(
             spark,
@@ -96,25 +84,25 @@ class TrafficBreachRates(LiveResult):
         )
 
     def plan(self, orders: DataFrame, readings: DataFrame) -> DataFrame:
-        placed = with_order_hour(orders.where(is_placed()))
-        placed = placed.select(*STORE_HOUR, is_breached().alias("breached"))
-        return (
-            union_all([placed, by_zone_hour(readings)])
-            .groupBy(*self._HOUR_KEYS)
-            .agg(
-                F.count("breached").alias("total_orders"),
-                F.count_if("breached").alias("breached_orders"),
-                F.count("flag_id").alias("readings"),
-            )
-        )
+        zoned = zoned_orders(orders, self._stores)
+        placed = zoned.select(*ZONE_HOUR, is_breached().alias("breached"))
+        return union_all([placed, by_zone_hour(readings).drop("weather")])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changed = self._hours.upsert(rows, batch)
-        dates = changed.agg(F.collect_set("order_date")).first()[0]
+        counts = rows.groupBy(*ZONE_HOUR, "traffic_level").agg(
+            F.count("breached").alias("total_orders"),
+            F.count_if("breached").alias("breached_orders"),
+            F.count("flag_id").alias("readings"),
+        )
+        dates = self._hours.append(counts, batch).agg(F.collect_set("order_date")).first()[0]
         hours = self._hours.read().where(F.col("order_date").isin(dates))
-        orders = hours.select(*STORE_HOUR, "total_orders", "breached_orders")
-        readings = hours.select(*ZONE_HOUR, "traffic_level", "readings")
-        matches = once_per_reading(orders.join(self._zones, "store_id"), readings)
+        orders = hours.where(F.col("total_orders") > 0).drop("traffic_level", "readings")
+        readings = (
+            hours.where(F.col("readings") > 0)
+            .groupBy(*ZONE_HOUR, "traffic_level")
+            .agg(F.sum("readings").alias("readings"))
+        )
+        matches = once_per_reading(orders, readings)
         self._rates.upsert(pooled_breach_rate(matches, "order_date", "traffic_level"), batch)
 
     def read(self) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfclock.functions.numeric import sum_or_zero
 from shelfclock.loading.parsing import (
     FILE,
     MALFORMED,
     file_headers,
     is_data_line,
-    lines_for,
+    lines_for_stored_tables,
+    split_lines,
     typed_lines,
 )
 from shelfclock.operators.joins import union_all
@@ -19,8 +19,6 @@ from shelfclock.session import side_by_side
 from shelfclock.sources.batch_tables import AppendTable, UpsertTable
 from shelfclock.streaming.live import LiveResult
 
-_COUNTS = ("data_lines", "faulty_lines", "staged_rows")
-
 
 class CsvIntake(LiveResult):
     """Stages sound lines as typed rows, quarantines the rest, and keeps a receipt per file.
@@ -32,11 +30,11 @@ class CsvIntake(LiveResult):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         file = "target_table string, file_name string"
-        header_schema = StructType.fromDDL(f"{file}, header array<string>")
-        refused_schema = StructType([*CSV_LINES.schema]).add("reason", "string")
-        self._headers = AppendTable(spark, f"{folder}/headers", header_schema)
+        header = f"{file}, columns array<string>, places array<int>"
+        refused = StructType([*CSV_LINES.schema]).add("reason", "string")
+        self._headers = AppendTable(spark, f"{folder}/headers", header)
         self._early = AppendTable(spark, f"{folder}/early_lines", CSV_LINES.schema)
-        self._refused = AppendTable(spark, f"{folder}/quarantine", refused_schema)
+        self._refused = AppendTable(spark, f"{folder}/quarantine", refused)
         self._staging = {
             table: AppendTable(spark, f"{folder}/staging/{table.name}", table.schema)
             for table in STORED_TABLES
@@ -50,22 +48,24 @@ class CsvIntake(LiveResult):
         )
 
     def plan(self, lines: DataFrame) -> DataFrame:
-        return lines_for(lines)
+        return lines_for_stored_tables(lines)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        # Stored in this order, each table's lines can be read without those of the others.
+        rows = self.hold(rows.sortWithinPartitions("target_table"))
         new_headers = self._headers.append(file_headers(rows), batch)
         headers = self._headers.read()
         data = rows.where(is_data_line())
         self._early.append(data.join(headers, list(FILE), "left_anti"), batch)
         released = self._early.read(before=batch).join(new_headers, list(FILE), "left_semi")
-        ready = data.join(headers, list(FILE), "left_semi").unionByName(released)
-        typed = self.hold(typed_lines(ready, headers=headers))
+        split = split_lines(data.unionByName(released), headers).where(F.col("columns").isNotNull())
 
-        def stage(table: Table) -> None:
-            sound = F.col("fault").isNull() & (F.col("target_table") == table.name)
-            self._staging[table].append(typed.where(sound), batch)
+        def stage(table: Table) -> DataFrame:
+            own = self.hold(typed_lines(split, table), table.name)
+            self._staging[table].append(own.where(F.col("fault").isNull()), batch)
+            return own.select(*CSV_LINES.columns, "fault")
 
-        side_by_side(self.spark, stage, STORED_TABLES)
+        typed = union_all(side_by_side(self.spark, stage, STORED_TABLES))
         refused = typed.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
         self._refused.append(refused, batch)
         self._update_receipts(rows, typed, batch)
@@ -89,12 +89,6 @@ class CsvIntake(LiveResult):
             F.count_if(F.col("fault") != MALFORMED).alias("faulty_lines"),
             F.count_if(F.col("fault").isNull()).alias("staged_rows"),
         )
-        before = self._receipts.read(before=batch).join(arrived, list(FILE), "left_semi")
+        receipts = self._receipts.plus(union_all([arrived, judged]), batch)
         unread = F.col("data_lines") - F.col("faulty_lines") - F.col("staged_rows")
-        receipts = (
-            union_all([before, arrived, judged])
-            .groupBy(*FILE)
-            .agg(*(sum_or_zero(name).alias(name) for name in _COUNTS))
-            .withColumn("malformed_lines", unread)
-        )
-        self._receipts.upsert(receipts, batch)
+        self._receipts.upsert(receipts.withColumn("malformed_lines", unread), batch)

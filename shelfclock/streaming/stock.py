@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfclock.inventory.balance import PAIR
-from shelfclock.inventory.ledger import movements, net_movements
+from shelfclock.inventory.balance import PAIR, demand, supply
+from shelfclock.operators.joins import union_all, within_range_of
 from shelfclock.sources.batch_tables import UpsertTable
 from shelfclock.streaming.live import LiveResult
 
@@ -12,8 +12,6 @@ from shelfclock.streaming.live import LiveResult
 class StockBalance(LiveResult):
     """Totals per store and product, from streams of restocks and of lines of the static orders."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
         super().__init__(spark, folder)
         self._orders = orders
@@ -26,15 +24,17 @@ class StockBalance(LiveResult):
         )
 
     def plan(self, restocks: DataFrame, items: DataFrame) -> DataFrame:
-        return net_movements(movements(restocks, items, self._orders)).select(
-            *PAIR,
-            F.col("units_in").alias("total_stocked"),
-            F.col("units_out").alias("total_sold"),
-            (F.col("units_in") - F.col("units_out")).alias("balance"),
+        return union_all(
+            [restocks.select(*PAIR, "quantity"), items.select("order_id", "product_id", "quantity")]
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._balances.upsert(rows, batch)
+        # A stream-to-table join would shuffle all the orders for every batch.
+        orders = within_range_of(self._orders, rows, "order_id")
+        moved = [supply(rows.dropna(subset=PAIR)), demand(rows.drop("store_id"), orders)]
+        totals = self._balances.plus(self.hold(union_all(moved)), batch)
+        balance = F.col("total_stocked") - F.col("total_sold")
+        self._balances.upsert(totals.withColumn("balance", balance), batch)
 
     def read(self) -> DataFrame:
         return self._balances.read()
