@@ -35,8 +35,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 
 def as_minutes(seconds: Column) -> Column:
-    """Seconds as minutes with their fraction."""
-    return seconds.cast("double") / 60
+    """Seconds as minutes with their fraction. Going by whole microseconds rounds only once."""
+    return F.rint(seconds.cast("double") * 1e6) / 60e6
 
 
 def add_minutes(time: Column, minutes: Column) -> Column:

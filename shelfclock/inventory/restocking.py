@@ -98,9 +98,9 @@ def restock_cadence(restocks: DataFrame, products: DataFrame) -> DataFrame:
         restocks.where(F.col("quantity") > 0)
         .select(*PAIR, "stock_in_date")
         .dropna()
-        .join(kinds, "product_id")
         .distinct()
         .withColumn("gap", F.datediff("stock_in_date", previous))
+        .transform(join_summary, kinds, ["product_id"])
         .groupBy(*PAIR, "perishable")
         .agg(
             F.count("*").alias("restock_days"),

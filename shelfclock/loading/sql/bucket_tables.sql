@@ -1,0 +1 @@
+SELECT * FROM {{database_export}}

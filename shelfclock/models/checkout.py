@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfclock.delivery.conditions import latest_readings, with_conditions
 from shelfclock.delivery.store_hours import STORE_HOUR, with_order_hour
-from shelfclock.functions.clock import as_minutes, hour_number, seconds_between
+from shelfclock.functions.clock import HOURS_PER_DAY, as_minutes, hour_number, seconds_between
 from shelfclock.functions.numeric import clip
 from shelfclock.functions.orders import delivery_seconds, is_breached, is_placed, is_timed
 from shelfclock.models.regression import condition_terms, fit_within_stores
@@ -43,12 +43,14 @@ def checkout_features(orders: DataFrame, stores: DataFrame, readings: DataFrame)
     """Each order once, with its hour's conditions and the ``recent_orders`` of its store.
 
     Those are the orders of the 60 clock minutes before its own, so nothing is used that was not
-    known at checkout. They are counted per store and minute, which the calendar bounds.
+    known at checkout. They are counted per minute first, and then within each store's day.
     """
     store_minute = [*STORE_HOUR, "order_minute"]
     orders = with_order_hour(orders).withColumn("order_minute", F.minute("order_time"))
+    # A day's last hour is also lent to the next day, whose first orders look back on it.
+    days_ahead = F.sequence(F.lit(0), F.col("order_hour").eqNullSafe(HOURS_PER_DAY - 1).cast("int"))
     minute = hour_number(F.col("order_date"), F.col("order_hour")) * 60 + F.col("order_minute")
-    in_turn = Window.partitionBy("store_id").orderBy("minute")
+    in_turn = Window.partitionBy("store_id", "day").orderBy("minute")
 
     def placed_until(offset: int) -> Column:
         earlier = in_turn.rangeBetween(Window.unboundedPreceding, offset)
@@ -57,8 +59,10 @@ def checkout_features(orders: DataFrame, stores: DataFrame, readings: DataFrame)
     minutes = (
         orders.groupBy(store_minute)
         .agg(F.count_if(is_placed()).alias("placed"))
-        .withColumn("minute", minute)
-        .select(*store_minute, (placed_until(-1) - placed_until(-61)).alias("recent_orders"))
+        .withColumn("days_ahead", F.explode(days_ahead))
+        .withColumns({"day": F.date_add("order_date", "days_ahead"), "minute": minute})
+        .withColumn("recent_orders", placed_until(-1) - placed_until(-61))
+        .where(F.col("days_ahead") == 0)
     )
     known = with_conditions(minutes, stores, latest_readings(readings))
     return join_summary(orders, known, store_minute).select(

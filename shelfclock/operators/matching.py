@@ -9,7 +9,7 @@ from shelfclock.functions.numeric import whole_quotient
 from shelfclock.operators.joins import union_all
 from shelfclock.operators.running import running_totals_in_parts
 
-UNITS_PER_SPAN = 1 << 15
+UNITS_PER_SPAN = 1 << 12
 
 
 def match_units(

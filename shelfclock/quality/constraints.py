@@ -70,8 +70,8 @@ def constraint_summary(tables: Mapping[Table, DataFrame]) -> DataFrame:
         key_tally = tally(table.key, "null_or_repeated_key", sum_or_zero("rows"))
         parts = [totals(broken_keys(rows, table.key), key_tally)]
         for parent in table.parents:
-            missing = orphans(rows, tables[parent], parent.key)
-            parts.append(totals(missing, tally(parent.key, "missing_parent", F.count("*"))))
+            missing = orphans(rows.groupBy(parent.key).count(), tables[parent], parent.key)
+            parts.append(totals(missing, tally(parent.key, "missing_parent", sum_or_zero("count"))))
         limits = [tally(*limit, F.count_if(broken)) for limit, broken in _limits(table).items()]
         if limits:
             parts.append(totals(rows, *limits))

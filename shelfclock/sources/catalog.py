@@ -1,11 +1,13 @@
 """The stored tables under names that SQL can use."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfclock.schema import STORED_TABLES, Table
-from shelfclock.sources.dataset import Dataset
+from shelfclock.schema import ITEMS, ORDERS, STORED_TABLES, Table
+from shelfclock.session import side_by_side
+from shelfclock.sources.dataset import CATALOG_PREFIX, Dataset
 from shelfclock.sources.parquet import read_tables
 
 
@@ -21,22 +23,39 @@ def run_sql(data: Dataset, text: str, aliases: Mapping[str, Table] | None = None
     return data.spark.sql(text)
 
 
-def create_tables(data: Dataset, database: str) -> None:
-    """Declare the stored tables in Spark's catalog, as external tables over a dataset's folder.
+def create_tables(data: Dataset, database: str, tables: Iterable[Table] = STORED_TABLES) -> Dataset:
+    """Declare tables in Spark's catalog, as external tables over a dataset's folder.
 
     Tables that the folder lacks are created empty; those the catalog knows are left alone.
+    Returns the database as a dataset.
     """
     spark = data.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    for table in STORED_TABLES:
+    declared = Dataset(spark, CATALOG_PREFIX + database)
+    for table in tables:
         if not data.has(table):
             data.replace(table, read_tables(spark, [], table.schema))
-        if not spark.catalog.tableExists(f"{database}.{table.name}"):
+        if not declared.has(table):
             spark.catalog.createTable(
                 f"{database}.{table.name}", data.path(table), "parquet", table.schema
             )
+    return declared
 
 
-def scan_tables(spark: SparkSession, database: str) -> dict[Table, DataFrame]:
-    """The stored tables of a catalog database."""
-    return {table: spark.table(f"{database}.{table.name}") for table in STORED_TABLES}
+def bucket_by_order(source: Dataset, folder: str, database: str, buckets: int) -> Dataset:
+    """Declare the stored tables, with copies of the orders and lines bucketed by ``order_id``.
+
+    Giving each line its order's store is the largest shuffle of every stock report. Over the
+    returned database that join needs none, as long as no single order fills a whole bucket.
+    """
+    bucketed = (ORDERS, ITEMS)
+    declared = create_tables(source, database, set(STORED_TABLES).difference(bucketed))
+
+    def write(table: Table) -> None:
+        rows = source.read(table).withColumn("bucket", F.pmod(F.hash("order_id"), F.lit(buckets)))
+        writer = rows.hint("rebalance", "bucket").drop("bucket").write.bucketBy(buckets, "order_id")
+        path = Dataset(source.spark, folder).path(table)
+        writer.saveAsTable(f"{database}.{table.name}", "parquet", "overwrite", path=path)
+
+    side_by_side(source.spark, write, bucketed)
+    return declared

@@ -4,7 +4,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,32 +45,44 @@ class Database:
             spark._jvm.System.setProperty(name, str(value))
         return cls(spark, f"jdbc:derby:{folder}/database;create=true")
 
+    def has(self, table: Table) -> bool:
+        """Whether the table can be read."""
+        try:
+            self._reader().load(dbtable=table.name)
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     def create(self, table: Table) -> None:
         """Create a table with its column types and primary key, unless it exists."""
+        if self.has(table):
+            return
         # A constant makes the key column NOT NULL, as a primary key has to be.
         blank = read_tables(self.spark, [], table.schema)
-        blank = blank.withColumn(table.key, F.lit(0).cast("long"))
-        try:
-            self._writer(blank, table).save(mode="errorifexists")
-        except AnalysisException as error:
-            if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
-                raise
-        else:
-            self._execute(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({self._quote(table.key)})")
+        self._writer(blank.withColumn(table.key, F.lit(0).cast("long")), table).save()
+        self._execute(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({self._quote(table.key)})")
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert, in batches, the rows whose key the table does not hold yet.
 
-        Each task is one transaction, so a lost executor leaves nothing behind, and an export
-        that broke off can simply be run again.
+        Each task is one transaction, so an export that broke off can simply be run again. A task
+        whose executor is lost just after its commit is retried and then refused by the primary
+        key; the export therefore goes on by itself for as long as attempts add rows.
         """
-        if self._key_range(table):
-            rows = rows.join(self.read(table).select(table.key), table.key, "left_anti")
-        self._writer(rows.to(table.schema), table).save(mode="append")
+        stored = self._count(table)
+        while True:
+            new = rows.join(self.read(table), table.key, "left_anti") if stored else rows
+            try:
+                self._writer(new.to(table.schema), table).save(mode="append")
+                return
+            except Py4JJavaError:
+                stored_before, stored = stored, self._count(table)
+                if stored == stored_before:
+                    raise
 
     def read(self, table: Table) -> DataFrame:
         """Scan a table under its declared types, over several connections by key range."""
-        low, high = self._key_range(table) or (0, 0)
+        low, high = self._key_range(table)
         reader = self._reader().options(
             dbtable=table.name,
             partitionColumn=table.key,
@@ -81,11 +94,14 @@ class Database:
         )
         return reader.load().to(table.schema)
 
-    def _key_range(self, table: Table) -> tuple[int, int] | None:
+    def _count(self, table: Table) -> int:
+        return self._reader().load(query=f"SELECT COUNT(*) AS total FROM {table.name}").first()[0]
+
+    def _key_range(self, table: Table) -> tuple[int, int]:
         key = self._quote(table.key)
         query = f"SELECT MIN({key}) AS lowest, MAX({key}) AS highest FROM {table.name}"
         low, high = self._reader().load(query=query).first()
-        return None if low is None else (low, high)
+        return low or 0, high or 0
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self.options, url=self.url)

@@ -8,26 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfclock import schema
 from shelfclock.schema import Table
 from shelfclock.sources.filesystem import exists
-from shelfclock.sources.parquet import write_table
+from shelfclock.sources.parquet import append_table, write_table
+
+CATALOG_PREFIX = "catalog:"
 
 
 @dataclass(frozen=True)
 class Dataset:
     """Reads and writes the tables of one folder under their declared schemas.
 
-    A table may be a single Parquet file or a folder of them.
+    A table may be a single Parquet file or a folder of them. In place of a folder,
+    ``catalog:<database>`` names a database of Spark's catalog, whose tables are only read.
     """
 
     spark: SparkSession
     folder: str
 
+    @property
+    def database(self) -> str | None:
+        """The catalog database that holds the tables, if they are not in a folder."""
+        name = str(self.folder)
+        return name.removeprefix(CATALOG_PREFIX) if name.startswith(CATALOG_PREFIX) else None
+
     def path(self, table: Table) -> str:
+        if self.database:
+            raise ValueError(f"{self.folder} can be read, but this step needs a folder")
         return f"{self.folder}/{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
+        if self.database:
+            return self.spark.catalog.tableExists(f"{self.database}.{table.name}")
         return exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
+        if self.database:
+            return self.spark.table(f"{self.database}.{table.name}").to(table.schema)
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def stream(self, table: Table, max_files_per_batch: int = 1000) -> DataFrame:
@@ -46,7 +61,7 @@ class Dataset:
         write_table(rows.to(table.schema), self.path(table))
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        rows.to(table.schema).write.mode("append").parquet(self.path(table))
+        append_table(rows.to(table.schema), self.path(table))
 
     def stored_tables(self) -> dict[Table, DataFrame]:
         """The eight stored tables, parents first."""

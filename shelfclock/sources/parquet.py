@@ -1,5 +1,6 @@
 """Parquet tables: published results, and scratch tables in the cluster's shared folder."""
 
+import secrets
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -25,6 +26,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return written.select(df.columns) if partition_by else written
 
 
+def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Add rows to the table at ``path``.
+
+    Each append stages its files under an attempt number of its own. Under the default one, it
+    would also commit whatever a writer that crashed had left in the staging folder.
+    """
+    writer = df.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.parquet(path, mode="append", partitionBy=list(partition_by) or None)
+
+
 def read_tables(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
     """Read any number of Parquet folders as one table; no folders give an empty one."""
     table = spark.read.schema(schema).parquet(*paths)

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from shelfclock.functions.clock import seconds_between
 from shelfclock.schema import UPDATES
 from shelfclock.sources.filesystem import exists
-from shelfclock.sources.parquet import read_tables
+from shelfclock.sources.parquet import append_table, read_tables
 from shelfclock.streaming.live import LiveResult
 
 _SCHEMA = StructType([*UPDATES.schema]).add("lag_seconds", "long").add("received_date", "date")
@@ -35,7 +35,7 @@ class UpdateArchive(LiveResult):
         dates = rows.agg(F.collect_set("received_date")).first()[0]
         known = self.read().where(F.col("received_date").isin(dates))
         new = rows.distinct().join(known, "update_id", "left_anti")
-        new.write.partitionBy("received_date").parquet(self._path, mode="append")
+        append_table(new, self._path, partition_by=["received_date"])
 
     def read(self) -> DataFrame:
         paths = [self._path] if exists(self.spark, self._path) else []

@@ -9,18 +9,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from shelfclock.jobs import expand_sql
 from shelfclock.schema import ALL_TABLES
 
 
 def run_in_duckdb(sql: str, folder: Path | str) -> pa.Table:
-    """Run a statement over the tables of a folder, each being a Parquet file or a folder of them."""
+    """Run a statement, which may include the library's SQL files, over a folder's tables."""
     with duckdb.connect() as connection:
         for table in ALL_TABLES:
             path = Path(folder, f"{table.name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             if path.exists():
                 connection.execute(f"CREATE VIEW {table.name} AS FROM '{files}'")
-        return connection.sql(sql).to_arrow_table()
+        return connection.sql(expand_sql(sql)).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:

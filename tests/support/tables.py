@@ -1,6 +1,6 @@
 """Small tables built from Python values."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -37,7 +37,17 @@ def land(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
     """Add one more file to a table that is a folder of files, as a feed would."""
     files = folder / f"{table.name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
-    pq.write_table(to_arrow(table, rows), files / f"{len(list(files.iterdir())):05}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(to_arrow(table, rows), files / ".landing")
+    (files / ".landing").rename(files / f"{len(list(files.iterdir())):05}.parquet")
+
+
+def scatter_tables(folder: Path, tables: Mapping[Table, Sequence[Mapping]], files: int = 5) -> str:
+    """Write a data folder in which each table's rows are reversed and dealt out to several files."""
+    for table, rows in tables.items():
+        for first in range(files):
+            land(folder, table, rows[::-1][first::files])
+    return str(folder)
 
 
 def order(placed: datetime = NOON, minutes: float | None = 10, **columns) -> dict:
