@@ -39,6 +39,11 @@ def limit_violations(df: DataFrame, table: Table) -> DataFrame:
     return df.select(F.col(table.key).alias("row_key"), F.inline(F.array_compact(found)))
 
 
+def check_value_limits(tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """The ``limit_violations`` of several tables."""
+    return per_table(tables, lambda table, rows: limit_violations(rows, table))
+
+
 def check_foreign_keys(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Every value of a foreign key that has no parent row. Nothing cascades."""
     return union_all(

@@ -29,6 +29,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.check_foreign_keys(Dataset(spark, data_dir).stored_tables())
 
 
+def check_value_limits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored values that are too long, out of range or not among those allowed."""
+    return constraints.check_value_limits(Dataset(spark, data_dir).stored_tables())
+
+
 def constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for every declared constraint, the stored rows that break it."""
     return constraints.constraint_summary(Dataset(spark, data_dir).stored_tables())

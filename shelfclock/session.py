@@ -22,6 +22,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Noting the Python line behind every expression takes longer than most plans do to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load alone generates more classes than the 100 that Spark keeps compiled by default, and
+    # with isolated artifacts every class lookup while compiling one is a remote call.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

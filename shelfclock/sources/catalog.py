@@ -1,14 +1,15 @@
 """The stored tables under names that SQL can use."""
 
+import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfclock.schema import ITEMS, ORDERS, STORED_TABLES, Table
 from shelfclock.session import side_by_side
 from shelfclock.sources.dataset import CATALOG_PREFIX, Dataset
-from shelfclock.sources.parquet import read_tables
+from shelfclock.sources.parquet import read_tables, scratch_folder
 
 
 def run_sql(data: Dataset, text: str, aliases: Mapping[str, Table] | None = None) -> DataFrame:
@@ -23,6 +24,14 @@ def run_sql(data: Dataset, text: str, aliases: Mapping[str, Table] | None = None
     return data.spark.sql(text)
 
 
+def scratch_database(spark: SparkSession) -> str:
+    """Create a catalog database under a new name, in the shared folder, and return that name."""
+    name = f"shelfclock_{uuid.uuid4().hex}"
+    statement = "CREATE DATABASE IDENTIFIER(:name) LOCATION :folder"
+    spark.sql(statement, {"name": name, "folder": scratch_folder(spark)})
+    return name
+
+
 def create_tables(data: Dataset, database: str, tables: Iterable[Table] = STORED_TABLES) -> Dataset:
     """Declare tables in Spark's catalog, as external tables over a dataset's folder.
 

@@ -43,7 +43,7 @@ def land(folder: Path, table: Table, rows: Iterable[Mapping]) -> None:
 
 
 def scatter_tables(folder: Path, tables: Mapping[Table, Sequence[Mapping]], files: int = 5) -> str:
-    """Write a data folder in which each table's rows are reversed and dealt out to several files."""
+    """Write a data folder with each table's rows reversed and dealt out to several files."""
     for table, rows in tables.items():
         for first in range(files):
             land(folder, table, rows[::-1][first::files])

@@ -23,7 +23,8 @@ def apply(spark):
     def evaluate(function, *arguments) -> list:
         names = [f"argument_{place}" for place in range(len(arguments))]
         table = pa.table([list(values) for values in arguments], names)
-        df = spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
+        types = from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+        df = spark.createDataFrame(table, types)
         return [row[0] for row in rows_of(df.select(function(*map(F.col, names))))]
 
     return evaluate
@@ -123,7 +124,8 @@ def test_every_short_line_splits_as_the_csv_module_reads_it(apply):
 
 
 def test_a_very_long_quoted_field_is_read_whole(apply):
-    assert apply(csv_text.split_fields, ['1,"' + 'a"",' * 200_000 + '"']) == [["1", 'a",' * 200_000]]
+    line = '1,"' + 'a"",' * 200_000 + '"'
+    assert apply(csv_text.split_fields, [line]) == [["1", 'a",' * 200_000]]
 
 
 @pytest.mark.parametrize(

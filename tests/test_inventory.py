@@ -24,7 +24,8 @@ def waste_day_by_day(folder: str) -> list[tuple]:
         for sql in (
             """SELECT store_id, product_id, stock_id, stock_in_date, shelf_life_days, quantity
                FROM inventory_stock LEFT JOIN products USING (product_id)
-               WHERE quantity > 0 AND store_id + product_id IS NOT NULL AND stock_in_date IS NOT NULL
+               WHERE quantity > 0 AND stock_in_date IS NOT NULL
+                 AND store_id IS NOT NULL AND product_id IS NOT NULL
                ORDER BY stock_in_date, stock_id""",
             """SELECT store_id, product_id, order_date, quantity FROM {{sold_lines}}
                WHERE quantity > 0 AND order_date IS NOT NULL ORDER BY order_date""",
@@ -60,7 +61,7 @@ def plan_for(spark):
     """The restock plan of one store for one perishable product."""
 
     def plan(sold: int | None, **options):
-        demand = small_table(spark, [(1, 1, sold)], "store_id long, product_id long, total_sold long")
+        demand = small_table(spark, [(1, 1, sold)], "store_id int, product_id int, total_sold int")
         products = frame(spark, PRODUCTS, [{"shelf_life_days": 10}])
         return restock_plan(frame(spark, STORES, [{}]), products, demand, **options)
 
@@ -71,7 +72,7 @@ def plan_for(spark):
     ("sold", "gap", "restocks", "quantity", "last_day"),
     [(600, 3, 30, 20, 87), (None, 18, 5, 6, 72), (30, 2, 45, 5, 88), (-40, 100, 1, 5, 0)],
 )
-def test_a_schedule_spreads_demand_over_the_horizon(plan_for, sold, gap, restocks, quantity, last_day):
+def test_a_schedule_spreads_out_the_demand(plan_for, sold, gap, restocks, quantity, last_day):
     schedule = restock_schedule(plan_for(sold, gaps=(gap, 14)), START)
     summary = schedule.agg(F.count("*"), F.max("quantity"), F.max("stock_in_date"))
     assert_rows(summary, [(restocks, quantity, START + timedelta(days=last_day))])

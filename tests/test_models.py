@@ -1,7 +1,5 @@
 """Fitted models against dense linear algebra, and predictions against held-back weeks."""
 
-from datetime import timedelta
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -105,7 +103,7 @@ def test_predicted_minutes_beat_the_median(spark, datasets, size):
     orders = query(f"SELECT *, ({IS_HELD_BACK}) IS TRUE AS held FROM {{{{order_facts}}}}", folder)
     orders = orders.dropna(subset="minutes").set_index("order_id").sort_index()
     found = jobs.delivery_time_model(spark, folder).toPandas().set_index("order_id").sort_index()
-    pd.testing.assert_series_equal(found.actual_minutes, orders.minutes[orders.held], check_names=False)
+    assert found.actual_minutes.to_dict() == orders.minutes[orders.held].to_dict()
     baseline = (found.actual_minutes - orders.minutes[~orders.held].median()).abs().median()
     assert (found.actual_minutes - found.predicted_minutes).abs().median() <= 0.6 * baseline
 

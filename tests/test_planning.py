@@ -38,7 +38,7 @@ def run_shelf(demand: list[int], life: int | None, gap: int, quantity: int) -> t
 def test_every_policy_fares_as_it_would_unit_by_unit(spark, messy, messy_dir):
     data, end, search = Dataset(spark, messy_dir), date(2025, 3, 30), PolicySearch(days=23)
     sales = Counter()
-    lines = "SELECT store_id, product_id, order_date, quantity FROM {{sold_lines}} WHERE quantity > 0"
+    lines = "SELECT store_id, product_id, order_date, greatest(quantity, 0) FROM {{sold_lines}}"
     for *key, quantity in rows_of(run_in_duckdb(lines, messy_dir)):
         sales[tuple(key)] += quantity
     life = {row["product_id"]: row["shelf_life_days"] for row in messy[PRODUCTS]}
@@ -58,9 +58,8 @@ def test_no_choice_of_policies_is_cheaper_in_as_little_room(spark):
     random = Random(3)
     capacities = dict(enumerate([None, -1, 0, *range(2, 60, 3)], 1))
     options = {
-        (store, product): [(0, 100)] + [(random.randint(1, 20), random.randint(0, 120)) for _ in "abcd"]
-        for store in capacities
-        for product in range(4)
+        pair: [(0, 100)] + [(random.randint(1, 20), random.randint(0, 120)) for _ in range(4)]
+        for pair in itertools.product(capacities, range(4))
     }
     tried = spark.createDataFrame(
         [
@@ -110,7 +109,8 @@ def test_a_posts_value_follows_the_poisson_chance_that_its_rider_is_needed(spark
         assert row.breaches_avoided == pytest.approx(at_stake * needed / out, abs=0.01)
 
 
-def test_the_roster_fills_each_zones_best_posts_with_the_fewest_moves(spark, messy, messy_dir, as_if_large):
+@pytest.mark.usefixtures("as_if_large")
+def test_the_roster_fills_each_zones_best_posts_with_the_fewest_moves(spark, messy, messy_dir):
     data = Dataset(spark, messy_dir)
     places = {row["store_id"]: (row["city"], row["zone"]) for row in messy[STORES]}
 
@@ -137,7 +137,8 @@ def test_riders_of_an_idle_store_help_next_door_but_not_in_another_zone(spark):
     stores = frame(spark, STORES, [{"city": "Ashby", "zone": zone} for zone in "aab"])
     riders = frame(spark, RIDERS, [{"store_id": store} for store in (1, 2, 3, None)])
     orders = frame(spark, ORDERS, [order(NOON.replace(hour=23))] * 20)
-    plan = roster.rider_roster(riders, stores, roster.shift_posts(orders, stores, frame(spark, READINGS)))
+    posts = roster.shift_posts(orders, stores, frame(spark, READINGS))
+    plan = roster.rider_roster(riders, stores, posts)
     assert sorted(row[:-1] for row in plan.collect()) == [
         (1, 1, 1, "night", 23, 7),
         (2, 2, 1, "night", 23, 7),

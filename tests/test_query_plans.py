@@ -4,7 +4,7 @@ import re
 
 from shelfclock.delivery import jobs as delivery
 from shelfclock.inventory import jobs as inventory
-from shelfclock.jobs import sql_definitions
+from shelfclock.jobs import all_jobs, sql_definitions
 from shelfclock.loading.jobs import bucket_tables
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import plan_of
@@ -32,11 +32,11 @@ def test_a_top_list_sorts_nothing_in_full_and_reads_no_prices(spark, messy_dir):
 
 
 def test_tables_that_grow_are_never_forced_into_a_broadcast(spark, messy_dir, as_if_large):
-    for job in (delivery.breach_rate_by_traffic, delivery.expected_delivery, inventory.restock_plan):
-        assert "Broadcast" not in plan_of(job(spark, messy_dir))
+    for name in ("breach_rate_by_traffic", "expected_delivery", "restock_plan", "top_overstocked"):
+        assert "Broadcast" not in plan_of(all_jobs()[name](spark, messy_dir))
 
 
-def test_bucketed_lines_meet_their_orders_without_a_shuffle(spark, messy_dir, tmp_path, as_if_large):
+def test_bucketed_lines_and_orders_join_without_a_shuffle(spark, messy_dir, tmp_path, as_if_large):
     bucket_tables(spark, messy_dir, str(tmp_path), database="bucketed", buckets=4)
     assert "hashpartitioning(order_id" in plan_of(inventory.stock_status(spark, messy_dir))
     report = inventory.stock_status(spark, "catalog:bucketed")

@@ -115,7 +115,8 @@ def lines_of(text: str) -> list[str]:
 
 
 def as_lines(result) -> list[str]:
-    return [",".join("" if value is None else str(value) for value in row) for row in rows_of(result)]
+    rows = rows_of(result)
+    return [",".join("" if value is None else str(value) for value in row) for row in rows]
 
 
 @pytest.fixture(scope="module")

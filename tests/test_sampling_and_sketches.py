@@ -26,7 +26,8 @@ def test_percentiles_are_observed_values_of_nearly_the_right_rank(spark, folder)
            FROM {{order_facts}} WHERE minutes IS NOT NULL GROUP BY ROLLUP (store_id)""",
         folder,
     )
-    found = {row[:2]: row[2:] for row in rows_of(delivery.approx_delivery_percentiles(spark, folder))}
+    result = delivery.approx_delivery_percentiles(spark, folder)
+    found = {row[:2]: row[2:] for row in rows_of(result)}
     assert len(found) == len(groups)
     for scope, store, minutes in groups:
         count, *estimates = found[scope, store]
@@ -45,7 +46,8 @@ def test_customer_estimates_are_within_five_percent(spark, folder):
            GROUP BY GROUPING SETS (store_id, week, ())""",
         folder,
     )
-    found = {row[1:3]: row[3:] for row in rows_of(delivery.approx_breached_customers(spark, folder))}
+    result = delivery.approx_breached_customers(spark, folder)
+    found = {row[1:3]: row[3:] for row in rows_of(result)}
     assert len(found) == len(groups)
     for store, week, orders, *counts in groups:
         assert found[store, week][0] == orders
@@ -55,7 +57,8 @@ def test_customer_estimates_are_within_five_percent(spark, folder):
 
 def test_the_audit_sample_takes_a_fair_draw_from_every_stratum(spark, folder):
     strata = exactly(
-        "SELECT store_id, breached, list(order_id ORDER BY order_id) FROM {{order_facts}} GROUP BY ALL",
+        """SELECT store_id, breached, list(order_id ORDER BY order_id)
+           FROM {{order_facts}} GROUP BY ALL""",
         folder,
     )
     drawn = defaultdict(list)
@@ -95,7 +98,9 @@ def test_shelf_checks_follow_popularity(spark, folder):
         assert abs(picks[product, weight] - expected) <= 5 * math.sqrt(expected) + 3
 
 
-@pytest.mark.parametrize("job", [delivery.stratified_order_sample, inventory.weighted_product_sample])
+@pytest.mark.parametrize(
+    "job", [delivery.stratified_order_sample, inventory.weighted_product_sample]
+)
 def test_a_sample_depends_on_the_seed_alone(spark, messy_dir, scattered_dir, job):
     sample = rows_of(job(spark, messy_dir))
     assert_rows(job(spark, scattered_dir), sample)

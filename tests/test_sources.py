@@ -18,7 +18,7 @@ from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import frame
 
 
-def test_a_second_csv_export_replaces_the_first_without_loss(spark, realistic_dir, messy_dir, tmp_path):
+def test_a_csv_export_replaces_the_last_without_loss(spark, realistic_dir, messy_dir, tmp_path):
     export_csv(Dataset(spark, realistic_dir), str(tmp_path))
     source = Dataset(spark, messy_dir)
     for table, exported in export_csv(source, str(tmp_path)).items():
@@ -29,7 +29,7 @@ def test_any_short_text_survives_csv(spark, tmp_path):
     texts = [
         "".join(characters)
         for length in (1, 2, 3)
-        for characters in itertools.product('a," \\\n\r\t#﻿🍞', repeat=length)
+        for characters in itertools.product('a," \\\n\r\t#\ufeff🍞', repeat=length)
     ]
     for table in (CUSTOMERS, STORES):
         rows = frame(spark, table, [{"city": text, "zone": text[::-1]} for text in texts])
@@ -40,7 +40,8 @@ def test_any_short_text_survives_csv(spark, tmp_path):
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x,day,time,text\n1,1.5,2025-03-09,2025-03-09 02:30:00,a\n")
     inferred = read_csv(spark, str(tmp_path / "a.csv"))
-    assert [kind for _, kind in inferred.dtypes] == ["int", "double", "date", "timestamp_ntz", "string"]
+    kinds = [kind for _, kind in inferred.dtypes]
+    assert kinds == ["int", "double", "date", "timestamp_ntz", "string"]
 
 
 def test_a_database_export_reads_back_equal_and_completes_a_partial_one(spark, messy_dir):
@@ -94,7 +95,8 @@ def test_new_catalog_tables_are_empty_and_typed(spark, tmp_path):
 def test_sql_may_use_an_alias_and_postgres_spellings(spark, messy, messy_dir):
     text = """WITH hours AS (SELECT order_time::date, EXTRACT(HOUR FROM order_time) FROM orders)
               SELECT count(*) FROM hours"""
-    assert_rows(run_sql(Dataset(spark, messy_dir), text, {"orders": ORDERS}), [(len(messy[ORDERS]),)])
+    counted = run_sql(Dataset(spark, messy_dir), text, aliases={"orders": ORDERS})
+    assert_rows(counted, [(len(messy[ORDERS]),)])
 
 
 def test_a_batch_that_broke_off_is_not_read(spark, tmp_path):
