@@ -1,5 +1,7 @@
 """Inventory jobs over a folder of tables."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -135,11 +137,21 @@ def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weighted_product_sample(
-    spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = DEFAULT_SEED,
+    category_weights: Mapping[str, float] | None = None,
 ) -> DataFrame:
-    """Draw each store's daily shelf checks, favouring the products that are ordered most."""
+    """Draw each store's daily shelf checks, favouring the products that are ordered most.
+
+    With ``category_weights``, a product's chance follows its category instead of its sales.
+    """
     data = Dataset(spark, data_dir)
-    return popularity.shelf_check_sample(data.orders, data.items, data.products, seed=seed)
+    if category_weights:
+        weights = popularity.weights_by_category(data.products, category_weights)
+    else:
+        weights = popularity.weights_by_sales(data.products, data.items)
+    return popularity.shelf_check_sample(data.orders, weights, seed=seed)
 
 
 def frequent_baskets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """What sells most: the heaviest pairs, and shelf checks drawn by popularity."""
 
+from collections.abc import Mapping
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfclock.functions.labels import map_values
 from shelfclock.functions.orders import is_placed, order_date
 from shelfclock.inventory.balance import PAIR, sold_lines
 from shelfclock.operators.sampling import DEFAULT_SEED, weighted_sample
@@ -25,25 +27,27 @@ def heavy_pairs(
     )
 
 
+def weights_by_sales(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Each product that sold, with its number of order lines as its ``weight``."""
+    sold = items.groupBy("product_id").agg(F.count("*").alias("weight"))
+    return sold.join(products, "product_id", "left_semi")
+
+
+def weights_by_category(products: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """Each product with the ``weight`` of its category, which is null for one not listed."""
+    return products.select("product_id", map_values(F.col("category"), weights).alias("weight"))
+
+
 def shelf_check_sample(
-    orders: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    max_draws: int = 6,
-    seed: int = DEFAULT_SEED,
+    orders: DataFrame, weights: DataFrame, max_draws: int = 6, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Products for each store to check on each trading day: one per order, up to ``max_draws``.
 
-    A product's ``weight``, and so its chance in every draw, is its number of order lines.
+    Every draw picks among the products in proportion to their ``weight``.
     """
     requests = (
         orders.where(is_placed())
         .groupBy("store_id", order_date().alias("order_date"))
         .agg(F.least(F.count("*"), F.lit(max_draws)).alias("draws"))
     )
-    candidates = (
-        items.groupBy("product_id")
-        .agg(F.count("*").alias("weight"))
-        .join(products, "product_id", "left_semi")
-    )
-    return weighted_sample(requests, candidates, "product_id", seed)
+    return weighted_sample(requests, weights, "product_id", seed)

@@ -11,7 +11,7 @@ from shelfclock.delivery.breach_rates import daily_breach_rate
 from shelfclock.functions.clock import wall_clock
 from shelfclock.functions.orders import order_date
 from shelfclock.loading.order_changes import current_orders
-from shelfclock.operators.joins import union_all
+from shelfclock.operators.joins import union_all, within_range_of
 from shelfclock.sources.parquet import is_written, materialize, read_tables, write_table
 
 _SCHEMA = (
@@ -49,7 +49,7 @@ class DailySummary:
         """
         news = updates.where(F.col("received_at") >= wall_clock(since)) if since else updates
         versions = union_all(df.select("order_id", "order_time") for df in (orders, updates))
-        changed = versions.join(news.select("order_id").distinct(), "order_id", "left_semi")
+        changed = within_range_of(versions, news, "order_id").join(news, "order_id", "left_semi")
         dates = _distinct_dates(changed, order_date())
         if not dates:
             return dates

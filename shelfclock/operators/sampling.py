@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfclock.operators.joins import join_summary
-from shelfclock.operators.running import running_totals
+from shelfclock.operators.running import rank_within, running_totals
 
 DEFAULT_SEED = 42
 
@@ -67,11 +67,15 @@ def stratified_sample(
     """Draw ``size`` different rows from each stratum, or all of a smaller one, equally likely.
 
     Adds ``pick_no`` from 1, ``stratum_rows`` and the ``sample_weight`` that restores the totals.
-    Spark applies the limit in each task before the shuffle as well, so a hot stratum sends only
-    ``size`` rows per task.
     """
-    by_lot = Window.partitionBy(*strata).orderBy(uniform(seed, key), key)
-    picks = df.withColumn("pick_no", F.row_number().over(by_lot)).where(F.col("pick_no") <= size)
+    by_lot = [uniform(seed, key), key]
+    if size <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Spark applies a limit this small in each task before the shuffle as well.
+        lots = Window.partitionBy(*strata).orderBy(by_lot)
+        numbered = df.withColumn("pick_no", F.row_number().over(lots))
+    else:
+        numbered = rank_within(df, "pick_no", strata, by_lot)
+    picks = numbered.where(F.col("pick_no") <= size)
     sizes = df.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
     return join_summary(picks, sizes, strata).withColumn(
         "sample_weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))

@@ -1,13 +1,9 @@
 """Looking at how Spark runs a DataFrame."""
 
-from contextlib import redirect_stdout
-from io import StringIO
-
 from pyspark.sql import DataFrame
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
-    """The physical plan; once the frame has been collected, the one that actually ran."""
-    with redirect_stdout(StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue().partition("== Initial Plan ==")[0]
+    """What ``explain`` prints; once the frame has been collected, the plan that actually ran."""
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
+    return plan.partition("== Initial Plan ==")[0]

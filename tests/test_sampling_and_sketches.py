@@ -8,6 +8,7 @@ import pytest
 
 from shelfclock.delivery import jobs as delivery
 from shelfclock.inventory import jobs as inventory
+from shelfclock.schema import PRODUCTS
 from tests.support.compare import assert_rows, rows_of, run_in_duckdb
 
 
@@ -105,3 +106,16 @@ def test_a_sample_depends_on_the_seed_alone(spark, messy_dir, scattered_dir, job
     sample = rows_of(job(spark, messy_dir))
     assert_rows(job(spark, scattered_dir), sample)
     assert set(rows_of(job(spark, messy_dir, seed=7))) != set(sample)
+
+
+def test_shelf_checks_can_follow_weights_per_category(spark, messy, messy_dir):
+    sample = inventory.weighted_product_sample(spark, messy_dir, category_weights={"Dairy": 0.8})
+    dairy = {row["product_id"] for row in messy[PRODUCTS] if row["category"] == "Dairy"}
+    assert dairy and {row.product_id for row in sample.collect()} == dairy
+
+
+def test_a_large_audit_sample_begins_with_the_small_one(spark, realistic_dir):
+    small, large = (delivery.stratified_order_sample(spark, realistic_dir, n) for n in (25, 1500))
+    assert large.agg({"pick_no": "max"}).first()[0] == 1500
+    first_picks = large.where("pick_no <= 25").drop("sample_weight")
+    assert_rows(first_picks, rows_of(small.drop("sample_weight")))
