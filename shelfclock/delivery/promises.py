@@ -55,7 +55,7 @@ def dynamic_promise_windows(orders: DataFrame, stores: DataFrame, readings: Data
             is_breached().alias("breached"),
         )
     )
-    minutes = _deciding_minutes(durations)
+    minutes = materialize(_deciding_minutes(durations))
     values = (
         join_summary(durations, minutes, [*_GROUP, "minute"])
         .groupBy(*minutes.columns, "seconds")

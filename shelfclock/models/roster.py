@@ -131,6 +131,7 @@ def _shift(hour: Column) -> Column:
 def _chance_of_at_least(count: Column, mean: Column) -> Column:
     """The upper tail of a Poisson count, by Wilson and Hilferty's normal approximation."""
     score = 3 * F.sqrt(count) * (F.cbrt(mean / count) - 1 + 1 / (9 * count))
+    # Spark has no normal distribution function; Page's logistic curve is within 0.0002 of it.
     normal = 1 / (1 + F.exp(-1.5976 * score * (1 + 0.04417 * score * score)))
     return F.when(count == 1, -F.expm1(-mean)).otherwise(normal)
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfclock.functions.numeric import whole_quotient
@@ -26,43 +26,47 @@ def match_units(
     and demand row that share ``units``; demand beyond the supply gets null supply columns.
 
     Rows are never compared in pairs. Each covers a stretch of its group's unit numbers, and one
-    sweep over the ends of the stretches finds the overlaps. The sweep runs per span of
-    ``units_per_span`` units, which holds at most twice that many rows however hot the group is.
+    sweep over the ends of the stretches finds the overlaps. A hot group is swept per span of
+    ``units_per_span`` units, which holds at most twice that many rows.
     """
 
     def queue(df: DataFrame, side: str) -> DataFrame:
         shared = [*keys, *order_by, "units"]
         return df.select(*shared, F.struct(df.drop(*shared).columns).alias(side))
 
-    queues = union_all([queue(supply, "_supply"), queue(demand, "_demand")])
-    amounts = {
-        f"{side}_units": F.when(F.col(side).isNotNull(), F.col("units"))
-        for side in ("_supply", "_demand")
-    }
-    parts = running_totals_in_parts(queues, keys, order_by, amounts)
-    return union_all(_sweep(stretches, keys, units_per_span) for stretches in parts)
-
-
-def _sweep(stretches: DataFrame, keys: Sequence[str], units_per_span: int) -> DataFrame:
-    is_supply = F.col("_supply").isNotNull()
-    last_unit = F.when(is_supply, F.col("_supply_units")).otherwise(F.col("_demand_units"))
-    spans = F.sequence(
-        whole_quotient(last_unit - F.col("units"), units_per_span),
-        whole_quotient(last_unit - 1, units_per_span),
+    is_supply, units = F.col("_supply").isNotNull(), F.col("units")
+    ordinary, hot = running_totals_in_parts(
+        union_all([queue(supply, "_supply"), queue(demand, "_demand")]),
+        keys,
+        order_by,
+        {"_supplied": F.when(is_supply, units), "_demanded": F.when(~is_supply, units)},
     )
-    end, span_start = F.col("_end"), F.col("_span") * units_per_span
-    pieces = stretches.withColumn("_span", F.explode(spans))
-    pieces = pieces.withColumn("_end", F.least(last_unit, span_start + units_per_span))
+    end = F.when(is_supply, F.col("_supplied")).otherwise(F.col("_demanded"))
+    matches = _sweep(ordinary.withColumn("_end", end), keys, start=F.lit(0))
+    if hot is None:
+        return matches
+    return matches.unionByName(_sweep_in_spans(hot.withColumn("_end", end), keys, units_per_span))
+
 
-    # Walking down from the highest end, the last row met on each side covers the units below.
-    downward = Window.partitionBy(*keys, "_span").orderBy(end.desc())
+def _sweep(stretches: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
+    """Walk down from the highest end: the last row met on each side covers the units below."""
+    downward = Window.partitionBy(*keys).orderBy(F.desc("_end"))
     met = downward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    overlaps = pieces.select(
+    overlaps = stretches.select(
         *keys,
         F.last("_supply", ignorenulls=True).over(met).alias("_supply"),
         F.last("_demand", ignorenulls=True).over(met).alias("_demand"),
-        (end - F.coalesce(F.lead(end).over(downward), span_start)).alias("units"),
+        (F.col("_end") - F.coalesce(F.lead("_end").over(downward), start)).alias("units"),
     )
     served = overlaps.where(F.col("_demand").isNotNull() & (F.col("units") > 0))
-    served = served.select(*keys, "_supply.*", "_demand.*", "units")
-    return served.groupBy(served.drop("units").columns).agg(F.sum("units").alias("units"))
+    return served.select(*keys, "_supply.*", "_demand.*", "units")
+
+
+def _sweep_in_spans(stretches: DataFrame, keys: Sequence[str], units_per_span: int) -> DataFrame:
+    end, span_start = F.col("_end"), F.col("_span") * units_per_span
+    first, last = (whole_quotient(unit, units_per_span) for unit in (end - F.col("units"), end - 1))
+    pieces = stretches.withColumn("_span", F.explode(F.sequence(first, last)))
+    pieces = pieces.withColumn("_end", F.least(end, span_start + units_per_span))
+    matches = _sweep(pieces, [*keys, "_span"], span_start)
+    pairing = matches.drop("_span", "units").columns
+    return matches.groupBy(pairing).agg(F.sum("units").alias("units"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfclock.functions.numeric import sum_or_zero
-from shelfclock.operators.joins import join_summary, union_all
+from shelfclock.operators.joins import join_summary
 from shelfclock.operators.skew import in_hot_group
 from shelfclock.sources.parquet import materialize
 
@@ -42,7 +42,10 @@ def running_totals(
     Finding the hot groups takes a look at the rows beforehand, for which they are stored. That is
     spared by naming, as ``sized_by``, a frame that is cheap to scan and has groups of like size.
     """
-    return union_all(running_totals_in_parts(df, keys, order_by, amounts, sized_by))
+    if not keys:
+        return _totals_by_block(df, keys, order_by, amounts)
+    ordinary, hot = running_totals_in_parts(df, keys, order_by, amounts, sized_by)
+    return ordinary if hot is None else ordinary.unionByName(hot)
 
 
 def running_totals_in_parts(
@@ -51,21 +54,19 @@ def running_totals_in_parts(
     order_by: Sequence[Column | str],
     amounts: Mapping[str, Column],
     sized_by: DataFrame | None = None,
-) -> list[DataFrame]:
-    """``running_totals`` with the hot groups, if any, in a frame of their own.
+) -> tuple[DataFrame, DataFrame | None]:
+    """The ``running_totals`` of the ordinary groups, and those of the hot ones if there are any.
 
-    The other groups stay partitioned by their keys, so more work on them needs no new shuffle.
+    The ordinary groups stay partitioned by their keys, so more work on them needs no new shuffle.
     """
-    if not keys:
-        return [_totals_by_block(df, keys, order_by, amounts)]
     if sized_by is None:
         df = sized_by = materialize(df)
     is_hot = in_hot_group(sized_by, keys)
     totals = _window_totals(keys, order_by, amounts)
     if is_hot is None:
-        return [df.withColumns(totals)]
+        return df.withColumns(totals), None
     hot = _totals_by_block(df.where(is_hot), keys, order_by, amounts)
-    return [df.where(~is_hot).withColumns(totals), hot]
+    return df.where(~is_hot).withColumns(totals), hot
 
 
 def rank_within(

@@ -9,6 +9,7 @@ from shelfclock.functions.orders import order_date
 from shelfclock.operators.joins import join_summary
 from shelfclock.quality.profile import per_table
 from shelfclock.schema import Table
+from shelfclock.sources.parquet import materialize
 
 
 def double_entries(tables: Mapping[Table, DataFrame]) -> DataFrame:
@@ -19,7 +20,8 @@ def double_entries(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
     def later_copies(table: Table, rows: DataFrame) -> DataFrame:
         content = table.columns[1:]
-        sets = (
+        # Once stored, a few sets are known to be few, and the rows need no second shuffle.
+        sets = materialize(
             rows.groupBy(*content)
             .agg(F.min(table.key).alias("original_key"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)

@@ -2,7 +2,6 @@
 
 import secrets
 import tempfile
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,8 +63,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def output_folder(spark: SparkSession, destination: str | None) -> str:
-    """The folder for a job's tables: the caller's, or else a new one in the shared folder."""
-    return str(destination or f"{shared_folder(spark)}/shelfclock/output-{uuid.uuid4().hex}")
+    """The folder for a job's tables: the caller's, or else a ``scratch_folder``."""
+    return str(destination or scratch_folder(spark))
 
 
 def scratch_folder(spark: SparkSession) -> str:

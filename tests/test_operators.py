@@ -67,10 +67,10 @@ def test_matching_equals_pairing_single_units(spark, as_if_large, units_per_span
     random = Random(5)
     supply, demand = (
         [(random.choice(keys), turn, random.randint(1, 20), turn) for turn in range(60)]
-        for keys in ("aaabc", "aabbd")
+        for keys in ("aaaaaaaabbcdefgh", "aaaaaabbbbdefghi")
     )
     expected = Counter()
-    for key in "abcd":
+    for key in "abcdefghi":
         given, taken = (
             [name for group, _, units, name in side if group == key for _ in range(units)]
             for side in (supply, demand)
@@ -88,6 +88,13 @@ def test_matching_equals_pairing_single_units(spark, as_if_large, units_per_span
     assert_rows(matches, ((*match, units) for match, units in expected.items()))
 
 
+def test_matching_takes_no_longer_for_huge_quantities(spark):
+    supply = small_table(spark, [(1, 1, 10**15, 1)], "key int, turn int, units long, giver int")
+    demand = small_table(spark, [(1, 1, 10**16, 2)], "key int, turn int, units long, taker int")
+    matches = match_units(supply, demand, ["key"], ["turn"])
+    assert_rows(matches, [(1, 1, 2, 10**15), (1, None, 2, 9 * 10**15)])
+
+
 def test_a_grid_holds_each_combination_once(spark):
     grid = every_combination(spark.range(23).toDF("a"), spark.range(9).toDF("b"), tile_side=4)
     assert "Broadcast" not in plan_of(grid) and "Cartesian" not in plan_of(grid)
