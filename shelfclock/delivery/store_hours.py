@@ -4,8 +4,6 @@ All orders of a store-hour share their load, traffic and weather, so most delive
 on this summary. However busy a store is, it has at most 24 rows a day there.
 """
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +19,6 @@ from shelfclock.operators.joins import join_summary
 STORE_HOUR = ("store_id", "order_date", "order_hour")
 
 
-def last_order_date(orders: DataFrame) -> date | None:
-    """The latest date on which an order was placed."""
-    return orders.agg(F.max(order_date())).first()[0]
-
-
 def with_order_hour(orders: DataFrame) -> DataFrame:
     """Add the ``order_date`` and ``order_hour`` of placement."""
     return orders.withColumns({"order_date": order_date(), "order_hour": F.hour("order_time")})

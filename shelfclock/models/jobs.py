@@ -4,12 +4,12 @@ The jobs that predict hold back the last two weeks of orders, so that their resu
 prediction and what really happened.
 """
 
-from datetime import date, timedelta
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfclock.delivery.store_hours import last_order_date
 from shelfclock.functions.orders import delivery_minutes, is_breached, is_timed, order_date
 from shelfclock.models import effects, forecast, regression, restock_policy, roster, segments
 from shelfclock.models.checkout import (
@@ -26,8 +26,7 @@ HELD_BACK_DAYS = 14
 
 
 def _first_held_back_date(orders: DataFrame) -> date | None:
-    last = last_order_date(orders)
-    return last and last - timedelta(days=HELD_BACK_DAYS - 1)
+    return orders.agg(F.date_sub(F.max(order_date()), HELD_BACK_DAYS - 1)).first()[0]
 
 
 def _earlier_and_held_back(data: Dataset) -> tuple[DataFrame, DataFrame]:
@@ -90,8 +89,11 @@ def restock_policy_search(
 ) -> DataFrame:
     """Pick the restock gap and size that would have cost each store and product the least."""
     data = Dataset(spark, data_dir)
+    first, last = data.orders.agg(F.min(order_date()), F.max(order_date())).first()
+    if last:
+        search = replace(search, days=min(search.days, (last - first).days + 1))
     histories = restock_policy.demand_histories(
-        data.restocks, data.items, data.orders, last_order_date(data.orders), search.days
+        data.restocks, data.items, data.orders, last, search.days
     )
     tried = restock_policy.try_policies(histories, data.products, search)
     return restock_policy.choose_policies(tried, data.stores)

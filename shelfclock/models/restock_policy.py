@@ -68,7 +68,7 @@ def try_policies(
     """One row per pair and candidate, with what it would have wasted, lost, filled and cost.
 
     The pair's current policy is a candidate, and so is not stocking it at all (``quantity`` 0).
-    Only products with a cost and a price can be weighed.
+    A product without a cost or a price is taken to have the mean of the others.
     """
 
     def policy(gap: Column | int, quantity: Column) -> Column:
@@ -85,12 +85,12 @@ def try_policies(
     outcomes = _replay(search.days)("demand", keeps, F.array_distinct(F.array(candidates)))
     restocks = F.when(F.col("quantity") > 0, F.ceil(search.days / F.col("gap_days"))).otherwise(0)
     cost = (
-        F.col("wasted_units") * clip(F.col("unit_cost"), low=0).cast("double")
-        + F.col("lost_units") * clip(F.col("price") - F.col("unit_cost"), low=0).cast("double")
+        F.col("wasted_units") * F.col("waste_cost")
+        + F.col("lost_units") * F.col("margin")
         + restocks * search.handling_cost
     )
     return (
-        histories.join(products.dropna(subset=["unit_cost", "price"]), "product_id")
+        histories.join(_with_stakes(products), "product_id")
         .select("*", F.inline(outcomes))
         .select(
             *PAIR,
@@ -129,6 +129,18 @@ def choose_policies(tried: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
+def _with_stakes(products: DataFrame) -> DataFrame:
+    """Add what a unit costs when it expires, and the ``margin`` lost when it is missing."""
+    stakes = {"waste_cost": F.col("unit_cost"), "margin": F.col("price") - F.col("unit_cost")}
+    means = products.agg(*(F.zeroifnull(F.avg(stake)) for stake in stakes.values())).first()
+    return products.withColumns(
+        {
+            name: clip(F.coalesce(stake, F.lit(mean)), low=0).cast("double")
+            for (name, stake), mean in zip(stakes.items(), means)
+        }
+    )
+
+
 def _replay(days: int) -> Callable[..., Column]:
     """A function that runs a pair's policies over its demand, selling the oldest units first.
 

@@ -1,6 +1,6 @@
 """Stores that sell a similar mix of categories, and so can share an assortment."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.inventory.balance import sold_lines
@@ -13,16 +13,23 @@ SEGMENTS = 4
 def category_profiles(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each store's ``line_count``, and its ``profile``: the share of those lines per category."""
     catalogue = products.select("product_id", "category").dropna()
-    categories = catalogue.agg(F.sort_array(F.collect_set("category"))).first()[0]
-    shares = [F.count_if(F.col("category") == name) / F.count("*") for name in categories]
+    categories = catalogue.agg(F.sort_array(F.collect_set("category"))).scalar()
+
+    def share(category: Column) -> Column:
+        return F.zeroifnull(F.try_element_at("lines", category)) / F.col("line_count")
+
     return (
         sold_lines(items, orders)
         .join(catalogue, "product_id")
+        .groupBy("store_id", "category")
+        .count()
         .groupBy("store_id")
         .agg(
-            F.count("*").alias("line_count"),
-            F.array(shares).cast("array<double>").alias("profile"),
+            F.sum("count").alias("line_count"),
+            F.map_from_entries(F.collect_list(F.struct("category", "count"))).alias("lines"),
         )
+        .withColumn("categories", categories)
+        .select("store_id", "line_count", F.transform("categories", share).alias("profile"))
     )
 
 

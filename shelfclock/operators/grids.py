@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.functions.clock import HOURS_PER_DAY, date_range
-from shelfclock.operators.skew import spread
+from shelfclock.operators.skew import shuffle_tasks, spread
 
-TILE_SIDE = 256
+# Tiles reach their tasks by a hash, which evens out only over several of them.
+_TILES_PER_TASK = 8
 
 
-def every_combination(left: DataFrame, right: DataFrame, tile_side: int = TILE_SIDE) -> DataFrame:
+def every_combination(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each row of ``left`` with each row of ``right``, where that grid is the result itself.
 
-    The grid is cut into tiles of about ``tile_side`` rows from each side, and the sides meet in
-    an equi-join on the tile. Neither side is broadcast, and tasks get equal shares of the output.
+    The grid is cut into tiles that are as square as possible, and the sides meet in an equi-join
+    on the tile. Neither side is broadcast, and tasks get equal shares of the output.
     """
-    down, across = (max(1, math.ceil(side.count() / tile_side)) for side in (left, right))
+    tiles = _TILES_PER_TASK * shuffle_tasks(left.sparkSession)
+    height, width = (max(1, side.count()) for side in (left, right))
+    down = min(math.ceil(math.sqrt(tiles * height / width)), tiles)
+    across = tiles // down
 
     def tiled(side: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> DataFrame:
         return side.select(

@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfclock.operators.joins import join_summary
+from shelfclock.operators.joins import broadcast_if_small, join_summary
 from shelfclock.operators.running import rank_within, running_totals
+from shelfclock.sources.parquet import materialize
 
 DEFAULT_SEED = 42
 
@@ -35,6 +36,7 @@ def weighted_sample(
     """
     weight = F.col("weight").cast("decimal(28,9)")
     owners = running_totals(candidates.where(weight > 0), [], [candidate_key], {"_end": weight})
+    owners = materialize(owners)
     cells, total = owners.agg(F.count("*"), F.max("_end").cast("double")).first()
     owners = owners.withColumns(
         {
@@ -55,7 +57,7 @@ def weighted_sample(
     )
     owners = owners.withColumn("_cell", F.explode(F.sequence(cell("_from"), cell("_to"))))
     return (
-        draws.join(owners, "_cell")
+        draws.join(broadcast_if_small(owners), "_cell")
         .where((F.col("_point") >= F.col("_from")) & (F.col("_point") < F.col("_to")))
         .select(*request_keys, "draw_no", *candidates.columns)
     )

@@ -36,8 +36,8 @@ class AppendTable:
         names = (name for name in list_names(self.spark, self.folder) if name.startswith(_PREFIX))
         numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
         numbers = [number for number in numbers if before is None or number < before]
-        # A batch starts only when the one before it is done, so only the last can be unfinished.
-        if numbers and not is_written(self.spark, self._path(numbers[-1])):
+        # A stream starts a batch only when the one before is done, so only the end needs a look.
+        while numbers and not is_written(self.spark, self._path(numbers[-1])):
             numbers.pop()
         return numbers
 

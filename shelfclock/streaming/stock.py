@@ -31,6 +31,7 @@ class StockBalance(LiveResult):
     def apply(self, rows: DataFrame, batch: int) -> None:
         # A stream-to-table join would shuffle all the orders for every batch.
         orders = within_range_of(self._orders, rows, "order_id")
+        # Only restocks have a store of their own, and only lines have an order.
         moved = [supply(rows.dropna(subset=PAIR)), demand(rows.drop("store_id"), orders)]
         totals = self._balances.plus(self.hold(union_all(moved)), batch)
         balance = F.col("total_stocked") - F.col("total_sold")

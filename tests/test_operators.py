@@ -96,7 +96,7 @@ def test_matching_takes_no_longer_for_huge_quantities(spark):
 
 
 def test_a_grid_holds_each_combination_once(spark):
-    grid = every_combination(spark.range(23).toDF("a"), spark.range(9).toDF("b"), tile_side=4)
+    grid = every_combination(spark.range(23).toDF("a"), spark.range(9).toDF("b"))
     assert "Broadcast" not in plan_of(grid) and "Cartesian" not in plan_of(grid)
     assert_rows(grid, itertools.product(range(23), range(9)))
 

@@ -15,10 +15,10 @@ from shelfclock.models.restock_policy import (
     demand_histories,
     try_policies,
 )
-from shelfclock.schema import ORDERS, PRODUCTS, READINGS, RIDERS, STORES
+from shelfclock.schema import ITEMS, ORDERS, PRODUCTS, READINGS, RIDERS, STORES
 from shelfclock.sources.dataset import Dataset
-from tests.support.compare import rows_of, run_in_duckdb
-from tests.support.tables import NOON, frame, order
+from tests.support.compare import assert_rows, rows_of, run_in_duckdb
+from tests.support.tables import NOON, frame, order, write_tables
 
 
 def run_shelf(demand: list[int], life: int | None, gap: int, quantity: int) -> tuple[int, int, int]:
@@ -93,6 +93,22 @@ def test_chosen_policies_fit_their_stores_and_beat_current_practice(spark, reali
     assert chosen.cost.sum() < 0.7 * chosen.current_cost.sum()
 
 
+def test_steady_demand_gets_the_longest_gap_that_the_shelf_life_allows(spark, tmp_path):
+    tables = {
+        PRODUCTS: [{"shelf_life_days": 5, "unit_cost": 10, "price": 20}, {"shelf_life_days": 3}],
+        ORDERS: [order(NOON + timedelta(days=day)) for day in range(30)],
+        ITEMS: [
+            {"order_id": key, "product_id": product, "quantity": 4}
+            for key in range(1, 31)
+            for product in (1, 2)
+        ],
+    }
+    assert_rows(
+        jobs.restock_policy_search(spark, write_tables(tmp_path, tables)),
+        [(1, 1, 5, 20, 120, 0, 0, 20, 30.0, 1200.0), (1, 2, 3, 12, 120, 0, 0, 12, 50.0, 1200.0)],
+    )
+
+
 def test_a_posts_value_follows_the_poisson_chance_that_its_rider_is_needed(spark):
     stores = frame(spark, STORES, [{"zone": "calm"}, {"zone": "jammed"}])
     readings = [

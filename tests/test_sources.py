@@ -118,4 +118,10 @@ def test_upserts_and_deletes_survive_snapshots_and_repeats(spark, tmp_path):
         assert_rows(table.read(before=batch), current.items())
         current = {key: value for key, value in {**current, **changes}.items() if value}
         assert_rows(table.read(), current.items())
-    assert (tmp_path / "snapshots/batch=2").exists()
+
+    # Two snapshots in a row that broke off are both passed over.
+    (tmp_path / "snapshots/batch=2/_SUCCESS").unlink()
+    for part in tmp_path.glob("snapshots/batch=2/part-*"):
+        part.unlink()
+    (tmp_path / "snapshots/batch=3").mkdir()
+    assert_rows(table.read(), current.items())
