@@ -20,7 +20,7 @@ from shelfclock.operators.subtotals import subtotals
 from shelfclock.sources.parquet import materialize
 
 # The estimated percentiles are off by at most one rank in this many.
-PERCENTILE_ACCURACY = 2000
+PERCENTILE_ACCURACY = 1000
 PERCENTILES = {"p50_minutes": 0.5, "p90_minutes": 0.9, "p99_minutes": 0.99}
 
 _GROUP = ("store_id", "traffic_level")
@@ -33,8 +33,9 @@ def approx_delivery_percentiles(orders: DataFrame) -> DataFrame:
     return subtotals(
         timed,
         {"store": ["store_id"], "total": []},
-        F.count("*").alias("timed_orders"),
+        F.count("minutes").alias("timed_orders"),
         *(sketch[place].alias(name) for place, name in enumerate(PERCENTILES)),
+        total_if_empty=True,
     )
 
 

@@ -77,7 +77,7 @@ def try_policies(
 
     current = policy(F.col("current_gap_days"), F.col("current_quantity"))
     candidates = [current, policy(search.days, F.lit(0))] + [
-        policy(gap, F.round(F.col("demand_units") * (cover * gap / search.days)).cast("long"))
+        policy(gap, F.rint(F.col("demand_units") * (cover * gap / search.days)).cast("long"))
         for gap in search.gaps
         for cover in search.covers
     ]
@@ -101,7 +101,7 @@ def try_policies(
             "wasted_units",
             "lost_units",
             "peak_units",
-            F.round(cost, 2).alias("cost"),
+            (F.rint(cost * 100) / 100).alias("cost"),
         )
     )
 

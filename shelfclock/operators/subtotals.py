@@ -6,19 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.functions.labels import map_values
+from shelfclock.operators.joins import union_all
+from shelfclock.session import small_table
 
 
-def subtotals(df: DataFrame, scopes: Mapping[str, Sequence[str]], *measures: Column) -> DataFrame:
+def subtotals(
+    df: DataFrame,
+    scopes: Mapping[str, Sequence[str]],
+    *measures: Column,
+    total_if_empty: bool = False,
+) -> DataFrame:
     """Aggregate once per named set of keys.
 
     ``scope`` says which set a row belongs to, and so tells a key that was summed over from one
-    whose value is null.
+    whose value is null. With ``total_if_empty`` the scope without keys always has its row. That
+    adds a row of nulls to the input, so the measures must count a column rather than ``*``.
     """
     keys = list(dict.fromkeys(key for kept in scopes.values() for key in kept))
 
     def grouping_id(kept: Sequence[str]) -> int:
         return sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in kept)
 
+    rows = df.withColumn("_real", F.lit(True))
+    if total_if_empty:
+        rows = union_all([rows, small_table(df.sparkSession, [[False]], "_real boolean")])
     scope = map_values(F.grouping_id(), {grouping_id(kept): name for name, kept in scopes.items()})
-    totals = df.groupingSets(list(scopes.values()), *keys).agg(scope.alias("scope"), *measures)
-    return totals.select("scope", *totals.drop("scope").columns)
+    is_wanted = F.bool_or("_real") | (F.grouping_id() == grouping_id([]))
+    totals = rows.groupingSets(list(scopes.values()), *keys).agg(
+        scope.alias("scope"), is_wanted.alias("_wanted"), *measures
+    )
+    return totals.where("_wanted").select("scope", *totals.drop("scope", "_wanted").columns)
