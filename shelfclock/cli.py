@@ -6,7 +6,7 @@ import json
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfclock.jobs import AREAS, all_jobs, jobs_of
 from shelfclock.schema import ORDERS
@@ -23,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         _list_jobs()
     elif arguments.command == "sql":
         text = arguments.file.read_text(encoding="utf-8")
-        data = Dataset(build_session(arguments.master), arguments.data)
+        data = Dataset(_session(arguments), arguments.data)
         _deliver(run_sql(data, text, aliases={"orders": ORDERS}), arguments)
     else:
         job = all_jobs().get(arguments.job) or parser.error(f"no job is called {arguments.job}")
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             inspect.signature(job).bind(None, arguments.data, **options)
         except TypeError as error:
             parser.error(f"{arguments.job} {error}")
-        _deliver(job(build_session(arguments.master), arguments.data, **options), arguments)
+        _deliver(job(_session(arguments), arguments.data, **options), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -55,6 +55,14 @@ def _parser() -> argparse.ArgumentParser:
     for command in (run, sql):
         command.add_argument("data", help="the folder of tables, or catalog:<database>")
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
+        command.add_argument(
+            "--conf",
+            metavar="NAME=VALUE",
+            type=_option,
+            action="append",
+            default=[],
+            help="a Spark setting, which overrides the library's defaults",
+        )
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
         command.add_argument("--rows", type=int, default=20, help="rows to print without --save")
@@ -72,6 +80,10 @@ def _option(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(arguments.master, dict(arguments.conf))
+
+
 def _list_jobs() -> None:
     for area in AREAS:
         print(area)

@@ -35,7 +35,10 @@ DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the library's jobs. Without ``master``, spark-submit's choice stands."""
+    """A session with the ``DEFAULT_SETTINGS``, as far as ``settings`` does not override them.
+
+    Without ``master``, spark-submit's choice stands.
+    """
     builder = SparkSession.builder.appName("shelfclock")
     if master:
         builder = builder.master(master)

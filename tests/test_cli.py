@@ -22,7 +22,8 @@ def test_a_job_takes_options_and_never_saves_over_a_folder(spark, messy_dir, tmp
 
 def test_sql_from_a_file_is_shown(spark, messy_dir, tmp_path, capsys):
     (tmp_path / "count.sql").write_text("-- All orders.\nSELECT count(*) AS n FROM orders;\n")
-    main(["sql", str(tmp_path / "count.sql"), messy_dir])
+    main(["sql", str(tmp_path / "count.sql"), messy_dir, "--conf", "spark.example.flag=true"])
+    assert spark.conf.get("spark.example.flag") == "true"
     assert "|400|" in capsys.readouterr().out
 
 
