@@ -25,14 +25,18 @@ def frequent_baskets(
     """
     if max_size < 2:
         raise ValueError("a set has at least two products")
+    lines = items.select("order_id", "product_id").dropna()
+    total = lines.select("order_id").distinct().count()
+    needed = max(min_baskets, math.ceil(total * min_share))
+    # A product on fewer lines is in no frequent set. Without those, even the largest basket is
+    # no longer than the mean one divided by ``min_share``.
+    popular = materialize(lines.groupBy("product_id").count().where(F.col("count") >= needed))
     baskets = materialize(
-        items.dropna(subset=["order_id", "product_id"])
+        lines.join(broadcast_if_small(popular), "product_id", "left_semi")
         .groupBy("order_id")
         .agg(F.collect_set("product_id").alias("basket"))
         .drop("order_id")
     )
-    total = baskets.count()
-    needed = max(min_baskets, math.ceil(total * min_share))
     singles, *larger = islice(_frequent_sets(baskets, needed), max_size)
 
     share = F.col("baskets") / total
