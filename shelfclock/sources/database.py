@@ -14,6 +14,7 @@ from shelfclock.session import is_local
 from shelfclock.sources.parquet import read_tables, scratch_folder
 
 BATCH_ROWS = 5000
+MAX_ATTEMPTS = 10
 
 # In bytes. By default Derby starts a new log file after every megabyte.
 _DERBY_BULK_SETTINGS = {
@@ -67,17 +68,17 @@ class Database:
 
         Each task is one transaction, so an export that broke off can simply be run again. A task
         whose executor is lost just after its commit is retried and then refused by the primary
-        key; the export therefore goes on by itself for as long as attempts add rows.
+        key; an attempt that fails after adding rows is therefore followed by another.
         """
         stored = self._count(table)
-        while True:
+        for attempt in range(1, MAX_ATTEMPTS + 1):
             new = rows.join(self.read(table), table.key, "left_anti") if stored else rows
             try:
                 self._writer(new.to(table.schema), table).save(mode="append")
                 return
             except Py4JJavaError:
                 stored_before, stored = stored, self._count(table)
-                if stored == stored_before:
+                if stored == stored_before or attempt == MAX_ATTEMPTS:
                     raise
 
     def read(self, table: Table) -> DataFrame:

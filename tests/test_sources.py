@@ -53,6 +53,20 @@ def test_a_database_export_reads_back_equal_and_completes_a_partial_one(spark, m
         assert_rows(exported, rows_of(source.read(table)))
 
 
+def test_a_database_append_outlasts_a_task_that_is_retried_after_its_commit(spark, monkeypatch):
+    target, rows = Database.embedded(spark), frame(spark, CUSTOMERS, [{}] * 6)
+    target.create(CUSTOMERS)
+
+    def commit_some_first(self, new, table):
+        monkeypatch.undo()
+        self.append(table, rows.where("customer_id < 3"))
+        return self._writer(new.coalesce(1), table)
+
+    monkeypatch.setattr(Database, "_writer", commit_some_first)
+    target.append(CUSTOMERS, rows)
+    assert_rows(target.read(CUSTOMERS), rows_of(rows))
+
+
 def test_a_database_refuses_a_repeated_key(spark):
     target = Database.embedded(spark)
     target.create(CUSTOMERS)
