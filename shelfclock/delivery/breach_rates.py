@@ -7,7 +7,6 @@ from shelfclock.delivery.conditions import (
     ZONE_HOUR,
     by_zone_hour,
     is_raining,
-    once_per_reading,
     store_hour_conditions,
     zone_hours,
 )
@@ -51,12 +50,10 @@ def breach_rate_by_reading(
 ) -> DataFrame:
     """Breach rate per value of ``traffic_level`` or ``weather`` at placement, worst first.
 
-    An order counts once for each reading of its zone and hour, and not at all without one.
+    An order counts once for each reading of its zone and hour, and not at all without one. The
+    readings meet the hour's counts, so single orders and readings are never paired.
     """
-    reading_counts = (
-        by_zone_hour(readings).groupBy(*ZONE_HOUR, condition).agg(F.count("*").alias("readings"))
-    )
-    matches = once_per_reading(zone_hours(orders, stores), reading_counts)
+    matches = join_summary(by_zone_hour(readings), zone_hours(orders, stores), ZONE_HOUR)
     return worst_first(pooled_breach_rate(matches, condition), "breach_rate_pct", [condition])
 
 

@@ -62,13 +62,3 @@ def zoned_orders(orders: DataFrame, stores: DataFrame) -> DataFrame:
 def zone_hours(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Breach counts per zone, date and hour."""
     return zoned_orders(orders, stores).groupBy(*ZONE_HOUR).agg(*breach_counts())
-
-
-def once_per_reading(zone_counts: DataFrame, reading_counts: DataFrame) -> DataFrame:
-    """Multiply each zone-hour's breach counts by its number of ``readings`` per traffic level.
-
-    This equals joining single orders to single readings, without ever forming those pairs.
-    """
-    return zone_counts.join(reading_counts, list(ZONE_HOUR)).withColumns(
-        {name: F.col(name) * F.col("readings") for name in ("total_orders", "breached_orders")}
-    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfclock.delivery.breach_rates import pooled_breach_rate, with_breach_rate
-from shelfclock.delivery.conditions import ZONE_HOUR, by_zone_hour, once_per_reading, zoned_orders
+from shelfclock.delivery.conditions import ZONE_HOUR, by_zone_hour, zoned_orders
 from shelfclock.functions.orders import is_breached
 from shelfclock.loading.order_changes import VERSION, superseding
 from shelfclock.operators.joins import union_all
@@ -102,7 +102,9 @@ class TrafficBreachRates(LiveResult):
             .groupBy(*ZONE_HOUR, "traffic_level")
             .agg(F.sum("readings").alias("readings"))
         )
-        matches = once_per_reading(orders, readings)
+        matches = orders.join(readings, list(ZONE_HOUR)).withColumns(
+            {name: F.col(name) * F.col("readings") for name in ("total_orders", "breached_orders")}
+        )
         self._rates.upsert(pooled_breach_rate(matches, "order_date", "traffic_level"), batch)
 
     def read(self) -> DataFrame:
