@@ -33,11 +33,13 @@ class DailySummary:
         self.spark = spark
         self.path = path
 
+    def is_built(self) -> bool:
+        return is_written(self.spark, self.path)
+
     def build(self, orders: DataFrame) -> None:
-        """Write the first summary, unless there is one."""
-        if not is_written(self.spark, self.path):
-            summary = daily_breach_rate(orders).hint("rebalance", "order_date")
-            write_table(summary, self.path, partition_by=["order_date"])
+        """Write the summary of the stored orders, before any change."""
+        summary = daily_breach_rate(orders).hint("rebalance", "order_date")
+        write_table(summary, self.path, partition_by=["order_date"])
 
     def refresh(
         self, orders: DataFrame, updates: DataFrame, since: datetime | None = None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfclock.schema import ITEMS, ORDERS, STORED_TABLES, Table
 from shelfclock.session import side_by_side
 from shelfclock.sources.dataset import CATALOG_PREFIX, Dataset
+from shelfclock.sources.filesystem import absolute
 from shelfclock.sources.parquet import read_tables, scratch_folder
 
 
@@ -45,9 +46,8 @@ def create_tables(data: Dataset, database: str, tables: Iterable[Table] = STORED
         if not data.has(table):
             data.replace(table, read_tables(spark, [], table.schema))
         if not declared.has(table):
-            spark.catalog.createTable(
-                f"{database}.{table.name}", data.path(table), "parquet", table.schema
-            )
+            path = absolute(spark, data.path(table))
+            spark.catalog.createTable(f"{database}.{table.name}", path, "parquet", table.schema)
     return declared
 
 
@@ -63,7 +63,7 @@ def bucket_by_order(source: Dataset, folder: str, database: str, buckets: int) -
     def write(table: Table) -> None:
         rows = source.read(table).withColumn("bucket", F.pmod(F.hash("order_id"), F.lit(buckets)))
         writer = rows.hint("rebalance", "bucket").drop("bucket").write.bucketBy(buckets, "order_id")
-        path = Dataset(source.spark, folder).path(table)
+        path = absolute(source.spark, Dataset(source.spark, folder).path(table))
         writer.saveAsTable(f"{database}.{table.name}", "parquet", "overwrite", path=path)
 
     side_by_side(source.spark, write, bucketed)

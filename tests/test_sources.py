@@ -1,4 +1,5 @@
 import itertools
+import os
 from dataclasses import replace
 
 import pytest
@@ -106,6 +107,11 @@ def test_new_catalog_tables_are_empty_and_typed(spark, tmp_path):
         assert declared.schema == table.schema and declared.isEmpty()
 
 
+def test_the_catalog_finds_tables_in_a_folder_given_by_a_relative_path(spark, messy, messy_dir):
+    declared = create_tables(Dataset(spark, os.path.relpath(messy_dir)), "relative", [ORDERS])
+    assert declared.orders.count() == len(messy[ORDERS])
+
+
 def test_sql_may_use_an_alias_and_postgres_spellings(spark, messy, messy_dir):
     text = """WITH hours AS (SELECT order_time::date, EXTRACT(HOUR FROM order_time) FROM orders)
               SELECT count(*) FROM hours"""
