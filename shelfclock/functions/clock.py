@@ -5,7 +5,8 @@ such values through the session time zone, which moves the hour that daylight sa
 Nothing here does, so results are the same in every session.
 """
 
-from datetime import datetime
+from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +30,16 @@ def wall_clock(time: datetime | None) -> Column:
     return F.lit(time and time.isoformat()).cast("timestamp_ntz")
 
 
+def calendar_date(day: date | None) -> Column:
+    """A constant date, typed even if null, and not passed through Java's Julian calendar."""
+    return F.lit(day and day.isoformat()).cast("date")
+
+
+def is_one_of(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date is among some constant ones."""
+    return day.isin([calendar_date(constant) for constant in days])
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end`` as a decimal, exact to the microsecond."""
     return (end - start).cast("decimal(18,6)")
@@ -44,35 +55,35 @@ def add_minutes(time: Column, minutes: Column) -> Column:
     return time + F.make_dt_interval(secs=(minutes * 60).cast("decimal(18,6)"))
 
 
-def add_days(date: Column, days: Column) -> Column:
+def add_days(day: Column, days: Column) -> Column:
     """Move a date by whole days, given in any integer type."""
-    return F.date_add(date, days.cast("int"))
+    return F.date_add(day, days.cast("int"))
 
 
-def at_time(date: Column, hour: Column, minute: Column | int = 0) -> Column:
+def at_time(day: Column, hour: Column, minute: Column | int = 0) -> Column:
     """The time at an hour and minute of a date."""
-    return add_minutes(date.cast("timestamp_ntz"), hour * 60 + minute)
+    return add_minutes(day.cast("timestamp_ntz"), hour * 60 + minute)
 
 
-def hour_number(date: Column, hour: Column) -> Column:
+def hour_number(day: Column, hour: Column) -> Column:
     """Clock hours since 1970, so that consecutive hours differ by one across midnight."""
-    return F.unix_date(date).cast("long") * HOURS_PER_DAY + hour
+    return F.unix_date(day).cast("long") * HOURS_PER_DAY + hour
 
 
 def hour_start(number: Column) -> Column:
     """The time at which the hour with this ``hour_number`` begins."""
-    date = F.date_from_unix_date(floor_quotient(number, HOURS_PER_DAY).cast("int"))
-    return at_time(date, F.pmod(number, F.lit(HOURS_PER_DAY)))
+    day = F.date_from_unix_date(floor_quotient(number, HOURS_PER_DAY).cast("int"))
+    return at_time(day, F.pmod(number, F.lit(HOURS_PER_DAY)))
 
 
-def week_start(date: Column) -> Column:
+def week_start(day: Column) -> Column:
     """The Monday on or before a date."""
-    return F.date_sub(date, F.weekday(date))
+    return F.date_sub(day, F.weekday(day))
 
 
-def is_weekend(date: Column) -> Column:
+def is_weekend(day: Column) -> Column:
     """Whether a date is a Saturday or a Sunday."""
-    return F.weekday(date) >= 5
+    return F.weekday(day) >= 5
 
 
 def day_part(time: Column) -> Column:

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfclock.functions.clock import add_days
+from shelfclock.functions.clock import add_days, calendar_date
 from shelfclock.functions.numeric import clip, whole_quotient
 from shelfclock.functions.stock import batch_label, is_perishable
 from shelfclock.inventory.balance import PAIR
@@ -67,7 +67,7 @@ def restock_schedule(
     ``stock_id`` counts up from ``first_id`` by store, product and date. It is worked out per
     pair, before the rows multiply. Without a ``start`` there are no rows.
     """
-    start_date = F.lit(start).cast("date")
+    start_date = calendar_date(start)
     within_horizon = whole_quotient(F.lit(horizon_days), F.col("gap_days")) + 1
     pairs = plan.where(start_date.isNotNull()).select(
         *PAIR, "gap_days", "qty_per_restock", F.least("num_restocks", within_horizon).alias("due")

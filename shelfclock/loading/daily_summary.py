@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfclock.delivery.breach_rates import daily_breach_rate
-from shelfclock.functions.clock import wall_clock
+from shelfclock.functions.clock import is_one_of, wall_clock
 from shelfclock.functions.orders import order_date
 from shelfclock.loading.order_changes import current_orders
 from shelfclock.operators.joins import union_all, within_range_of
@@ -83,4 +83,4 @@ def _on(dates: Collection[date | None]) -> Column:
         return undated
     first = wall_clock(datetime.combine(known[0], datetime.min.time()))
     last = wall_clock(datetime.combine(known[-1], datetime.max.time()))
-    return undated | (placed.between(first, last) & order_date().isin(known))
+    return undated | (placed.between(first, last) & is_one_of(order_date(), known))

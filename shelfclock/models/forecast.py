@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfclock.functions.clock import calendar_date
 from shelfclock.functions.numeric import sum_or_zero
 from shelfclock.functions.orders import order_date
 from shelfclock.inventory.balance import PAIR, sold_lines
@@ -26,7 +27,7 @@ def forecast_demand(
     pulled toward that of the network. ``previous_units`` are the pair's sales in as many days
     before ``start``, and ``actual_units`` those on record in the forecast period.
     """
-    day = F.datediff(order_date(), F.lit(start).cast("date"))
+    day = F.datediff(order_date(), calendar_date(start))
 
     def units(period: Column) -> Column:
         return sum_or_zero(F.when(period, F.col("quantity")))

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfclock.functions.clock import calendar_date
 from shelfclock.functions.orders import delivery_minutes, is_breached, is_timed, order_date
 from shelfclock.models import effects, forecast, regression, restock_policy, roster, segments
 from shelfclock.models.checkout import (
@@ -31,7 +32,7 @@ def _first_held_back_date(orders: DataFrame) -> date | None:
 
 def _earlier_and_held_back(data: Dataset) -> tuple[DataFrame, DataFrame]:
     features = materialize(checkout_features(data.orders, data.stores, data.readings))
-    is_held_back = order_date() >= F.lit(_first_held_back_date(data.orders))
+    is_held_back = order_date() >= calendar_date(_first_held_back_date(data.orders))
     return features.where(~is_held_back), features.where(is_held_back)
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfclock.functions.clock import calendar_date
 from shelfclock.functions.numeric import clip
 from shelfclock.inventory.balance import PAIR
 from shelfclock.inventory.ledger import movements, net_movements
@@ -44,7 +45,7 @@ def demand_histories(
     """
     positive = F.col("quantity") > 0
     moves = movements(restocks.where(positive), items.where(positive), orders)
-    day = F.datediff("ledger_date", F.lit(end).cast("date")) + days - 1
+    day = F.datediff("ledger_date", calendar_date(end)) + days - 1
     restock_days = F.count_if(F.col("units_in") > 0)
     gap, quantity = (
         F.round(F.try_divide(total, restock_days)) for total in (F.lit(days), F.sum("units_in"))

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfclock.functions.clock import HOURS_PER_DAY, date_range
+from shelfclock.functions.clock import HOURS_PER_DAY, calendar_date, date_range
 from shelfclock.operators.skew import shuffle_tasks, spread
 
 # Tiles reach their tasks by a hash, which evens out only over several of them.
@@ -40,7 +40,7 @@ def every_combination(left: DataFrame, right: DataFrame) -> DataFrame:
 
 def every_hour(df: DataFrame, first: date | None, last: date | None) -> DataFrame:
     """Repeat each row for every ``date`` and ``hour`` of a period; no rows without a period."""
-    first_date, last_date = F.lit(first).cast("date"), F.lit(last).cast("date")
+    first_date, last_date = calendar_date(first), calendar_date(last)
     return (
         spread(df, *df.columns)
         .withColumn("date", F.explode(date_range(last_date, F.datediff(last_date, first_date))))

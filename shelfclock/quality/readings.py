@@ -13,7 +13,13 @@ from shelfclock.delivery.conditions import (
     zone_hours,
     zoned_orders,
 )
-from shelfclock.functions.clock import HOURS_PER_DAY, at_time, hour_number, hour_start
+from shelfclock.functions.clock import (
+    HOURS_PER_DAY,
+    at_time,
+    calendar_date,
+    hour_number,
+    hour_start,
+)
 from shelfclock.operators.grids import every_hour
 from shelfclock.operators.joins import union_all
 from shelfclock.operators.running import so_far
@@ -65,7 +71,7 @@ def conditions_gaps(readings: DataFrame, stores: DataFrame, orders: DataFrame) -
     A gap is the distance between two neighbouring covered hours, so no grid of all hours is
     needed. Each zone is given a covered hour just before the feed's period and one just after.
     """
-    first, last = (F.lit(day).cast("date") for day in feed_period(readings))
+    first, last = map(calendar_date, feed_period(readings))
     before, after = hour_number(first, F.lit(-1)), hour_number(last, F.lit(HOURS_PER_DAY))
     hour = hour_number(F.col("order_date"), F.col("order_hour")).alias("hour")
     zones = store_zones(stores)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfclock.functions.clock import seconds_between
+from shelfclock.functions.clock import is_one_of, seconds_between
 from shelfclock.schema import UPDATES
 from shelfclock.sources.filesystem import exists
 from shelfclock.sources.parquet import append_table, read_tables
@@ -33,7 +33,7 @@ class UpdateArchive(LiveResult):
 
     def apply(self, rows: DataFrame, batch: int) -> None:
         dates = rows.agg(F.collect_set("received_date")).first()[0]
-        known = self.read().where(F.col("received_date").isin(dates))
+        known = self.read().where(is_one_of(F.col("received_date"), dates))
         new = rows.distinct().join(known, "update_id", "left_anti")
         append_table(new, self._path, partition_by=["received_date"])
 

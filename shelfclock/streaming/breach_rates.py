@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfclock.delivery.breach_rates import pooled_breach_rate, with_breach_rate
 from shelfclock.delivery.conditions import ZONE_HOUR, by_zone_hour, zoned_orders
+from shelfclock.functions.clock import is_one_of
 from shelfclock.functions.orders import is_breached
 from shelfclock.loading.order_changes import VERSION, superseding
 from shelfclock.operators.joins import union_all
@@ -95,7 +96,7 @@ class TrafficBreachRates(LiveResult):
             F.count("flag_id").alias("readings"),
         )
         dates = self._hours.append(counts, batch).agg(F.collect_set("order_date")).first()[0]
-        hours = self._hours.read().where(F.col("order_date").isin(dates))
+        hours = self._hours.read().where(is_one_of(F.col("order_date"), dates))
         orders = hours.where(F.col("total_orders") > 0).drop("traffic_level", "readings")
         readings = (
             hours.where(F.col("readings") > 0)
