@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     arguments = parser.parse_args(argv)
     if arguments.command == "list":
-        _list_jobs()
+        print("".join(_job_listing()), end="")
     elif arguments.command == "sql":
         text = arguments.file.read_text(encoding="utf-8")
         data = Dataset(_session(arguments), arguments.data)
@@ -84,12 +84,13 @@ def _session(arguments: argparse.Namespace) -> SparkSession:
     return build_session(arguments.master, dict(arguments.conf))
 
 
-def _list_jobs() -> None:
+def _job_listing() -> Iterator[str]:
     for area in AREAS:
-        print(area)
+        yield f"{area}\n"
         for name, job in jobs_of(area).items():
-            options = "".join(f" [{name}]" for name in list(inspect.signature(job).parameters)[2:])
-            print(f"  {name}{options}\n      {inspect.getdoc(job).splitlines()[0]}")
+            _, _, *options = inspect.signature(job).parameters
+            yield f"  {name}" + "".join(f" [{option}]" for option in options) + "\n"
+            yield f"      {inspect.getdoc(job).splitlines()[0]}\n"
 
 
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
