@@ -43,7 +43,7 @@ def running_totals(
     spared by naming, as ``sized_by``, a frame that is cheap to scan and has groups of like size.
     """
     if not keys:
-        return _totals_by_block(df, keys, order_by, amounts)
+        return running_totals_by_block(df, keys, order_by, amounts)
     ordinary, hot = running_totals_in_parts(df, keys, order_by, amounts, sized_by)
     return ordinary if hot is None else ordinary.unionByName(hot)
 
@@ -65,7 +65,7 @@ def running_totals_in_parts(
     totals = _window_totals(keys, order_by, amounts)
     if is_hot is None:
         return df.withColumns(totals), None
-    hot = _totals_by_block(df.where(is_hot), keys, order_by, amounts)
+    hot = running_totals_by_block(df.where(is_hot), keys, order_by, amounts)
     return df.where(~is_hot).withColumns(totals), hot
 
 
@@ -94,12 +94,13 @@ def _window_totals(
     return {name: F.sum(F.zeroifnull(amount)).over(window) for name, amount in amounts.items()}
 
 
-def _totals_by_block(
+def running_totals_by_block(
     df: DataFrame,
     keys: Sequence[str],
     order_by: Sequence[Column | str],
     amounts: Mapping[str, Column],
 ) -> DataFrame:
+    """``running_totals`` for groups that are known to be large: all are cut into blocks."""
     blocks = materialize(_in_blocks(df.repartitionByRange(*keys, *order_by)))
     group = list(keys) or ["_table"]
     totals = blocks.withColumns(_window_totals([*group, "_block"], order_by, amounts))
