@@ -43,7 +43,8 @@ DEFAULT_RULES = (
     Rule("symbol_ratio", at_most=0.1),
     Rule("stop_word_ratio", at_least=0.02),
     Rule("repeat_word_ratio", at_most=0.5),
-    Rule("dup_line_ratio", at_most=0.3),
+    Rule("dup_line_ratio", at_most=0.5),
+    Rule("dup_line_char_ratio", at_most=0.3),
     Rule("bullet_line_ratio", at_most=0.9),
     Rule("ellipsis_line_ratio", at_most=0.3),
 )
@@ -55,6 +56,7 @@ RATIOS = {
     "stop_word_ratio": ("n_stop_words", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
+    "dup_line_char_ratio": ("dup_line_chars", "line_chars"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
 }
@@ -103,15 +105,20 @@ def _verdict(rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
+    def characters(texts: Column) -> Column:
+        return F.length(F.array_join(texts, ""))
+
     def count(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
+            "word_chars": characters(words),
             "n_symbols": F.size(F.regexp_extract_all(text, F.lit(SYMBOL), 0)),
             "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
             "n_repeat_words": _words_in_repeated_windows(words),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+            "line_chars": characters(lines),
+            "dup_line_chars": characters(lines) - characters(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
             "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS_LINE))),
         }
