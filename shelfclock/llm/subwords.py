@@ -1,8 +1,9 @@
 """Subword ids of a byte-level BPE vocabulary, as the ``tokenizers`` library gives them.
 
-``tiktoken`` applies the same merges about five times faster, so it is loaded with the same
-vocabulary and takes the ordinary texts. It does not cope with very long words or gaps, and may
-know another version of Unicode, so ``tokenizers`` itself takes the texts where that could matter.
+Each distinct word of a batch is encoded once. ``tiktoken`` applies the same merges about five times
+faster, so it is loaded with the same vocabulary and takes the ordinary words. It does not cope with
+very long words or gaps, and may know another version of Unicode, so ``tokenizers`` itself takes
+the words where that could matter.
 """
 
 import json
@@ -18,12 +19,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from shelfclock.llm.arrays import expand, from_binary, to_binary
+
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 # How the byte-level pre-tokenizer splits a text.
 _PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A very long word, a very long gap, or a character that Unicode has not had for long.
 _UNUSUAL = r"(^|\s)\S{500}|[\s\v\x85\pZ]{100}|[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}]"
+# Not a character, and so in no ordinary word.
+_SEPARATOR = "\uffff"
 
 
 def vocabulary_path(path: str | None, default_name: str) -> str:
@@ -57,21 +62,42 @@ class Subwords:
 
         The strings of special tokens are ordinary text.
         """
-        fast = self.fast.value
-        unusual = pc.match_substring_regex(texts, _UNUSUAL).to_pylist()
-        encoded = [
-            self._encode_exactly(text) if odd or fast is None else fast.encode_ordinary(text)
-            for text, odd in zip(texts.to_pylist(), unusual)
-        ]
-        for ids in encoded:
-            ids.append(end_id)
-        bounds = np.cumsum([0, *map(len, encoded)])
-        return np.fromiter(chain.from_iterable(encoded), dtype, bounds[-1]), bounds
-
-    def _encode_exactly(self, text: str) -> list[int]:
+        ids, bounds = (self._encode_by_word if self.fast.value else self._encode_exactly)(texts)
+        return np.insert(ids.astype(dtype), bounds[1:], end_id), bounds + np.arange(len(bounds))
+
+    def _encode_exactly(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         tokenizer = self.exact.value
         tokenizer.encode_special_tokens = True
-        return tokenizer.encode(text, add_special_tokens=False).ids
+        ids = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.cumsum([0, *map(len, ids)])
+
+    def _encode_fast(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        joined, _ = from_binary(pc.binary_join_element_wise(words, "", _SEPARATOR), np.uint8)
+        ids = self.fast.value.encode_to_numpy(joined.tobytes().decode(), allowed_special="all")
+        ends = np.flatnonzero(ids == self.size)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, bounds = from_binary(texts, np.uint8)
+        # No token reaches from a visible character of one or two bytes into a space after it.
+        last, lead = np.roll(data, 1), np.roll(data, 2)
+        follows_visible = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
+        is_cut = np.append((data == 0x20) & follows_visible, True)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = to_binary(data, cuts).dictionary_encode()
+        distinct, word = words.dictionary.cast(pa.string()), words.indices.to_numpy()
+
+        is_unusual = pc.match_substring_regex(distinct, _UNUSUAL).to_numpy(zero_copy_only=False)
+        ids, edges = self._encode_fast(pc.if_else(is_unusual, "", distinct))
+        starts, lengths = edges[:-1], np.diff(edges)
+        if is_unusual.any():
+            more, edges = self._encode_exactly(distinct.filter(is_unusual))
+            starts[is_unusual], lengths[is_unusual] = len(ids) + edges[:-1], np.diff(edges)
+            ids = np.append(ids, more)
+        owner, nth = expand(lengths[word])
+        firsts = np.searchsorted(owner, np.searchsorted(cuts, bounds))
+        return ids[starts[word][owner] + nth], firsts
 
 
 def _fast_twin(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
@@ -94,4 +120,5 @@ def _fast_twin(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
     if byte_of.keys() - model["vocab"].keys():
         return None
     ranks = {bytes(map(byte_of.get, token)): model["vocab"][token] for token in [*byte_of, *merged]}
-    return tiktoken.Encoding("twin", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    special = {_SEPARATOR: tokenizer.get_vocab_size()}
+    return tiktoken.Encoding("", pat_str=_PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
