@@ -3,10 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfclock.llm.language_model import LanguageModel, SubwordCorpus
+from shelfclock.llm.license_catalog import standard_licenses
+from shelfclock.llm.licenses import scan_licenses
 from shelfclock.llm.mixing import Mix, in_rotation, mix_sources
+from shelfclock.llm.neighbours import VantageIndex
 from shelfclock.llm.packing import cut_pieces, pack_pieces
 from shelfclock.llm.quality import judge_quality
+from shelfclock.llm.selection import IDENTITY
+from shelfclock.llm.sharding import assign_shards, link_equals
 from shelfclock.llm.simhash import near_duplicate_groups
+from shelfclock.llm.text import or_empty
+from shelfclock.llm.token_counts import count_tokens, read_pieces
+from shelfclock.llm.word_baseline import baseline_scores
+from shelfclock.operators.joins import join_summary
+from shelfclock.sources.parquet import materialize
 
 SHINGLE_WORDS = 4
 MAX_DIFFERING_BITS = 4
@@ -61,3 +72,59 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece lies."""
     return packing_manifest(read_table(spark, sf_dir), vocabulary)
+
+
+def language_model_scores(
+    spark: SparkSession, sf_dir: str, vocabulary: str | None = None
+) -> DataFrame:
+    """Train a model on six sevenths of the documents; score all by it and by word counts alone."""
+    docs = read_table(spark, sf_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    baseline = baseline_scores(docs, held_out)
+    corpus = SubwordCorpus.tokenize(docs, held_out, vocabulary=vocabulary)
+    scores = LanguageModel.train(corpus).score(corpus)
+    return join_summary(scores, baseline, IDENTITY).select(
+        *baseline.drop("content_key").columns, "score", "n_subwords"
+    )
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell which licence, if any, every document is, and which licence notices it carries."""
+    findings = scan_licenses(read_table(spark, sf_dir), standard_licenses(spark))
+    return findings.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def token_counts(spark: SparkSession, sf_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Count the tokens into which a unigram tokenizer would split every document."""
+    return count_tokens(read_table(spark, sf_dir), read_pieces(vocabulary))
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
+    """Put all documents into shards of nearly equal bytes, with equal texts together."""
+    text = or_empty().cast("binary")
+    sized = materialize(
+        read_table(spark, sf_dir).select(
+            "doc_id",
+            (F.length(text).cast("long") + 1).alias("size"),
+            F.crc32(text).alias("text_crc32"),
+            F.xxhash64(text).alias("text_hash"),
+        )
+    )
+    return assign_shards(sized.drop("text_hash"), link_equals(sized, "text_hash"), shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def nearest_neighbours(
+    spark: SparkSession, sf_dir: str, k: int = 5, relaxation: float = 2.0
+) -> DataFrame:
+    """Find, among all embeddings, the nearest to each one whose id is divisible by 50."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return VantageIndex.build(vectors).search(queries, k, relaxation)
