@@ -15,6 +15,8 @@ from shelfclock.llm.arrays import expand
 
 # Logits are held within this bound, inside which 32-bit exponentials neither vanish nor overflow.
 _MAX_LOGIT = 20.0
+# Every token passes through the attention's weights, which saturate if they learn at full rate.
+_ATTENTION_RATE = 0.25
 
 
 @dataclass(frozen=True)
@@ -100,8 +102,10 @@ class Network:
     def learn(self, windows: Windows, rate: float) -> None:
         """Take one Adagrad step, which touches only the rows that the windows use."""
         for rows, gradient in self.gradients(windows):
+            is_shared = isinstance(rows, slice) and rows.start >= self.to_query.start
+            step = rate * _ATTENTION_RATE if is_shared else rate
             self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / self.width
-            self.weights[rows] -= gradient * (rate / np.sqrt(self.squares[rows]))[:, None]
+            self.weights[rows] -= gradient * (step / np.sqrt(self.squares[rows]))[:, None]
 
     def gradients(self, windows: Windows) -> list[tuple[np.ndarray | slice, np.ndarray]]:
         """Rows of the weights, with the gradient of the windows' negative log probability."""

@@ -67,7 +67,7 @@ class LanguageModel:
         cls,
         corpus: SubwordCorpus,
         shape: Architecture = Architecture(),
-        rate: float = 0.2,
+        rate: float = 0.3,
         windows_per_step: int = 64,
         seed: int = 0,
     ) -> "LanguageModel":
