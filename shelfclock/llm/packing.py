@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfclock.functions.numeric import whole_quotient
 from shelfclock.llm.arrays import expand, slices, to_binary
-from shelfclock.llm.packing_plan import Placement, plan_packing
+from shelfclock.llm.packing_plan import GROUPS, SMALL_SHARE, Placement, plan_packing
 from shelfclock.llm.subwords import Subwords
 from shelfclock.llm.text import or_empty
 from shelfclock.operators.running import assign_ids
@@ -42,7 +42,10 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, groups: int = 128, small_share: float = 0.125
+    pieces: DataFrame,
+    capacity: int = CAPACITY,
+    groups: int = GROUPS,
+    small_share: float = SMALL_SHARE,
 ) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, gapless from 0.
 

@@ -11,9 +11,13 @@ from typing import NamedTuple
 
 import numpy as np
 
+# Rounding costs up to one group's worth of sequences, and the search grows with the groups.
+GROUPS = 256
+SMALL_SHARE = 0.125
+
 _TOLERANCE = 1e-7
-# Any basis is a valid packing, so a search that cycles may simply stop.
-_PIVOTS_PER_SIZE = 50
+# Any basis packs every piece, so a search that only creeps on may simply stop.
+_PIVOTS_PER_SIZE = 4
 
 
 class Placement(NamedTuple):
@@ -36,7 +40,10 @@ class _Batch(NamedTuple):
 
 
 def plan_packing(
-    histogram: Mapping[int, int], capacity: int, groups: int, small_share: float
+    histogram: Mapping[int, int],
+    capacity: int,
+    groups: int = GROUPS,
+    small_share: float = SMALL_SHARE,
 ) -> list[Placement]:
     """Place pieces, counted by length, in as few sequences of ``capacity`` as the scheme finds.
 
@@ -68,14 +75,16 @@ def best_configurations(
 ) -> Iterator[tuple[np.ndarray, int]]:
     """How many of each size a sequence holds, and how many whole sequences are filled that way.
 
-    This is the simplex method over all configurations, of which a knapsack supplies the next.
+    This is the simplex method over all configurations, of which a knapsack supplies the next. It
+    ends once the prices prove that no whole sequence is left to save. ``sizes`` must be falling.
     """
-    configurations = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
+    configurations = _greedy_configurations(sizes, demand, capacity)
+    inverse = np.linalg.inv(configurations.T)
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         entering = _most_valuable(sizes, prices, capacity)
-        if prices @ entering <= 1 + _TOLERANCE:
+        fewest = max(prices @ demand / (prices @ entering - _TOLERANCE), sizes @ demand / capacity)
+        if prices @ demand < fewest + 1:
             break
         direction = inverse @ entering
         falling = np.flatnonzero(direction > _TOLERANCE)
@@ -87,6 +96,21 @@ def best_configurations(
     return zip(configurations[copies > 0], copies[copies > 0].tolist())
 
 
+def _greedy_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """A first basis: fill a sequence longest first, and repeat it until one size runs out."""
+    configurations = np.zeros((len(sizes), len(sizes)), np.int64)
+    left, available = demand.astype(float), dict(enumerate(sizes.tolist()))
+    for counts in configurations:
+        room = capacity
+        for group, size in available.items():
+            counts[group], room = divmod(room, size)
+        used = np.flatnonzero(counts)
+        scarcest = used[np.argmin(left[used] / counts[used])]
+        left -= counts * (left[scarcest] / counts[scarcest])
+        del available[scarcest]
+    return configurations
+
+
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
     """The unbounded knapsack. Rooms closer than the smallest size don't depend on each other."""
     value, last = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)

@@ -20,7 +20,7 @@ def plain_ids(texts: list[str | None], vocabulary: str = DEFAULT_VOCABULARY) ->
 
 def sequences_used(lengths: list[int], capacity: int, **options) -> int:
     """Carry out a plan piece by piece, and check that it leaves no gap and no piece out."""
-    plan = plan_packing(Counter(lengths), capacity, **{"groups": 128, "small_share": 0.125} | options)
+    plan = plan_packing(Counter(lengths), capacity, **options)
     placed, contents = [], defaultdict(list)
     for length, first, stop, each, sequence, offset in plan:
         for nth in range(stop - first):
