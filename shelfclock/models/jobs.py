@@ -4,7 +4,6 @@ The jobs that predict hold back the last two weeks of orders, so that their resu
 prediction and what really happened.
 """
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,18 +89,13 @@ def restock_policy_search(
 ) -> DataFrame:
     """Pick the restock gap and size that would have cost each store and product the least."""
     data = Dataset(spark, data_dir)
-    first, last = data.orders.agg(F.min(order_date()), F.max(order_date())).first()
-    if last:
-        search = replace(search, days=min(search.days, (last - first).days + 1))
-    histories = restock_policy.demand_histories(
-        data.restocks, data.items, data.orders, last, search.days
-    )
-    tried = restock_policy.try_policies(histories, data.products, search)
+    histories, days = restock_policy.demand_histories(data.restocks, data.items, data.orders)
+    tried = restock_policy.try_policies(histories, days, data.products, search)
     return restock_policy.choose_policies(tried, data.stores)
 
 
 def rider_roster_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each rider the daily shift and store in their zone that avoids the most lateness."""
     data = Dataset(spark, data_dir)
-    posts = roster.shift_posts(data.orders, data.stores, data.readings)
+    posts = roster.shift_posts(data.orders, data.stores, data.readings, data.riders)
     return roster.rider_roster(data.riders, data.stores, posts)

@@ -3,31 +3,31 @@
 A policy costs the units that expire, the margin on the sales it misses, and a handling charge
 per restock. It takes as much room as its fullest day. A store's products compete for its
 capacity, which goes to whichever saves the most per unit of room.
+
+The whole history is replayed. Its days are the dates on which any store sold or received anything,
+so a stray date far from the others adds one day and thins out nobody's demand.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfclock.functions.clock import calendar_date
 from shelfclock.functions.numeric import clip
 from shelfclock.inventory.balance import PAIR
 from shelfclock.inventory.ledger import movements, net_movements
-from shelfclock.inventory.restocking import HORIZON_DAYS
-from shelfclock.operators.running import running_totals
+from shelfclock.operators.running import assign_ids, running_totals
 from shelfclock.operators.skew import spread
+from shelfclock.sources.parquet import materialize
 
 
 @dataclass(frozen=True)
 class PolicySearch:
     """Tries each gap, with restocks of each multiple of the mean demand over that gap."""
 
-    days: int = HORIZON_DAYS
     gaps: tuple[int, ...] = (2, 3, 5, 7, 10, 14, 18, 30)
     covers: tuple[float, ...] = (0.7, 1.0, 1.3)
     handling_cost: float = 5.0
@@ -37,21 +37,23 @@ DEFAULT_SEARCH = PolicySearch()
 
 
 def demand_histories(
-    restocks: DataFrame, items: DataFrame, orders: DataFrame, end: date | None, days: int
-) -> DataFrame:
-    """Each pair that moved in the ``days`` up to ``end``, and how it was restocked on average.
+    restocks: DataFrame, items: DataFrame, orders: DataFrame
+) -> tuple[DataFrame, int]:
+    """Each pair that ever moved, with how it was restocked on average; and the number of days.
 
-    ``demand`` lists the ``units_out`` per ``day`` from 0, so it has at most ``days`` entries.
+    ``demand`` lists the ``units_out`` per ``day`` from 0, so it has at most one entry a day.
     """
     positive = F.col("quantity") > 0
     moves = movements(restocks.where(positive), items.where(positive), orders)
-    day = F.datediff("ledger_date", calendar_date(end)) + days - 1
+    moves = materialize(net_movements(moves.dropna(subset="ledger_date"), "ledger_date"))
+    calendar = materialize(assign_ids(moves.select("ledger_date").distinct(), "n", ["ledger_date"]))
+    days = max(1, calendar.count())
     restock_days = F.count_if(F.col("units_in") > 0)
     gap, quantity = (
         F.round(F.try_divide(total, restock_days)) for total in (F.lit(days), F.sum("units_in"))
     )
-    return (
-        net_movements(moves.withColumn("day", day).where(day.between(0, days - 1)), "day")
+    histories = (
+        moves.join(calendar.select("ledger_date", (F.col("n") - 1).alias("day")), "ledger_date")
         .transform(spread, *PAIR)
         .groupBy(*PAIR)
         .agg(
@@ -61,37 +63,38 @@ def demand_histories(
             quantity.cast("long").alias("current_quantity"),
         )
     )
+    return histories, days
 
 
 def try_policies(
-    histories: DataFrame, products: DataFrame, search: PolicySearch = DEFAULT_SEARCH
+    histories: DataFrame, days: int, products: DataFrame, search: PolicySearch = DEFAULT_SEARCH
 ) -> DataFrame:
     """One row per pair and candidate, with what it would have wasted, lost, filled and cost.
 
     The pair's current policy is a candidate, and so is not stocking it at all (``quantity`` 0).
-    A product without a cost or a price is taken to have the mean of the others.
+    A product that is unknown or lacks a cost or a price is taken to have the mean of the others.
     """
 
     def policy(gap: Column | int, quantity: Column) -> Column:
-        gap = F.when(quantity > 0, gap).otherwise(search.days)
+        gap = F.when(quantity > 0, gap).otherwise(days)
         return F.struct(gap.alias("gap_days"), F.zeroifnull(quantity).alias("quantity"))
 
     current = policy(F.col("current_gap_days"), F.col("current_quantity"))
-    candidates = [current, policy(search.days, F.lit(0))] + [
-        policy(gap, F.rint(F.col("demand_units") * (cover * gap / search.days)).cast("long"))
+    candidates = [current, policy(days, F.lit(0))] + [
+        policy(gap, F.rint(F.col("demand_units") * (cover * gap / days)).cast("long"))
         for gap in search.gaps
         for cover in search.covers
     ]
-    keeps = clip(F.coalesce("shelf_life_days", F.lit(search.days + 1)), 0, search.days + 1)
-    outcomes = _replay(search.days)("demand", keeps, F.array_distinct(F.array(candidates)))
-    restocks = F.when(F.col("quantity") > 0, F.ceil(search.days / F.col("gap_days"))).otherwise(0)
+    keeps = clip(F.coalesce("shelf_life_days", F.lit(days + 1)), 0, days + 1)
+    outcomes = _replay(days)("demand", keeps, F.array_distinct(F.array(candidates)))
+    restocks = F.when(F.col("quantity") > 0, F.ceil(days / F.col("gap_days"))).otherwise(0)
     cost = (
         F.col("wasted_units") * F.col("waste_cost")
         + F.col("lost_units") * F.col("margin")
         + restocks * search.handling_cost
     )
     return (
-        histories.join(_with_stakes(products), "product_id")
+        _with_stakes(histories, products)
         .select("*", F.inline(outcomes))
         .select(
             *PAIR,
@@ -130,11 +133,11 @@ def choose_policies(tried: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def _with_stakes(products: DataFrame) -> DataFrame:
+def _with_stakes(pairs: DataFrame, products: DataFrame) -> DataFrame:
     """Add what a unit costs when it expires, and the ``margin`` lost when it is missing."""
     stakes = {"waste_cost": F.col("unit_cost"), "margin": F.col("price") - F.col("unit_cost")}
     means = products.agg(*(F.zeroifnull(F.avg(stake)) for stake in stakes.values())).first()
-    return products.withColumns(
+    return pairs.join(products, "product_id", "left").withColumns(
         {
             name: clip(F.coalesce(stake, F.lit(mean)), low=0).cast("double")
             for (name, stake), mean in zip(stakes.items(), means)

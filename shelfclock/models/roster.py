@@ -1,10 +1,11 @@
 """A daily roster that puts each rider where they prevent the most late orders.
 
 An order waits when all riders of its store are out. How often that happens follows from the
-hour's orders and the length of a trip, which grows with traffic and rain; whether the wait breaks
-the promise depends on the slack that the ride leaves. Every further rider on a shift helps less
-than the one before, so filling the most valuable posts of a zone first is the best use of its
-riders. Stores count as neighbours when they share a city and a zone.
+hour's orders and the length of a ride, which is fitted to each store's deliveries and grows with
+traffic and rain. The share that the store delivers late in its calm hours is late in any case;
+whether a wait breaks the others' promise depends on the slack that the ride leaves. Every further
+rider on a shift helps less than the one before, so filling the most valuable posts of a zone first
+is the best use of its riders. Stores count as neighbours when they share a city and a zone.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,85 +15,91 @@ from shelfclock.delivery.conditions import store_hour_conditions
 from shelfclock.delivery.estimates import DEFAULT_FORMULA
 from shelfclock.functions.clock import HOURS_PER_DAY, as_minutes, seconds_between
 from shelfclock.functions.labels import first_label, map_values
-from shelfclock.functions.numeric import clip
-from shelfclock.functions.orders import is_placed, order_date
+from shelfclock.functions.numeric import clip, sum_or_zero
+from shelfclock.functions.orders import is_placed, order_date, timing_totals
 from shelfclock.operators.joins import join_summary, union_all
 from shelfclock.operators.running import rank_within
+from shelfclock.operators.skew import spread
 from shelfclock.sources.parquet import materialize
 
 # The hour at which each shift starts. Together they cover the day.
 SHIFT_STARTS = {"day": 7, "evening": 15, "night": 23}
 SHIFT_HOURS = 8
+POSTS_PER_BLOCK = 1024
 
 
-def shift_posts(orders: DataFrame, stores: DataFrame, readings: DataFrame) -> DataFrame:
-    """The ``breaches_avoided`` per day by the first, second and later ``post`` of every shift.
+def shift_demand(orders: DataFrame, stores: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each store's shifts, with their breaches per day as observed and if every order waited.
 
-    Posts go on until the chance that their rider is ever needed is far below one in a million.
+    ``hours`` holds the mean ``riders_out`` of each hour and the breaches ``at_stake`` in it.
+    Beyond ``ample`` riders, the chance that one is ever needed is far below one in a million.
     """
-    orders = orders.where(is_placed())
-    days = orders.agg(F.count_distinct(order_date())).first()[0]
-    promised = seconds_between(F.col("order_time"), F.col("promised_delivery_time"))
-    delays = DEFAULT_FORMULA.components()
-    ride = DEFAULT_FORMULA.base_minutes + F.zeroifnull(delays["traffic_minutes"])
-    ride += delays["rain_minutes"]
-    placed = F.sum("total_orders")
-    hours = (
-        store_hour_conditions(
-            orders, stores, readings, F.sum(promised).alias("seconds"), F.count(promised).alias("n")
-        )
-        .groupBy("store_id", "order_hour")
-        .agg(
-            (placed / days).alias("orders"),
-            (F.sum(F.col("total_orders") * ride) / placed).alias("ride"),
-            F.try_divide(as_minutes(F.sum("seconds")), F.sum("n")).alias("promise"),
-        )
-    )
-
     # A rider is out for two rides per order, and a waiting order waits for about one.
     riders_out = F.col("orders") * 2 * F.col("ride") / 60
     slack = F.zeroifnull(clip(F.col("promise") - F.col("ride"), low=0))
-    at_stake = F.col("orders") * F.exp(-slack / F.col("ride"))
+    late_anyway = F.col("orders") * F.col("late_when_calm")
+    at_stake = (F.col("orders") - late_anyway) * F.exp(-slack / F.col("ride"))
+    hour = F.struct(riders_out.alias("riders_out"), at_stake.alias("at_stake"))
     busiest = F.max(riders_out)
+    return (
+        _typical_hours(orders.where(is_placed()), stores, readings)
+        .groupBy("store_id", _shift(F.col("order_hour")).alias("shift"))
+        .agg(
+            F.sort_array(F.collect_list(hour)).alias("hours"),
+            F.ceil(busiest + 6 * F.sqrt(busiest) + 6).alias("ample"),
+            F.sum("breaches").alias("observed_breaches"),
+            F.sum(late_anyway + at_stake).alias("unstaffed_breaches"),
+        )
+    )
+
+
+def shift_posts(
+    orders: DataFrame, stores: DataFrame, readings: DataFrame, riders: DataFrame
+) -> DataFrame:
+    """The ``breaches_avoided`` per day by the first, second and later ``post`` of every shift.
+
+    A shift has its ample number of posts and its share of the pool's riders on top, so that there
+    is a post for every rider; but never more posts than the pool has riders.
+    """
+    shifts = materialize(_with_pool(shift_demand(orders, stores, readings), stores))
+    pools = union_all([shifts, _with_pool(riders, stores)]).groupBy("pool")
+    pools = pools.agg(F.count("rider_id").alias("staff"), F.count("shift").alias("shifts"))
+    posts = F.least("staff", F.col("ample") + F.ceil(F.col("staff") / F.col("shifts")))
+    last_of_block = F.least(posts, F.col("block") + (POSTS_PER_BLOCK - 1))
 
     def add_hour(avoided: Column, hour: Column) -> Column:
         share_taken = _chance_of_at_least(F.col("post"), hour.riders_out) / hour.riders_out
         return avoided + hour.at_stake * share_taken
 
-    hour = F.struct(riders_out.alias("riders_out"), at_stake.alias("at_stake"))
     return (
-        hours.groupBy("store_id", _shift(F.col("order_hour")).alias("shift"))
-        .agg(
-            F.sort_array(F.collect_list(hour)).alias("hours"),
-            F.ceil(busiest + 6 * F.sqrt(busiest) + 6).alias("posts"),
-        )
-        .withColumn("post", F.explode(F.sequence(F.lit(1), "posts")))
+        join_summary(shifts, pools.where(F.col("staff") > 0), ["pool"])
+        .withColumn("block", F.explode(F.sequence(F.lit(1), posts, F.lit(POSTS_PER_BLOCK))))
+        .transform(spread, "store_id", "shift", "block")
+        .withColumn("post", F.explode(F.sequence("block", last_of_block)))
         .withColumn("breaches_avoided", F.aggregate("hours", F.lit(0.0), add_hour))
-        .drop("hours", "posts")
+        .drop("hours", "ample", "shifts", "block")
     )
 
 
 def rider_roster(riders: DataFrame, stores: DataFrame, posts: DataFrame) -> DataFrame:
-    """Every rider with a store and shift from ``shift_posts``, or with neither if not needed.
+    """Every rider with a store and shift from ``shift_posts``; with neither if their pool is idle.
 
     Riders stay at their home store as far as it has posts, the longest-serving on the most
-    valuable ones. The others move to the posts that its neighbours cannot fill.
+    valuable ones. The others move to the posts that its neighbours cannot fill. Beside the rider's
+    own ``breaches_avoided`` stand the daily ``observed_breaches`` of their store's whole shift and
+    its ``expected_breaches`` under this roster.
     """
     riders = _with_pool(riders, stores)
     by_value = [F.desc("breaches_avoided"), "store_id", "shift", "post"]
-    staff = riders.groupBy("pool").agg(F.count("*").alias("staff"))
-    filled = (
-        rank_within(_with_pool(posts, stores), "turn", ["pool"], by_value)
-        .transform(join_summary, staff, ["pool"])
-        .where(F.col("turn") <= F.col("staff"))
-        .select(
-            "pool",
-            "store_id",
-            F.struct(
-                (-F.col("breaches_avoided")).alias("priority"), "store_id", "shift", "post"
-            ).alias("post"),
-        )
+    ranked = rank_within(posts, "turn", ["pool"], by_value)
+    chosen = materialize(ranked.where(F.col("turn") <= F.col("staff")))
+    remaining = F.max("unstaffed_breaches") - F.sum("breaches_avoided")
+    outlook = chosen.groupBy("store_id", "shift").agg(
+        F.round(F.max("observed_breaches"), 6).alias("observed_breaches"),
+        F.round(clip(remaining, low=0), 6).alias("expected_breaches"),
     )
+    post = F.struct((-F.col("breaches_avoided")).alias("priority"), "store_id", "shift", "post")
+    filled = chosen.select("pool", "store_id", post.alias("post"))
     unknown_last = F.col("join_date").isNull().alias("unknown")
     waiting = riders.select(
         "pool",
@@ -116,7 +123,38 @@ def rider_roster(riders: DataFrame, stores: DataFrame, posts: DataFrame) -> Data
             ((start + SHIFT_HOURS) % HOURS_PER_DAY).alias("end_hour"),
             F.zeroifnull(-F.col("post.priority")).alias("breaches_avoided"),
         )
+        .transform(join_summary, outlook, ["store_id", "shift"], "left")
+    )
+
+
+def _typical_hours(orders: DataFrame, stores: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each store's hours of a mean day. Its own pace is its median lag behind the delay formula."""
+    days = orders.agg(F.count_distinct(order_date())).first()[0]
+    promised = seconds_between(F.col("order_time"), F.col("promised_delivery_time"))
+    measures = F.sum(promised).alias("seconds"), F.count(promised).alias("n"), *timing_totals()
+    hours = materialize(store_hour_conditions(orders, stores, readings, *measures))
+
+    delays = DEFAULT_FORMULA.components()
+    ride = DEFAULT_FORMULA.base_minutes + F.zeroifnull(delays["traffic_minutes"])
+    ride += delays["rain_minutes"]
+    observed = F.try_divide(as_minutes(F.col("timed_seconds")), F.col("timed_orders"))
+    lag = observed - ride - delays["load_minutes"]
+    paces = hours.groupBy("store_id").agg(F.percentile(lag, 0.5, hours.timed_orders).alias("pace"))
+
+    def when_calm(name: str) -> Column:
+        return sum_or_zero(F.when(delays["load_minutes"] == 0, F.col(name)))
+
+    placed = F.sum("total_orders")
+    typical = hours.groupBy("store_id", "order_hour").agg(
+        (placed / days).alias("orders"),
+        (F.sum("breached_orders") / days).alias("breaches"),
+        # One punctual order is added, so that no hour is given up on the evidence of a few.
+        (when_calm("breached_orders") / (when_calm("total_orders") + 1)).alias("late_when_calm"),
+        (F.sum(F.col("total_orders") * ride) / placed).alias("ride"),
+        F.try_divide(as_minutes(F.sum("seconds")), F.sum("n")).alias("promise"),
     )
+    own_ride = clip(F.col("ride") + F.zeroifnull("pace"), low=DEFAULT_FORMULA.min_minutes)
+    return typical.join(paces, "store_id").withColumn("ride", own_ride)
 
 
 def _shift(hour: Column) -> Column:

@@ -3,19 +3,14 @@
 import itertools
 import math
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import timedelta
 from random import Random
 
 import pytest
 
 from shelfclock.models import jobs, roster
-from shelfclock.models.restock_policy import (
-    PolicySearch,
-    choose_policies,
-    demand_histories,
-    try_policies,
-)
-from shelfclock.schema import ITEMS, ORDERS, PRODUCTS, READINGS, RIDERS, STORES
+from shelfclock.models.restock_policy import choose_policies, demand_histories, try_policies
+from shelfclock.schema import ITEMS, ORDERS, PRODUCTS, READINGS, RESTOCKS, RIDERS, STORES
 from shelfclock.sources.dataset import Dataset
 from tests.support.compare import assert_rows, rows_of, run_in_duckdb
 from tests.support.tables import NOON, frame, order, write_tables
@@ -36,24 +31,36 @@ def run_shelf(demand: list[int], life: int | None, gap: int, quantity: int) -> t
 
 
 def test_every_policy_fares_as_it_would_unit_by_unit(spark, messy, messy_dir):
-    data, end, search = Dataset(spark, messy_dir), date(2025, 3, 30), PolicySearch(days=23)
-    sales = Counter()
-    lines = "SELECT store_id, product_id, order_date, greatest(quantity, 0) FROM {{sold_lines}}"
-    for *key, quantity in rows_of(run_in_duckdb(lines, messy_dir)):
+    data, sales = Dataset(spark, messy_dir), Counter()
+    lines = "SELECT store_id, product_id, order_date, quantity FROM {{sold_lines}}"
+    for *key, quantity in rows_of(run_in_duckdb(f"{lines} WHERE quantity > 0", messy_dir)):
         sales[tuple(key)] += quantity
     life = {row["product_id"]: row["shelf_life_days"] for row in messy[PRODUCTS]}
-    days = [end - timedelta(days=back) for back in reversed(range(search.days))]
+    restocked = {
+        row["stock_in_date"]
+        for row in messy[RESTOCKS]
+        if row["store_id"] and row["product_id"] and (row["quantity"] or 0) > 0
+    }
+    days = sorted(filter(None, restocked | {day for *_, day in sales}))
 
-    histories = demand_histories(data.restocks, data.items, data.orders, end, search.days)
-    tried = try_policies(histories, data.products, search).collect()
-    assert len(tried) > 300
+    tried = try_policies(*demand_histories(data.restocks, data.items, data.orders), data.products)
+    tried = tried.collect()
+    assert len(tried) > 300 and {row[:2] for row in tried} >= {key[:2] for key in sales if key[2]}
     for row in tried:
         demand = [sales[row.store_id, row.product_id, day] for day in days]
-        expected = run_shelf(demand, life[row.product_id], row.gap_days, row.quantity)
+        expected = run_shelf(demand, life.get(row.product_id), row.gap_days, row.quantity)
         assert (row.wasted_units, row.lost_units, row.peak_units) == expected
         assert row.demand_units == sum(demand)
 
 
+def test_a_far_off_order_adds_one_day_and_hides_no_pair(spark):
+    orders = frame(spark, ORDERS, [order(NOON), order(NOON + timedelta(days=9000))])
+    items = frame(spark, ITEMS, [{"order_id": n, "product_id": n, "quantity": n} for n in (1, 2)])
+    histories, days = demand_histories(frame(spark, RESTOCKS), items, orders)
+    assert days == 2
+    assert_rows(histories.select("product_id", "demand_units"), [(1, 1), (2, 2)])
+
+
 def test_no_choice_of_policies_is_cheaper_in_as_little_room(spark):
     random = Random(3)
     capacities = dict(enumerate([None, -1, 0, *range(2, 60, 3)], 1))
@@ -109,14 +116,17 @@ def test_steady_demand_gets_the_longest_gap_that_the_shelf_life_allows(spark, tm
     )
 
 
-def test_a_posts_value_follows_the_poisson_chance_that_its_rider_is_needed(spark):
+def test_a_posts_value_follows_the_poisson_chance_that_its_rider_is_needed(spark, monkeypatch):
+    monkeypatch.setattr(roster, "POSTS_PER_BLOCK", 7)
     stores = frame(spark, STORES, [{"zone": "calm"}, {"zone": "jammed"}])
     readings = [
         {"zone": zone, "date": NOON.date(), "hour": 12, "traffic_level": level}
         for zone, level in {"calm": "low", "jammed": "high"}.items()
     ]
-    orders = frame(spark, ORDERS, [order(store_id=store) for store in (1, 2)] * 9)
-    posts = roster.shift_posts(orders, stores, frame(spark, READINGS, readings)).collect()
+    orders = frame(spark, ORDERS, [order(minutes=None, store_id=store) for store in (1, 2)] * 9)
+    riders = frame(spark, RIDERS, [{"store_id": store} for store in (1, 2)] * 40)
+    posts = roster.shift_posts(orders, stores, frame(spark, READINGS, readings), riders).collect()
+    assert sorted(row.post for row in posts) == sorted([*range(1, 41)] * 2)
     assert {row.shift for row in posts} == {"day"}
     for row in posts:
         ride = {1: 7, 2: 16}[row.store_id]
@@ -134,7 +144,7 @@ def test_the_roster_fills_each_zones_best_posts_with_the_fewest_moves(spark, mes
         return store if None in places.get(store, [None]) else places[store]
 
     values = defaultdict(list)
-    for post in roster.shift_posts(data.orders, data.stores, data.readings).collect():
+    for post in roster.shift_posts(data.orders, data.stores, data.readings, data.riders).collect():
         values[pool(post.store_id)].append(post.breaches_avoided)
     homes = {row["rider_id"]: row["store_id"] for row in messy[RIDERS]}
     staff = Counter(map(pool, homes.values()))
@@ -153,11 +163,24 @@ def test_riders_of_an_idle_store_help_next_door_but_not_in_another_zone(spark):
     stores = frame(spark, STORES, [{"city": "Ashby", "zone": zone} for zone in "aab"])
     riders = frame(spark, RIDERS, [{"store_id": store} for store in (1, 2, 3, None)])
     orders = frame(spark, ORDERS, [order(NOON.replace(hour=23))] * 20)
-    posts = roster.shift_posts(orders, stores, frame(spark, READINGS))
+    posts = roster.shift_posts(orders, stores, frame(spark, READINGS), riders)
     plan = roster.rider_roster(riders, stores, posts)
-    assert sorted(row[:-1] for row in plan.collect()) == [
+    assert sorted(row[:6] for row in plan.collect()) == [
         (1, 1, 1, "night", 23, 7),
         (2, 2, 1, "night", 23, 7),
         (3, 3, None, None, None, None),
         (4, None, None, None, None, None),
     ]
+
+
+def test_a_slower_store_gets_more_riders_and_more_riders_leave_fewer_breaches(spark):
+    stores = frame(spark, STORES, [{"city": "Ashby", "zone": zone} for zone in "aabb"])
+    taken = {1: [5] * 12, 2: [13] * 11 + [16], 3: [5] * 12, 4: [13] * 11 + [16]}
+    orders = [order(minutes=minutes, store_id=store) for store in taken for minutes in taken[store]]
+    riders = frame(spark, RIDERS, [{"store_id": 1}] * 8 + [{"store_id": 3}] * 100)
+    posts = roster.shift_posts(frame(spark, ORDERS, orders), stores, frame(spark, READINGS), riders)
+    plan = roster.rider_roster(riders, stores, posts).collect()
+    crews, shifts = Counter(row.store_id for row in plan), {row.store_id: row for row in plan}
+    assert crews[2] > crews[1] and crews[3] + crews[4] == 100
+    assert shifts[2].observed_breaches == 1
+    assert shifts[2].expected_breaches > shifts[4].expected_breaches == pytest.approx(1, abs=0.1)
