@@ -4,6 +4,7 @@ Both models are fitted to exact counts and sums, so the same orders give the sam
 they are split. Each is saved as a folder and scores with joins and expressions alone.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -14,7 +15,13 @@ from shelfclock.delivery.conditions import latest_readings, with_conditions
 from shelfclock.delivery.store_hours import STORE_HOUR, with_order_hour
 from shelfclock.functions.clock import HOURS_PER_DAY, as_minutes, hour_number, seconds_between
 from shelfclock.functions.numeric import clip
-from shelfclock.functions.orders import delivery_seconds, is_breached, is_placed, is_timed
+from shelfclock.functions.orders import (
+    delivery_minutes,
+    delivery_seconds,
+    is_breached,
+    is_placed,
+    is_timed,
+)
 from shelfclock.models.regression import condition_terms, fit_within_stores
 from shelfclock.operators.joins import join_summary
 from shelfclock.session import small_table
@@ -22,19 +29,21 @@ from shelfclock.sources.parquet import materialize, read_tables, write_table
 
 ORDER_TIMES = ("order_time", "promised_delivery_time", "actual_delivery_time")
 
-# No delivery is predicted to be faster than this, and none counts as slower in training.
+# No delivery is predicted to be faster than this.
 MIN_MINUTES = 2.0
-MAX_TRAINING_MINUTES = 60
+# Huber's loss: errors beyond this many minutes count in proportion rather than squared.
+HUBER_MINUTES = 4.0
+REWEIGHTINGS = 3
 # The prediction of a model that has seen no delivery at all.
 UNTRAINED_MINUTES = 10.0
 # A store with this many orders is taken to lie halfway between its own pace and the network's.
 STORE_PRIOR_ORDERS = 5
-# Each further order of the past hour has its own delay within each of these ranges.
-LOAD_RANGES = ((5, 15), (15, 30))
-# The risk curve has a point per quarter of a minute, up to an hour either side of the promise.
+# The delay per further order may change at these quantiles of the training orders' load.
+LOAD_QUANTILES = (0.0, 0.5, 0.8, 0.95)
+# The risk curve has a point for each quarter of a minute at which it saw an order.
 OVERRUN_STEP = 0.25
-MAX_OVERRUN = 60.0
 
+_LOAD_TERM = "load_over_"
 _COEFFICIENTS = "term string, coefficient double"
 _STORE_EFFECTS = "store_id bigint, store_effect double"
 
@@ -70,11 +79,10 @@ def checkout_features(orders: DataFrame, stores: DataFrame, readings: DataFrame)
     )
 
 
-def _terms() -> dict[str, Column]:
-    load = {
-        f"load_{low}_to_{high}": clip(F.col("recent_orders"), low, high) - low
-        for low, high in LOAD_RANGES
-    }
+def _terms(names: Iterable[str]) -> dict[str, Column]:
+    """Traffic, rain, and the orders beyond each level of load that a name gives."""
+    levels = {name: name.removeprefix(_LOAD_TERM) for name in names if name.startswith(_LOAD_TERM)}
+    load = {name: clip(F.col("recent_orders") - int(n), low=0) for name, n in levels.items()}
     return {**condition_terms(), **load}
 
 
@@ -87,14 +95,32 @@ class DeliveryTimeModel:
 
     @classmethod
     def train(cls, features: DataFrame) -> "DeliveryTimeModel":
-        """Fit the timed orders among ``checkout_features``. Freak delays count as an hour."""
-        terms, orders = _terms(), F.col("timed_orders")
-        seconds = clip(delivery_seconds(), high=MAX_TRAINING_MINUTES * 60)
+        """Fit the timed orders among ``checkout_features`` under Huber's loss, by reweighting."""
+        timed = features.where(is_timed())
+        median, levels = timed.agg(
+            F.median(F.round(delivery_minutes())), F.percentile("recent_orders", LOAD_QUANTILES)
+        ).first()
+        no_effects = read_tables(features.sparkSession, [], _STORE_EFFECTS)
+        if median is None:
+            return cls({"base": UNTRAINED_MINUTES}, no_effects)
+        model = cls({"base": median}, no_effects)
+        terms = _terms([f"{_LOAD_TERM}{int(level)}" for level in levels])
+        for _ in range(REWEIGHTINGS):
+            model = cls._refit(model.predict(timed), terms)
+        return model
+
+    @classmethod
+    def _refit(cls, predicted: DataFrame, terms: dict[str, Column]) -> "DeliveryTimeModel":
+        """Least squares in which an order counts for less the further the last fit missed it."""
+        orders, miss = F.col("timed_orders"), F.abs(delivery_minutes() - F.col("predicted_minutes"))
+        weight = (HUBER_MINUTES / clip(miss, low=HUBER_MINUTES)).cast("decimal(13,12)")
         cells = materialize(
-            features.where(is_timed())
-            .withColumns(terms)
+            predicted.withColumns({**terms, "weight": weight})
             .groupBy("store_id", *terms)
-            .agg(F.count("*").alias("timed_orders"), F.sum(seconds).alias("timed_seconds"))
+            .agg(
+                F.sum("weight").alias("timed_orders"),
+                F.sum(F.col("weight") * delivery_seconds()).alias("timed_seconds"),
+            )
         )
         fitted, _ = fit_within_stores(cells, list(terms))
         # Rounding sheds the last digits, which depend on the order in which tasks finish.
@@ -103,15 +129,16 @@ class DeliveryTimeModel:
         undelayed = as_minutes(F.sum("timed_seconds")) - sum(
             minutes * F.sum(orders * F.col(term)) for term, minutes in delays.items()
         )
-        base = cells.agg(F.coalesce(undelayed / F.sum(orders), F.lit(UNTRAINED_MINUTES))).first()[0]
+        base = cells.agg(undelayed / F.sum(orders)).first()[0]
         effect = (undelayed - base * F.sum(orders)) / (F.sum(orders) + STORE_PRIOR_ORDERS)
         at_stores = cells.where(F.col("store_id").isNotNull()).groupBy("store_id")
         return cls({"base": base, **delays}, at_stores.agg(effect.alias("store_effect")))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``. An order of a store that is null or new gets no effect."""
+        terms = _terms(self.coefficients)
         minutes = sum(
-            (self.coefficients[name] * term for name, term in _terms().items()),
+            (self.coefficients.get(name, 0.0) * term for name, term in terms.items()),
             self.coefficients["base"] + F.zeroifnull("store_effect"),
         )
         return (
@@ -144,22 +171,23 @@ class BreachRiskModel:
     def train(cls, features: DataFrame) -> "BreachRiskModel":
         """Fit the orders among ``checkout_features`` whose outcome is known."""
         delivery_time = DeliveryTimeModel.train(features)
-        observed = (
+        observed = materialize(
             delivery_time.predict(features.dropna(subset=ORDER_TIMES))
             .groupBy((F.rint(_overrun() / OVERRUN_STEP) * OVERRUN_STEP).alias("overrun"))
             .agg(F.avg(is_breached().cast("int")).alias("share"), F.count("*").alias("orders"))
         )
-        # One order at either end anchors the curve where nothing has been observed.
-        ends = [(-MAX_OVERRUN, 0.0, 1), (MAX_OVERRUN, 1.0, 1)]
+        # One order at either end, twice as far out as any other, anchors the curve.
+        reach = 2 * (observed.agg(F.max(F.abs("overrun"))).first()[0] or OVERRUN_STEP)
+        ends = [(-reach, 0.0, 1), (reach, 1.0, 1)]
         points = observed.union(small_table(features.sparkSession, ends, observed.schema))
         learner = IsotonicRegression(
             featuresCol="overrun", labelCol="share", weightCol="orders", predictionCol="risk"
         )
-        return cls(delivery_time, learner.fit(materialize(points)))
+        return cls(delivery_time, learner.fit(points))
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``breach_probability``, which is 0 for an order that has no promise to miss."""
-        overrun = F.coalesce(_overrun(), F.lit(-MAX_OVERRUN))
+        overrun = F.coalesce(_overrun(), F.lit(float("-inf")))
         timed = self.delivery_time.predict(features).withColumn("overrun", overrun)
         return (
             self.curve.transform(timed)
@@ -180,4 +208,4 @@ class BreachRiskModel:
 def _overrun() -> Column:
     """The minutes by which the prediction exceeds the promise."""
     promised = as_minutes(seconds_between(F.col("order_time"), F.col("promised_delivery_time")))
-    return clip(F.col("predicted_minutes") - promised, -MAX_OVERRUN, MAX_OVERRUN)
+    return F.col("predicted_minutes") - promised

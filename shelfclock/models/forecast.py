@@ -13,8 +13,8 @@ from shelfclock.operators.joins import join_summary
 from shelfclock.sources.parquet import materialize
 
 FORECAST_DAYS = 14
-# A store that has sold this many units is trusted as much as the network about its product mix.
-MIX_PRIOR_UNITS = 1000
+# Candidates for the units that a store must sell to be trusted as much as the network on its mix.
+MIX_PRIORS = (10, 30, 100, 300, 1000, 3000, 10_000, 100_000)
 
 
 def forecast_demand(
@@ -24,8 +24,9 @@ def forecast_demand(
 
     A single pair sells too little for its last fortnight to say much. The forecast therefore
     takes the whole store's latest volume, and divides it by the store's long-run product mix,
-    pulled toward that of the network. ``previous_units`` are the pair's sales in as many days
-    before ``start``, and ``actual_units`` those on record in the forecast period.
+    pulled toward that of the network as far as would have forecast the last ``days`` best.
+    ``previous_units`` are the pair's sales in those days, and ``actual_units`` the ones on record
+    in the forecast period.
     """
     day = F.datediff(order_date(), calendar_date(start))
 
@@ -37,23 +38,37 @@ def forecast_demand(
         .groupBy(*PAIR)
         .agg(
             units(day < 0).alias("units"),
+            units(day.between(-2 * days, -days - 1)).alias("earlier_units"),
             units(day.between(-days, -1)).alias("previous_units"),
             units(day.between(0, days - 1)).alias("actual_units"),
         )
         .where(F.col("units") > 0)
     )
+    forecast = _forecast(_best_prior(pairs)).alias("forecast_units")
+    totalled = _with_totals(pairs, "previous_units")
+    return totalled.select(*PAIR, "previous_units", "actual_units", forecast)
+
+
+def _best_prior(pairs: DataFrame) -> int:
+    """The prior that forecasts ``previous_units`` best from what was sold before them."""
+    before = pairs.withColumn("units", F.col("units") - F.col("previous_units"))
+    errors = (F.abs(_forecast(prior) - F.col("previous_units")) for prior in MIX_PRIORS)
+    totals = _with_totals(before.where(F.col("units") > 0), "earlier_units").agg(
+        *(sum_or_zero(error.cast("decimal(28,4)")) for error in errors)
+    )
+    return min(zip(totals.first(), MIX_PRIORS))[1]
+
+
+def _with_totals(pairs: DataFrame, latest: str) -> DataFrame:
     stores = pairs.groupBy("store_id").agg(
-        F.sum("units").alias("store_units"), F.sum("previous_units").alias("store_volume")
+        F.sum("units").alias("store_units"), F.sum(latest).alias("store_volume")
     )
     products = pairs.groupBy("product_id").agg(F.sum("units").alias("product_units"))
-
     network_share = F.col("product_units") / pairs.agg(F.sum("units")).scalar()
-    share = (F.col("units") + MIX_PRIOR_UNITS * network_share) / (
-        F.col("store_units") + MIX_PRIOR_UNITS
-    )
-    return join_summary(join_summary(pairs, stores, ["store_id"]), products, ["product_id"]).select(
-        *PAIR,
-        "previous_units",
-        "actual_units",
-        (F.col("store_volume") * share).alias("forecast_units"),
-    )
+    products = products.withColumn("network_share", network_share)
+    return join_summary(join_summary(pairs, stores, ["store_id"]), products, ["product_id"])
+
+
+def _forecast(prior: int) -> Column:
+    share = (F.col("units") + prior * F.col("network_share")) / (F.col("store_units") + prior)
+    return F.col("store_volume") * share

@@ -1,12 +1,14 @@
 """Fitted models against dense linear algebra, and predictions against held-back weeks."""
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shelfclock.models import jobs
-from shelfclock.models.checkout import checkout_features
+from shelfclock.models.checkout import DeliveryTimeModel, checkout_features
 from shelfclock.models.effects import store_rider_effects
 from shelfclock.models.regression import fit_within_stores
 from shelfclock.schema import ITEMS, ORDERS
@@ -196,3 +198,21 @@ def test_segments_are_a_settled_clustering(spark, folder):
 def test_segments_ignore_file_layout(spark, messy_dir, scattered_dir):
     first, second = (jobs.store_segments(spark, folder) for folder in (messy_dir, scattered_dir))
     assert sorted(rows_of(first)) == sorted(rows_of(second))
+
+
+def test_load_has_no_ceiling_and_freak_delays_neither_cut_nor_sway_the_fit(spark):
+    def features(loads: str):
+        return spark.range(2000).selectExpr(
+            "1L AS store_id",
+            "'low' AS traffic_level",
+            "'Clear' AS weather",
+            f"{loads} AS recent_orders",
+            "TIMESTAMP_NTZ '2025-03-03 12:00' AS order_time",
+            "if(id % 97 = 0, 500000, 70 + recent_orders / 2) AS minutes",
+        )
+
+    arrival = F.col("order_time") + F.col("minutes") * F.lit(timedelta(minutes=1))
+    model = DeliveryTimeModel.train(features("id % 50").withColumn("actual_delivery_time", arrival))
+    scored = model.predict(features("if(id = 0, 30, 100)"))
+    predicted = dict(scored.select("recent_orders", "predicted_minutes").collect())
+    assert predicted == pytest.approx({30: 85, 100: 120}, abs=1)
