@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.functions.clock import HOURS_PER_DAY, calendar_date, date_range
+from shelfclock.operators.joins import measure
 from shelfclock.operators.skew import shuffle_tasks, spread
 
+# A side up to this size is sent to every task.
+MAX_SMALL_SIDE_BYTES = 1 << 20
 # Tiles reach their tasks by a hash, which evens out only over several of them.
 _TILES_PER_TASK = 8
 
@@ -17,25 +20,30 @@ def every_combination(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each row of ``left`` with each row of ``right``, where that grid is the result itself.
 
     The grid is cut into tiles that are as square as possible, and the sides meet in an equi-join
-    on the tile. Neither side is broadcast, and tasks get equal shares of the output.
+    on the tile, so tasks get equal shares of the output. If a side is measured to be small, one
+    tile is enough: that side is broadcast, and the other spread over the tasks.
     """
-    tiles = _TILES_PER_TASK * shuffle_tasks(left.sparkSession)
-    height, width = (max(1, side.count()) for side in (left, right))
-    down = min(math.ceil(math.sqrt(tiles * height / width)), tiles)
-    across = tiles // down
+    sizes = [(*measure(side), side) for side in (left, right)]
+    (width, small_bytes, small), (height, _, large) = sorted(sizes, key=lambda size: size[1])
+    is_small = small_bytes <= MAX_SMALL_SIDE_BYTES
+    tiles = 1 if is_small else _TILES_PER_TASK * shuffle_tasks(left.sparkSession)
+    down = min(math.ceil(math.sqrt(tiles * max(1, height) / max(1, width))), tiles)
+    across, tile = tiles // down, ["_down", "_across"]
 
     def tiled(side: DataFrame, own: str, own_tiles: int, other: str, other_tiles: int) -> DataFrame:
         return side.select(
             "*",
             F.pmod(F.hash(*side.columns), F.lit(own_tiles)).alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(other_tiles - 1))).alias(other),
-        ).transform(spread, "_down", "_across")
-
-    return (
-        tiled(left, "_down", down, "_across", across)
-        .join(tiled(right, "_across", across, "_down", down).hint("merge"), ["_down", "_across"])
-        .drop("_down", "_across")
-    )
+        )
+
+    rows = tiled(large, "_down", down, "_across", across)
+    columns = tiled(small, "_across", across, "_down", down)
+    if is_small:
+        grid = spread(rows, *large.columns).join(F.broadcast(columns), tile)
+    else:
+        grid = spread(rows, *tile).join(spread(columns, *tile).hint("merge"), tile)
+    return grid.select(*left.columns, *right.columns)
 
 
 def every_hour(df: DataFrame, first: date | None, last: date | None) -> DataFrame:

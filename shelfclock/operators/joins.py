@@ -30,8 +30,13 @@ def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> D
     For a few rows filtered out of a large table, whose size Spark would learn only after it had
     shuffled the other side of the join.
     """
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if measure(df)[1] <= max_bytes else df
+
+
+def measure(df: DataFrame) -> tuple[int, int]:
+    """A frame's rows, and roughly its bytes."""
+    rows, size = df.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return rows, size or 0
 
 
 def within_range_of(df: DataFrame, few: DataFrame, key: str) -> DataFrame:

@@ -2,22 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfclock.functions.numeric import whole_quotient
-from shelfclock.operators.joins import union_all
+from shelfclock.operators.joins import join_summary, union_all
 from shelfclock.operators.running import running_totals_in_parts
+from shelfclock.sources.parquet import materialize
 
-UNITS_PER_SPAN = 1 << 12
+_SIDES = ("_supply", "_demand")
 
 
 def match_units(
-    supply: DataFrame,
-    demand: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    units_per_span: int = UNITS_PER_SPAN,
+    supply: DataFrame, demand: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Serve each group's demand from its supply, both taken in the order of ``order_by``.
 
@@ -26,8 +22,8 @@ def match_units(
     and demand row that share ``units``; demand beyond the supply gets null supply columns.
 
     Rows are never compared in pairs. Each covers a stretch of its group's unit numbers, and one
-    sweep over the ends of the stretches finds the overlaps. A hot group is swept per span of
-    ``units_per_span`` units, which holds at most twice that many rows.
+    sweep over the ends of the stretches finds the overlaps. A hot group is swept in blocks of
+    equally many ends, so the work never depends on the quantities.
     """
 
     def queue(df: DataFrame, side: str) -> DataFrame:
@@ -42,31 +38,44 @@ def match_units(
         {"_supplied": F.when(is_supply, units), "_demanded": F.when(~is_supply, units)},
     )
     end = F.when(is_supply, F.col("_supplied")).otherwise(F.col("_demanded"))
-    matches = _sweep(ordinary.withColumn("_end", end), keys, start=F.lit(0))
+    matches = _sweep(ordinary.withColumn("_end", end), keys)
     if hot is None:
         return matches
-    return matches.unionByName(_sweep_in_spans(hot.withColumn("_end", end), keys, units_per_span))
+    return matches.unionByName(_sweep_in_blocks(hot.withColumn("_end", end), keys))
 
 
-def _sweep(stretches: DataFrame, keys: Sequence[str], start: Column) -> DataFrame:
-    """Walk down from the highest end: the last row met on each side covers the units below."""
+def _sweep(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _served(_overlaps(stretches, keys), keys)
+
+
+def _overlaps(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Walk down from the highest end: the last row met on each side covers down to ``_start``."""
     downward = Window.partitionBy(*keys).orderBy(F.desc("_end"))
     met = downward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    overlaps = stretches.select(
-        *keys,
-        F.last("_supply", ignorenulls=True).over(met).alias("_supply"),
-        F.last("_demand", ignorenulls=True).over(met).alias("_demand"),
-        (F.col("_end") - F.coalesce(F.lead("_end").over(downward), start)).alias("units"),
+    covering = (F.last(side, ignorenulls=True).over(met).alias(side) for side in _SIDES)
+    return stretches.select(*keys, *covering, F.lead("_end").over(downward).alias("_start"), "_end")
+
+
+def _served(overlaps: DataFrame, keys: Sequence[str]) -> DataFrame:
+    units = F.col("_end") - F.zeroifnull("_start")
+    served = overlaps.where(F.col("_demand").isNotNull() & (units > 0))
+    return served.select(*keys, "_supply.*", "_demand.*", units.alias("units"))
+
+
+def _sweep_in_blocks(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sweep each block alone, then fill in what reaches into it from the blocks on either side."""
+    ranged = stretches.select(*keys, *_SIDES, "_end").repartitionByRange(*keys, "_end")
+    blocks, block = materialize(ranged.withColumn("_block", F.spark_partition_id())), "_block"
+    downward = Window.partitionBy(*keys).orderBy(F.desc(block))
+    above = downward.rowsBetween(Window.unboundedPreceding, -1)
+    lowest = (F.min_by(side, F.when(F.isnotnull(side), F.col("_end"))) for side in _SIDES)
+    carry = F.struct(
+        *(F.last(side, ignorenulls=True).over(above).alias(side) for side in _SIDES),
+        F.lead("_end").over(downward).alias("_start"),
     )
-    served = overlaps.where(F.col("_demand").isNotNull() & (F.col("units") > 0))
-    return served.select(*keys, "_supply.*", "_demand.*", "units")
-
-
-def _sweep_in_spans(stretches: DataFrame, keys: Sequence[str], units_per_span: int) -> DataFrame:
-    end, span_start = F.col("_end"), F.col("_span") * units_per_span
-    first, last = (whole_quotient(unit, units_per_span) for unit in (end - F.col("units"), end - 1))
-    pieces = stretches.withColumn("_span", F.explode(F.sequence(first, last)))
-    pieces = pieces.withColumn("_end", F.least(end, span_start + units_per_span))
-    matches = _sweep(pieces, [*keys, "_span"], span_start)
-    pairing = matches.drop("_span", "units").columns
-    return matches.groupBy(pairing).agg(F.sum("units").alias("units"))
+    edges = blocks.groupBy(*keys, block).agg(*lowest, F.max("_end"))
+    carries = edges.toDF(*keys, block, *_SIDES, "_end").select(*keys, block, carry.alias("_carry"))
+    # There are no more carries than blocks and hot groups, and the tasks bound both.
+    carried = join_summary(_overlaps(blocks, [*keys, block]), F.broadcast(carries), [*keys, block])
+    filled = {name: F.coalesce(name, f"_carry.{name}") for name in (*_SIDES, "_start")}
+    return _served(carried.withColumns(filled), keys)

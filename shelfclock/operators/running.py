@@ -81,9 +81,13 @@ def assign_ids(df: DataFrame, name: str, order_by: Sequence[Column | str]) -> Da
 
     If ``order_by`` tells all rows apart, the numbers don't depend on how the input is split.
     """
-    in_order = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    return number_rows(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by), name)
+
+
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """Number all rows from 1 without gaps in the order in which they stand, without a shuffle."""
     position = F.monotonically_increasing_id().bitwiseAND((1 << _POSITION_BITS) - 1) + 1
-    blocks = materialize(_in_blocks(in_order).withColumn(name, position))
+    blocks = materialize(_in_blocks(df).withColumn(name, position))
     return _add_carries(blocks, blocks, ["_table"], {name: F.lit(1)}).select(*df.columns, name)
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from shelfclock.operators import skew
+from shelfclock.operators import grids, skew
 from shelfclock.schema import Table
 from shelfclock.session import build_session, session_settings
 from tests.support.messy import messy_tables
@@ -38,6 +38,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def datasets() -> Path:
     """The folder that holds the generated datasets of several sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -71,6 +73,7 @@ def empty_dir(tmp_path_factory) -> str:
 def as_if_large(spark, monkeypatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: hot groups, many blocks, shuffled joins."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 1)
+    monkeypatch.setattr(grids, "MAX_SMALL_SIDE_BYTES", 0)
     settings = {
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

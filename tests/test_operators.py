@@ -62,11 +62,11 @@ def test_ids_are_consecutive_however_the_input_is_split(lopsided, as_if_large, p
     assert_rows(numbered, ((*row, number) for number, row in enumerate(sorted(rows_of(rows)), 1)))
 
 
-@pytest.mark.parametrize("units_per_span", [1, 7, 1000])
-def test_matching_equals_pairing_single_units(spark, as_if_large, units_per_span):
+@pytest.mark.parametrize("most_units", [1, 3, 20])
+def test_matching_equals_pairing_single_units(spark, as_if_large, most_units):
     random = Random(5)
     supply, demand = (
-        [(random.choice(keys), turn, random.randint(1, 20), turn) for turn in range(60)]
+        [(random.choice(keys), turn, random.randint(1, most_units), turn) for turn in range(60)]
         for keys in ("aaaaaaaabbcdefgh", "aaaaaabbbbdefghi")
     )
     expected = Counter()
@@ -83,21 +83,27 @@ def test_matching_equals_pairing_single_units(spark, as_if_large, units_per_span
         spark.createDataFrame(demand, "key string, turn int, units int, taker int"),
         ["key"],
         ["turn"],
-        units_per_span,
     )
     assert_rows(matches, ((*match, units) for match, units in expected.items()))
 
 
-def test_matching_takes_no_longer_for_huge_quantities(spark):
+@pytest.mark.parametrize("is_hot", [False, True])
+def test_matching_takes_no_longer_for_huge_quantities(spark, request, is_hot):
+    if is_hot:
+        request.getfixturevalue("as_if_large")
     supply = small_table(spark, [(1, 1, 10**15, 1)], "key int, turn int, units long, giver int")
     demand = small_table(spark, [(1, 1, 10**16, 2)], "key int, turn int, units long, taker int")
     matches = match_units(supply, demand, ["key"], ["turn"])
+    assert ("_block" in plan_of(matches)) == is_hot
     assert_rows(matches, [(1, 1, 2, 10**15), (1, None, 2, 9 * 10**15)])
 
 
-def test_a_grid_holds_each_combination_once(spark):
+@pytest.mark.parametrize("is_small", [False, True])
+def test_a_grid_holds_each_combination_once(spark, request, is_small):
+    if not is_small:
+        request.getfixturevalue("as_if_large")
     grid = every_combination(spark.range(23).toDF("a"), spark.range(9).toDF("b"))
-    assert "Broadcast" not in plan_of(grid) and "Cartesian" not in plan_of(grid)
+    assert ("Broadcast" in plan_of(grid)) == is_small and "Cartesian" not in plan_of(grid)
     assert_rows(grid, itertools.product(range(23), range(9)))
 
 
