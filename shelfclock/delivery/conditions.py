@@ -7,8 +7,8 @@ per reading; join to ``latest_readings`` and it counts once.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfclock.delivery.store_hours import store_hours, with_order_hour
-from shelfclock.functions.orders import breach_counts, is_placed
+from shelfclock.delivery.store_hours import store_hours
+from shelfclock.functions.orders import is_placed, summed_breach_counts
 
 ZONE_HOUR = ("zone", "order_date", "order_hour")
 
@@ -53,12 +53,8 @@ def store_hour_conditions(
     return with_conditions(store_hours(orders, *measures), stores, latest_readings(readings))
 
 
-def zoned_orders(orders: DataFrame, stores: DataFrame) -> DataFrame:
-    """The orders whose zone, date and hour are all known, with those three."""
-    zones = stores.where(F.col("zone").isNotNull()).select("store_id", "zone")
-    return with_order_hour(orders.where(is_placed())).join(zones, "store_id")
-
-
 def zone_hours(orders: DataFrame, stores: DataFrame) -> DataFrame:
-    """Breach counts per zone, date and hour."""
-    return zoned_orders(orders, stores).groupBy(*ZONE_HOUR).agg(*breach_counts())
+    """Breach counts per known zone, date and hour. Stores meet hourly sums, not single orders."""
+    zones = stores.where(F.col("zone").isNotNull()).select("store_id", "zone")
+    zoned = store_hours(orders.where(is_placed())).join(zones, "store_id")
+    return zoned.groupBy(*ZONE_HOUR).agg(*summed_breach_counts())

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from shelfclock.operators.joins import union_all, within_range_of
 from shelfclock.schema import ORDERS, UPDATES
-from shelfclock.sources.batch_tables import UpsertTable
+from shelfclock.sources.batch_tables import UpsertTable, by_id_range
 
 VERSION = ("changed_at", "update_id")
 
@@ -54,7 +54,7 @@ class MergedOrders:
     def __init__(self, spark: SparkSession, folder: str):
         fields = [*ORDERS.schema, *(UPDATES.schema[name] for name in VERSION)]
         schema = StructType(fields).add("origin", "string")
-        self._table = UpsertTable(spark, folder, schema, ["order_id"])
+        self._table = UpsertTable(spark, folder, schema, ["order_id"], by_id_range("order_id"))
 
     def fill(self, orders: DataFrame) -> None:
         """Start the table from the stored orders, unless it has been started."""
@@ -65,7 +65,7 @@ class MergedOrders:
     def merge(self, updates: DataFrame) -> None:
         """Apply a piece of the feed. Only the orders that it changes are written."""
         was_filled = F.col("old.origin") != "inserted"
-        changes = superseding(updates, self._table.read()).withColumn(
+        changes = superseding(updates, self._table.read(near=updates)).withColumn(
             "origin", F.when(was_filled, "updated").otherwise("inserted")
         )
         self._table.upsert(changes, self._table.next_batch())

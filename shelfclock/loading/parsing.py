@@ -100,23 +100,31 @@ def conform(texts: DataFrame, columns: Sequence[str]) -> DataFrame:
     ).drop(*(f"_{name}" for name in columns))
 
 
-def typed_lines(split: DataFrame, table: Table) -> DataFrame:
-    """One table's share of ``split_lines``, with its typed columns and ``invalid_fields``.
+def typed_lines(split: DataFrame, *tables: Table) -> DataFrame:
+    """Some tables' share of ``split_lines``, with their typed columns and ``invalid_fields``.
 
-    ``fault`` is the first of ``malformed``, ``invalid_field``, ``empty_key`` and
-    ``failed_check`` that applies, and null for a line that is sound on its own.
+    A column that a line's own table lacks is null, and ``key`` repeats its primary key. ``fault``
+    is the first of ``malformed``, ``invalid_field``, ``empty_key`` and ``failed_check`` that
+    applies, and null for a line that is sound on its own.
     """
-    texts = split.where(F.col("target_table") == table.name).select(
-        *CSV_LINES.columns,
-        MALFORMED,
-        *(F.get("fields", place).alias(name) for place, name in enumerate(table.columns)),
+
+    def text_of(name: str) -> Column:
+        places = {own.name: own.columns.index(name) for own in tables if name in own.columns}
+        return F.get("fields", map_values(target, places)).alias(name)
+
+    target = F.col("target_table")
+    columns = list(dict.fromkeys(name for table in tables for name in table.columns))
+    texts = split.where(target.isin([table.name for table in tables])).select(
+        *CSV_LINES.columns, MALFORMED, *map(text_of, columns)
     )
+    key = F.coalesce(*(F.when(target == table.name, F.col(table.key)) for table in tables))
     fault = first_label(
         {
             MALFORMED: F.col(MALFORMED),
             "invalid_field": F.col("invalid_fields") > 0,
-            "empty_key": F.col(table.key).isNull(),
+            "empty_key": key.isNull(),
             "failed_check": F.col("failed_check"),
         }
     )
-    return conform(texts, table.columns).withColumn("fault", fault).drop(MALFORMED, "failed_check")
+    typed = conform(texts, columns).withColumns({"key": key, "fault": fault})
+    return typed.drop(MALFORMED, "failed_check")

@@ -11,7 +11,6 @@ from shelfclock.delivery.conditions import (
     by_zone_hour,
     latest_readings,
     zone_hours,
-    zoned_orders,
 )
 from shelfclock.functions.clock import (
     HOURS_PER_DAY,
@@ -77,11 +76,11 @@ def conditions_gaps(readings: DataFrame, stores: DataFrame, orders: DataFrame) -
     zones = store_zones(stores)
     covered = by_zone_hour(readings).where(F.col("order_hour").between(0, HOURS_PER_DAY - 1))
     edges = zones.select("zone", F.explode(F.array(before, after)).alias("hour"))
-    placed = zoned_orders(orders, stores).select("zone", hour, F.lit(1).alias("order"))
+    placed = zone_hours(orders, stores).select("zone", hour, F.col("total_orders").alias("orders"))
     hours = (
         union_all([covered.select("zone", hour), edges, placed])
         .groupBy("zone", "hour")
-        .agg(F.count("order").alias("orders"), F.bool_or(F.col("order").isNull()).alias("covered"))
+        .agg(F.sum("orders").alias("orders"), F.bool_or(F.isnull("orders")).alias("covered"))
     )
 
     in_turn = Window.partitionBy("zone").orderBy("hour")

@@ -1,63 +1,124 @@
-"""Parquet tables that change in numbered batches.
+"""Partitioned Parquet tables that change in numbered batches.
 
-Every batch writes a folder of its own and touches no other. So a batch that is run again
-replaces only its own first attempt, and can read the table exactly as it stood before it.
-Readers never see a batch that broke off. A table takes one writer at a time.
+A batch adds a folder to each partition that it touches, and then leaves a mark that it finished.
+Readers see only marked folders, so never a batch that broke off. A batch that is run again takes
+the place of its first attempt, and can read the table exactly as it stood before it. A table takes
+one writer at a time.
 """
 
-from collections.abc import Sequence
+import re
+import secrets
+from collections.abc import Collection, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfclock.functions.numeric import sum_or_zero
+from shelfclock.functions.numeric import sum_or_zero, whole_quotient
 from shelfclock.operators.joins import join_summary, union_all
-from shelfclock.sources.filesystem import list_names
-from shelfclock.sources.parquet import is_written, read_tables, write_table
+from shelfclock.sources.filesystem import escape_glob, glob, list_names, remove, touch
+from shelfclock.sources.parquet import append_table, read_tables
 
-_PREFIX = "batch="
+MAX_ID_PARTS = 4096
+
+
+def by_date(name: str) -> Column:
+    """A partition for each date of a date or time column."""
+    return F.unix_date(F.col(name).cast("date"))
+
+
+def by_id_range(name: str, ids_per_part: int = 1 << 20) -> Column:
+    """A partition for each range of ids, of which a batch of recent rows touches few."""
+    return F.pmod(whole_quotient(F.col(name), ids_per_part), F.lit(MAX_ID_PARTS))
 
 
 class AppendTable:
-    """A table that only gains rows, kept as ``batch=N`` folders."""
+    """A table that only gains rows. ``part`` numbers a row's partition; by default there is one."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, part: Column | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._part = None if part is None else F.zeroifnull(part)
+        self._made: dict[tuple[int, int], str] = {}
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
+    def append(self, rows: DataFrame, batch: int, sort_by: Sequence[str] = ()) -> DataFrame:
         """Store a batch's rows, and return them as stored."""
-        return write_table(rows.to(self.schema), self._path(batch))
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, ascending."""
-        names = (name for name in list_names(self.spark, self.folder) if name.startswith(_PREFIX))
-        numbers = sorted(int(name.removeprefix(_PREFIX)) for name in names)
-        numbers = [number for number in numbers if before is None or number < before]
-        # A stream starts a batch only when the one before is done, so only the end needs a look.
-        while numbers and not is_written(self.spark, self._path(numbers[-1])):
-            numbers.pop()
-        return numbers
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all finished batches, or of those before a given one."""
-        return self.read_batches(self.batches(before))
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        return read_tables(self.spark, [self._path(batch) for batch in batches], self.schema)
-
-    def _path(self, batch: int) -> str:
-        return f"{self.folder}/{_PREFIX}{batch}"
+        attempt = f"{batch}_{len(self._marks())}_{secrets.token_hex(4)}"
+        rows = rows.to(self.schema).withColumns({"part": F.lit(0), "batch": F.lit(attempt)})
+        if self._part is not None:
+            rows = rows.withColumn("part", self._part).hint("rebalance", "part")
+        layout = ["part", "batch"]
+        append_table(rows.sortWithinPartitions(*layout, *sort_by), self.folder, layout)
+        touch(self.spark, f"{self.folder}/_finished/{attempt}")
+        folders = glob(self.spark, f"{escape_glob(self.folder)}/part=*/batch={attempt}")
+        for folder in folders:
+            self._made[int(re.findall(r"part=(-?\d+)", folder)[-1]), batch] = folder
+        return self.read_folders(folders)
+
+    def batches(self, before: int | None = None) -> dict[int, str]:
+        """The numbers of the finished batches, each with its last attempt."""
+        marks = sorted((*map(int, mark.split("_")[:2]), mark) for mark in self._marks())
+        return {batch: mark for batch, _, mark in marks if before is None or batch < before}
+
+    def parts_of(self, rows: DataFrame | None) -> list[int]:
+        """The partitions into which some rows fall; all that there are for None."""
+        if self._part is None:
+            return [0]
+        if rows is None:
+            names = list_names(self.spark, self.folder)
+            return [int(name.removeprefix("part=")) for name in names if name.startswith("part=")]
+        return rows.agg(F.collect_set(self._part)).first()[0]
+
+    def parts_written(self, batch: int) -> list[int]:
+        """The partitions to which this object has just appended a batch."""
+        return [part for part, written in self._made if written == batch]
+
+    def folders(self, parts: Iterable[int], before: int | None) -> dict[int, dict[int, str]]:
+        """For each of some partitions, the folder of each finished batch that touched it."""
+        finished = {f"batch={mark}": batch for batch, mark in self.batches(before).items()}
+        found = {}
+        for part in parts:
+            folder = f"{self.folder}/part={part}"
+            names = finished.keys() & list_names(self.spark, folder) if finished else ()
+            found[part] = {finished[name]: f"{folder}/{name}" for name in names}
+        return found
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or just those ``before`` a batch and in the partitions of the ``near`` ones."""
+        found = self.folders(self.parts_of(near), before).values()
+        return self.read_folders([folder for batches in found for folder in batches.values()])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        return read_tables(self.spark, list(map(escape_glob, folders)), self.schema)
+
+    def retire(self, part: int, before: int) -> None:
+        """Remove a partition's early batches, as far as this very object wrote them."""
+        for made in [key for key in self._made if key[0] == part and key[1] < before]:
+            remove(self.spark, self._made.pop(made))
+
+    def _marks(self) -> list[str]:
+        return list_names(self.spark, f"{self.folder}/_finished")
+
+
+class _Partition(NamedTuple):
+    """The batch and folder of a partition's latest snapshot, and the folders of later changes."""
+
+    since: int
+    snapshot: str | None
+    changes: list[str]
 
 
 class UpsertTable:
-    """A table with one row per key, kept as a snapshot and the changes since.
+    """A table with one row per key, each partition kept as a snapshot and the changes since.
 
-    A batch writes only the rows that it changes. After ``max_changes`` such batches, the next
-    writes a new snapshot, which keeps reads short. Folders older than the last two snapshots are
-    never read again and can be left to a retention rule.
+    A batch writes only the rows that it changes. A partition that has ``max_changes`` such batches
+    gets a new snapshot with the next, which keeps reads short. Its folders from before the previous
+    snapshot are never read again: those of the same run are removed, and those of earlier runs can
+    be left to a retention rule. ``part`` must depend on the keys alone.
     """
 
     def __init__(
@@ -66,25 +127,26 @@ class UpsertTable:
         folder: str,
         schema: StructType | str,
         keys: Sequence[str],
+        part: Column | None = None,
         max_changes: int = 16,
     ):
         self.keys = list(keys)
         self.max_changes = max_changes
-        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema)
+        self._snapshots = AppendTable(spark, f"{folder}/snapshots", schema, part)
         self.schema = self._snapshots.schema
         change_schema = StructType([*self.schema]).add("_deleted", "boolean").add("_batch", "long")
-        self._changes = AppendTable(spark, f"{folder}/changes", change_schema)
+        self._changes = AppendTable(spark, f"{folder}/changes", change_schema, part)
 
     def next_batch(self) -> int:
         """The number for a batch that no stream has numbered; 0 while the table is unwritten."""
-        snapshot, changes = self._current_batches(None)
-        return max([*snapshot, *changes], default=-1) + 1
+        return max([*self._snapshots.batches(), *self._changes.batches()], default=-1) + 1
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that stood before a given batch."""
-        snapshot, changes = self._current_batches(before)
-        rows = self._snapshots.read_batches(snapshot)
-        return self._apply(rows, self._changes.read_batches(changes)) if changes else rows
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows as they are or stood ``before`` a batch, in all partitions or those ``near``."""
+        parts = self._changes.parts_of(near) if self._snapshots.batches(before) else []
+        if near is None:
+            parts = {*parts, *self._snapshots.parts_of(None)}
+        return self._merge(self._current(parts, before, before).values())
 
     def upsert(self, rows: DataFrame, batch: int, deleted: Column | bool = False) -> DataFrame:
         """Insert or replace ``rows``, one per key; where ``deleted`` holds, take the key out.
@@ -93,35 +155,49 @@ class UpsertTable:
         """
         marked = rows.withColumns({"_deleted": F.lit(deleted), "_batch": F.lit(batch)})
         stays = ~F.col("_deleted")
-        snapshot, changes = self._current_batches(batch)
-        if not snapshot:
+        if not self._snapshots.batches(batch):
             return self._snapshots.append(marked.where(stays), batch)
         written = self._changes.append(marked, batch)
-        if len(changes) >= self.max_changes:
-            pending = self._changes.read_batches([*changes, batch])
-            merged = self._apply(self._snapshots.read_batches(snapshot), pending)
-            # In key order, the files' statistics let a lookup by key range skip most of them.
-            self._snapshots.append(merged.orderBy(self.keys), batch)
+        self._compact(batch)
         return written.where(stays).select(self.schema.names)
 
     def plus(self, deltas: DataFrame, batch: int) -> DataFrame:
         """The keys of ``deltas``, with its other columns summed onto those before the batch."""
         amounts = deltas.drop(*self.keys).columns
         touched = deltas.select(self.keys).distinct()
-        before = join_summary(self.read(before=batch), touched, self.keys, "left_semi")
+        before = join_summary(self.read(batch, near=deltas), touched, self.keys, "left_semi")
         return (
             union_all([before, deltas])
             .groupBy(self.keys)
             .agg(*(sum_or_zero(name).alias(name) for name in amounts))
         )
 
-    def _current_batches(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if any, and the batches of changes after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        since = max(snapshot, default=-1)
-        return snapshot, [batch for batch in self._changes.batches(before) if batch > since]
-
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _compact(self, batch: int) -> None:
+        """Give a snapshot to the partitions that a batch has taken beyond ``max_changes``."""
+        touched = self._current(self._changes.parts_written(batch), batch, batch + 1)
+        due = {part: own for part, own in touched.items() if len(own.changes) > self.max_changes}
+        if due:
+            # In key order, the files' statistics let a lookup by key range skip most of them.
+            self._snapshots.append(self._merge(due.values()), batch, sort_by=self.keys)
+        for part, own in due.items():
+            self._snapshots.retire(part, before=own.since)
+            self._changes.retire(part, before=own.since + 1)
+
+    def _current(
+        self, parts: Collection[int], snapshots_before: int | None, changes_before: int | None
+    ) -> dict[int, _Partition]:
+        changes, current = self._changes.folders(parts, changes_before), {}
+        for part, snapshots in self._snapshots.folders(parts, snapshots_before).items():
+            since = max(snapshots, default=-1)
+            later = [folder for batch, folder in changes[part].items() if batch > since]
+            current[part] = _Partition(since, snapshots.get(since), later)
+        return current
+
+    def _merge(self, partitions: Collection[_Partition]) -> DataFrame:
+        rows = self._snapshots.read_folders([own.snapshot for own in partitions if own.snapshot])
+        if not (folders := [folder for own in partitions for folder in own.changes]):
+            return rows
+        changes = self._changes.read_folders(folders)
         values = F.struct(*rows.drop(*self.keys).columns, "_deleted")
         latest = (
             changes.groupBy(self.keys)

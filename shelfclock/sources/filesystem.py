@@ -1,5 +1,6 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in filesystem.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files at any depth inside a folder, as sorted relative paths; none if it is missing."""
+    filesystem, location = _locate(spark, folder)
+    found = []
+    for entry in filesystem.listStatus(location) if filesystem.exists(location) else ():
+        name = entry.getPath().getName()
+        if entry.isDirectory():
+            found += (f"{name}/{inner}" for inner in list_files(spark, f"{folder}/{name}"))
+        else:
+            found.append(name)
+    return sorted(found)
+
+
+def escape_glob(path: str) -> str:
+    """A path as a pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
+    filesystem, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in filesystem.globStatus(location) or ()]
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder, which the caller must have made itself in this run."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
+
+
 def make_scratch_folder(spark: SparkSession, parent: str) -> str:
     """Create a new, uniquely named folder that is removed again when the application ends."""
     folder = f"{parent}/scratch-{uuid.uuid4().hex}"

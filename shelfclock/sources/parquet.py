@@ -1,9 +1,10 @@
 """Parquet tables: published results, and scratch tables in the cluster's shared folder."""
 
 import secrets
-import tempfile
 from collections.abc import Sequence
+from pathlib import Path
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -50,7 +51,7 @@ def is_written(spark: SparkSession, path: str) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it is then given a temporary folder.
+    Only a local session may leave it unset; the folder that Spark keeps for it then serves.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -58,8 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfclock-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(SparkFiles.getRootDirectory()).as_posix()}"
 
 
 def output_folder(spark: SparkSession, destination: str | None) -> str:

@@ -7,7 +7,7 @@ from shelfclock.functions.clock import wall_clock
 from shelfclock.functions.orders import LOAD_BOUNDS, is_placed
 from shelfclock.loading.order_changes import VERSION
 from shelfclock.operators.joins import union_all, within_range_of
-from shelfclock.sources.batch_tables import AppendTable, UpsertTable
+from shelfclock.sources.batch_tables import AppendTable, UpsertTable, by_date, by_id_range
 from shelfclock.streaming.live import LiveResult
 
 
@@ -25,7 +25,9 @@ class LoadAlerts(LiveResult):
         super().__init__(spark, folder)
         self._min_orders = min_orders
         placement = "order_id bigint, store_id bigint, order_time timestamp_ntz"
-        self._placements = AppendTable(spark, f"{folder}/placements", placement)
+        self._placements = AppendTable(
+            spark, f"{folder}/placements", placement, by_date("order_time")
+        )
         self._windows, self._alerts = (
             UpsertTable(
                 spark,
@@ -33,6 +35,7 @@ class LoadAlerts(LiveResult):
                 "store_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "
                 "placements bigint",
                 ["window_start", "window_end", "store_id"],
+                by_date("window_start"),
             )
             for name in ("windows", "alerts")
         )
@@ -41,7 +44,8 @@ class LoadAlerts(LiveResult):
         return updates.where(is_placed()).select(self._placements.schema.names)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        known = within_range_of(self._placements.read(before=batch), rows, "order_id")
+        rows = self.hold(rows)
+        known = within_range_of(self._placements.read(batch, near=rows), rows, "order_id")
         new = self._placements.append(rows.join(known, rows.columns, "left_anti").distinct(), batch)
         added = (
             new.groupBy("store_id", F.window("order_time", "60 minutes", "15 minutes"))
@@ -74,6 +78,7 @@ class OverdueAlerts(LiveResult):
             "order_id bigint, store_id bigint, deadline timestamp_ntz, "
             "confirmed_at timestamp_ntz, due boolean",
             ["order_id"],
+            by_id_range("order_id"),
         )
 
     def plan(self, updates: DataFrame) -> DataFrame:

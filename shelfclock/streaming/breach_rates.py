@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfclock.delivery.breach_rates import pooled_breach_rate, with_breach_rate
-from shelfclock.delivery.conditions import ZONE_HOUR, by_zone_hour, zoned_orders
-from shelfclock.functions.clock import is_one_of
+from shelfclock.delivery.conditions import ZONE_HOUR, by_zone_hour, zone_hours
 from shelfclock.functions.orders import is_breached
 from shelfclock.loading.order_changes import VERSION, superseding
 from shelfclock.operators.joins import union_all
 from shelfclock.operators.ranking import worst_first
-from shelfclock.sources.batch_tables import AppendTable, UpsertTable
+from shelfclock.sources.batch_tables import AppendTable, UpsertTable, by_date, by_id_range
 from shelfclock.streaming.live import LiveResult
 
 _COUNTS = ("total_orders", "open_orders", "breached_orders")
@@ -30,6 +29,7 @@ class StoreBreachRates(LiveResult):
             f"{folder}/orders",
             f"order_id bigint, changed_at timestamp_ntz, update_id bigint, {counts}",
             ["order_id"],
+            by_id_range("order_id"),
         )
         self._stores = UpsertTable(
             spark, f"{folder}/stores", f"{counts}, breach_rate_pct decimal(5,2)", ["store_id"]
@@ -45,7 +45,7 @@ class StoreBreachRates(LiveResult):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        changes = self.hold(superseding(rows, self._orders.read(before=batch)))
+        changes = self.hold(superseding(rows, self._orders.read(batch, near=rows)))
         self._orders.upsert(changes, batch)
 
         taken_back = changes.where(F.col("old").isNotNull()).select(
@@ -76,6 +76,7 @@ class TrafficBreachRates(LiveResult):
             f"{folder}/hours",
             "zone string, order_date date, order_hour int, traffic_level string, "
             f"{counts}, readings bigint",
+            by_date("order_date"),
         )
         self._rates = UpsertTable(
             spark,
@@ -85,18 +86,20 @@ class TrafficBreachRates(LiveResult):
         )
 
     def plan(self, orders: DataFrame, readings: DataFrame) -> DataFrame:
-        zoned = zoned_orders(orders, self._stores)
-        placed = zoned.select(*ZONE_HOUR, is_breached().alias("breached"))
-        return union_all([placed, by_zone_hour(readings).drop("weather")])
+        times = "order_time", "promised_delivery_time", "actual_delivery_time"
+        levels = by_zone_hour(readings).select(*ZONE_HOUR, "traffic_level")
+        return union_all([orders.select("store_id", *times), levels])
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        counts = rows.groupBy(*ZONE_HOUR, "traffic_level").agg(
-            F.count("breached").alias("total_orders"),
-            F.count_if("breached").alias("breached_orders"),
-            F.count("flag_id").alias("readings"),
-        )
-        dates = self._hours.append(counts, batch).agg(F.collect_set("order_date")).first()[0]
-        hours = self._hours.read().where(is_one_of(F.col("order_date"), dates))
+        # Only readings have a zone of their own, and only orders a store.
+        read = rows.dropna(subset="zone").groupBy(*ZONE_HOUR, "traffic_level")
+        counts = [
+            zone_hours(rows.drop(*ZONE_HOUR), self._stores),
+            read.agg(F.count("*").alias("readings")),
+        ]
+        counts = self.hold(union_all(counts))
+        self._hours.append(counts, batch)
+        hours = self._hours.read(near=counts)
         orders = hours.where(F.col("total_orders") > 0).drop("traffic_level", "readings")
         readings = (
             hours.where(F.col("readings") > 0)

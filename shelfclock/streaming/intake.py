@@ -17,8 +17,14 @@ from shelfclock.operators.joins import union_all
 from shelfclock.schema import CSV_LINES, STORED_TABLES, Table
 from shelfclock.session import side_by_side
 from shelfclock.sources.batch_tables import AppendTable, UpsertTable
+from shelfclock.sources.csv_files import read_csv_lines, sort_csv_files
+from shelfclock.sources.filesystem import absolute, escape_glob
 from shelfclock.streaming.live import LiveResult
 
+FILE_PARTITIONS = 32
+# Each batch of files numbers its lines within a range of its own.
+_LINES_PER_BATCH = 1 << 40
+
 
 class CsvIntake(LiveResult):
     """Stages sound lines as typed rows, quarantines the rest, and keeps a receipt per file.
@@ -32,8 +38,11 @@ class CsvIntake(LiveResult):
         file = "target_table string, file_name string"
         header = f"{file}, columns array<string>, places array<int>"
         refused = StructType([*CSV_LINES.schema]).add("reason", "string")
-        self._headers = AppendTable(spark, f"{folder}/headers", header)
-        self._early = AppendTable(spark, f"{folder}/early_lines", CSV_LINES.schema)
+        by_file = F.pmod(F.hash(*FILE), F.lit(FILE_PARTITIONS))
+        self._headers = UpsertTable(spark, f"{folder}/headers", header, FILE, by_file)
+        self._waiting = UpsertTable(
+            spark, f"{folder}/waiting_lines", CSV_LINES.schema, [*FILE, "line_no"], by_file
+        )
         self._refused = AppendTable(spark, f"{folder}/quarantine", refused)
         self._staging = {
             table: AppendTable(spark, f"{folder}/staging/{table.name}", table.schema)
@@ -45,27 +54,33 @@ class CsvIntake(LiveResult):
             f"{file}, data_lines bigint, malformed_lines bigint, faulty_lines bigint, "
             "staged_rows bigint",
             FILE,
+            by_file,
         )
 
     def plan(self, lines: DataFrame) -> DataFrame:
         return lines_for_stored_tables(lines)
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        # Stored in this order, each table's lines can be read without those of the others.
-        rows = self.hold(rows.sortWithinPartitions("target_table"))
-        new_headers = self._headers.append(file_headers(rows), batch)
-        headers = self._headers.read()
+        rows = self.hold(rows)
+        new_headers = self._headers.upsert(file_headers(rows), batch)
+        files = rows.select(*FILE).distinct()
+        headers = self._headers.read(near=rows).join(files, list(FILE), "left_semi")
+        headers = self.hold(headers, "headers")
         data = rows.where(is_data_line())
-        self._early.append(data.join(headers, list(FILE), "left_anti"), batch)
-        released = self._early.read(before=batch).join(new_headers, list(FILE), "left_semi")
+        early = data.join(headers, list(FILE), "left_anti")
+        waiting = self._waiting.read(batch, near=new_headers)
+        released = waiting.join(new_headers, list(FILE), "left_semi")
+        changes = union_all([early, released.withColumn("released", F.lit(True))])
+        self._waiting.upsert(changes, batch, deleted=F.isnotnull("released"))
+
         split = split_lines(data.unionByName(released), headers).where(F.col("columns").isNotNull())
+        typed = self.hold(typed_lines(split, *STORED_TABLES), "typed", ["target_table"])
 
-        def stage(table: Table) -> DataFrame:
-            own = self.hold(typed_lines(split, table), table.name)
-            self._staging[table].append(own.where(F.col("fault").isNull()), batch)
-            return own.select(*CSV_LINES.columns, "fault")
+        def stage(table: Table) -> None:
+            is_sound = (F.col("target_table") == table.name) & F.isnull("fault")
+            self._staging[table].append(typed.where(is_sound), batch)
 
-        typed = union_all(side_by_side(self.spark, stage, STORED_TABLES))
+        side_by_side(self.spark, stage, STORED_TABLES)
         refused = typed.where(F.col("fault").isNotNull()).withColumnRenamed("fault", "reason")
         self._refused.append(refused, batch)
         self._update_receipts(rows, typed, batch)
@@ -80,8 +95,8 @@ class CsvIntake(LiveResult):
 
     def quarantine(self) -> DataFrame:
         """The refused lines with their ``reason``, and those that still lack a header."""
-        waiting = self._early.read().join(self._headers.read(), list(FILE), "left_anti")
-        return self._refused.read().unionByName(waiting.withColumn("reason", F.lit(MALFORMED)))
+        waiting = self._waiting.read().withColumn("reason", F.lit(MALFORMED))
+        return self._refused.read().unionByName(waiting)
 
     def _update_receipts(self, landed: DataFrame, typed: DataFrame, batch: int) -> None:
         arrived = landed.groupBy(*FILE).agg(F.count_if(is_data_line()).alias("data_lines"))
@@ -92,3 +107,30 @@ class CsvIntake(LiveResult):
         receipts = self._receipts.plus(union_all([arrived, judged]), batch)
         unread = F.col("data_lines") - F.col("faulty_lines") - F.col("staged_rows")
         self._receipts.upsert(receipts.withColumn("malformed_lines", unread), batch)
+
+
+class CsvFileIntake(CsvIntake):
+    """The intake of whole CSV files that land in a folder, named as the loader expects them."""
+
+    def __init__(self, spark: SparkSession, folder: str, inbox: str):
+        super().__init__(spark, folder)
+        self._inbox = absolute(spark, str(inbox))
+
+    def arrivals(self, max_files_per_batch: int = 1000) -> DataFrame:
+        """The stream to follow: the path of each file, once."""
+        reader = self.spark.readStream.format("binaryFile").schema(
+            "path string, modificationTime timestamp, length long, content binary"
+        )
+        reader.options(
+            recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d"
+        )
+        return reader.load(escape_glob(self._inbox)).select("path")
+
+    def plan(self, arrivals: DataFrame) -> DataFrame:
+        return arrivals
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        paths = [row.path.removeprefix(f"{self._inbox}/") for row in rows.collect()]
+        if files := sort_csv_files(self._inbox, paths):
+            line_id = F.col("line_id") + batch * _LINES_PER_BATCH
+            super().apply(read_csv_lines(self.spark, files).withColumn("line_id", line_id), batch)

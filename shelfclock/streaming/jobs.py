@@ -12,7 +12,7 @@ from shelfclock.sources.parquet import output_folder
 from shelfclock.streaming.alerts import LoadAlerts, OverdueAlerts
 from shelfclock.streaming.archive import UpdateArchive
 from shelfclock.streaming.breach_rates import StoreBreachRates, TrafficBreachRates
-from shelfclock.streaming.intake import CsvIntake
+from shelfclock.streaming.intake import CsvFileIntake, CsvIntake
 from shelfclock.streaming.shifts import RiderShifts
 from shelfclock.streaming.stock import StockBalance
 
@@ -21,8 +21,11 @@ def stream_csv_intake(
     spark: SparkSession, data_dir: str, destination: str | None = None
 ) -> DataFrame:
     """Stage or quarantine each CSV line as it lands, and show the receipt of every file."""
-    intake = CsvIntake(spark, f"{output_folder(spark, destination)}/csv_intake")
-    return intake.catch_up(Dataset(spark, data_dir).stream(CSV_LINES))
+    data, folder = Dataset(spark, data_dir), output_folder(spark, destination)
+    if data.has(CSV_LINES):
+        return CsvIntake(spark, f"{folder}/csv_intake").catch_up(data.stream(CSV_LINES))
+    intake = CsvFileIntake(spark, f"{folder}/csv_file_intake", data_dir)
+    return intake.catch_up(intake.arrivals())
 
 
 def stream_update_archive(

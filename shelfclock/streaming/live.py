@@ -1,6 +1,7 @@
 """What all live results share: a checkpointed stream that is applied batch by batch."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -61,11 +62,13 @@ class LiveResult(ABC):
         self.start(*streams).awaitTermination()
         return self.read()
 
-    def hold(self, rows: DataFrame, name: str = "rows") -> DataFrame:
+    def hold(
+        self, rows: DataFrame, name: str = "rows", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Compute rows once for several uses within a batch, in place of the last batch's.
 
         They come back in the main session: a stream's own runs without adaptive execution.
         """
         path = f"{self.folder}/current_batch/{name}"
-        write_table(rows, path)
+        write_table(rows, path, partition_by)
         return read_tables(self.spark, [path], rows.schema)

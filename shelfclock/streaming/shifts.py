@@ -31,6 +31,7 @@ class RiderShifts(LiveResult):
             "rider_id bigint, shift_start timestamp_ntz, shift_end timestamp_ntz, "
             "total_orders bigint, breached_orders bigint",
             ["shift_start", "rider_id"],
+            part=F.year("shift_start") * 100 + F.month("shift_start"),
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:

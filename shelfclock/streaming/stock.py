@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from shelfclock.inventory.balance import PAIR, demand, supply
 from shelfclock.operators.joins import union_all, within_range_of
-from shelfclock.sources.batch_tables import UpsertTable
+from shelfclock.sources.batch_tables import UpsertTable, by_id_range
 from shelfclock.streaming.live import LiveResult
 
+STORES_PER_PARTITION = 64
+
 
 class StockBalance(LiveResult):
     """Totals per store and product, from streams of restocks and of lines of the static orders."""
@@ -21,6 +23,7 @@ class StockBalance(LiveResult):
             "store_id bigint, product_id bigint, total_stocked bigint, total_sold bigint, "
             "balance bigint",
             PAIR,
+            by_id_range("store_id", STORES_PER_PARTITION),
         )
 
     def plan(self, restocks: DataFrame, items: DataFrame) -> DataFrame:
@@ -29,11 +32,12 @@ class StockBalance(LiveResult):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        rows = self.hold(rows)
         # A stream-to-table join would shuffle all the orders for every batch.
         orders = within_range_of(self._orders, rows, "order_id")
         # Only restocks have a store of their own, and only lines have an order.
         moved = [supply(rows.dropna(subset=PAIR)), demand(rows.drop("store_id"), orders)]
-        totals = self._balances.plus(self.hold(union_all(moved)), batch)
+        totals = self._balances.plus(self.hold(union_all(moved), "moved"), batch)
         balance = F.col("total_stocked") - F.col("total_sold")
         self._balances.upsert(totals.withColumn("balance", balance), batch)
 

@@ -107,3 +107,12 @@ def test_lines_wait_for_their_header(spark, tmp_path):
     assert_rows(intake.staged(CUSTOMERS), [(12, "Ashby")])
     refused = intake.quarantine().select("line_no", "reason")
     assert_rows(refused, [(3, "invalid_field"), (4, "malformed")])
+
+
+def test_real_files_are_taken_in_once_each(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    inbox.mkdir()
+    for name, line in (("customers.csv", "1,Ashby"), ("customers week 2.CSV", "two,Brook")):
+        (inbox / name).write_text(f"customer_id,city\n{line}\n")
+        receipts = jobs.stream_csv_intake(spark, str(inbox), str(tmp_path / "out"))
+    assert_rows(receipts.drop("file_name"), [("customers", 1, 0, 0, 1), ("customers", 1, 0, 1, 0)])
