@@ -74,7 +74,7 @@ def expected_delivery(
     store_effects: DataFrame | None = None,
     formula: DelayFormula = DEFAULT_FORMULA,
 ) -> DataFrame:
-    """Add the delay components, ``expected_minutes`` and ``expected_delivery_time``.
+    """Add the delay components, ``expected_minutes`` to a tenth, and ``expected_delivery_time``.
 
     ``store_effects`` has one row of ``store_id`` and ``store_effect`` per store that is faster
     or slower than the rest, for instance from ``store_delay_calibration``. Others get 0.
@@ -84,9 +84,10 @@ def expected_delivery(
     else:
         effects = store_effects.select("store_id", "store_effect")
         scored = join_summary(enriched, effects, ["store_id"], "left").fillna({"store_effect": 0})
+    minutes = formula.minutes(F.col("store_effect")).cast("decimal(20,1)")
     return (
         scored.withColumns(formula.components())
-        .withColumn("expected_minutes", formula.minutes(F.col("store_effect")))
+        .withColumn("expected_minutes", minutes)
         .withColumn(
             "expected_delivery_time", add_minutes(F.col("order_time"), F.col("expected_minutes"))
         )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfclock.delivery import (
+    availability,
     breach_rates,
     congestion,
     customers,
@@ -117,7 +118,7 @@ def expected_delivery(
         "traffic_minutes",
         "rain_minutes",
         F.col("load_minutes").cast("decimal(20,1)"),
-        F.col("expected_minutes").cast("decimal(20,1)"),
+        "expected_minutes",
         "expected_delivery_time",
     )
 
@@ -151,6 +152,12 @@ def rider_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
     return riders.rider_efficiency(data.riders, data.orders)
 
 
+def rider_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the riders who were free when each order was placed, beside its wait for pick-up."""
+    data = Dataset(spark, data_dir)
+    return availability.rider_availability(data.orders, data.trips)
+
+
 def repeat_breach_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the customers who had three or more late orders in a row, for support to contact."""
     data = Dataset(spark, data_dir)

@@ -51,6 +51,7 @@ DOMAINS = {
     "flag_id": ID,
     "update_id": ID,
     "line_id": ID,
+    "trip_id": ID,
     "capacity": INTEGER,
     "shelf_life_days": INTEGER,
     "quantity": INTEGER,
@@ -69,6 +70,8 @@ DOMAINS = {
     "actual_delivery_time": TIME,
     "changed_at": TIME,
     "received_at": TIME,
+    "picked_up_at": TIME,
+    "returned_at": TIME,
     "city": Domain(StringType(), max_length=50),
     "zone": Domain(StringType(), max_length=50),
     "product_name": Domain(StringType(), max_length=100),
@@ -141,7 +144,10 @@ STORED_TABLES = (CUSTOMERS, STORES, PRODUCTS, RIDERS, RESTOCKS, ORDERS, ITEMS, R
 UPDATES = Table("order_updates", ("update_id", "changed_at", "received_at", *ORDERS.columns))
 CSV_LINES = Table("csv_lines", ("line_id", "target_table", "file_name", "line_no", "line_text"))
 
-ALL_TABLES = (*STORED_TABLES, UPDATES, CSV_LINES)
+# The log of riders leaving with an order and coming back, which is never loaded or exported.
+TRIPS = Table("rider_trips", ("trip_id", "order_id", "picked_up_at", "returned_at"))
+
+ALL_TABLES = (*STORED_TABLES, UPDATES, CSV_LINES, TRIPS)
 
 
 def parents_first(tables: Iterable[Table] = STORED_TABLES) -> list[list[Table]]:

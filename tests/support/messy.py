@@ -64,7 +64,7 @@ BAD_FIELDS = (
 
 
 def messy_tables(seed: int) -> dict[Table, list[dict]]:
-    """All ten tables. They keep their keys filled and unique, and nothing else."""
+    """All eleven tables. They keep their keys filled and unique, and nothing else."""
     random = Random(seed)
     tables = {table: _rows(random, table, size) for table, size in SIZES.items()}
     for restock in random.sample(tables[schema.RESTOCKS], 50):
@@ -72,7 +72,18 @@ def messy_tables(seed: int) -> dict[Table, list[dict]]:
     rush = datetime.combine(DAYS[2], datetime.min.time()) + timedelta(hours=2)
     for order in random.sample(tables[schema.ORDERS], 20):
         order.update(_times(random, rush), store_id=1)
-    return {**tables, schema.UPDATES: _updates(random), schema.CSV_LINES: _csv_lines(random)}
+    feeds = {schema.UPDATES: _updates(random), schema.CSV_LINES: _csv_lines(random)}
+    return {**tables, **feeds, schema.TRIPS: _trips(random, tables[schema.ORDERS])}
+
+
+def _trips(random: Random, orders: list[dict]) -> list[dict]:
+    trips = []
+    for order in random.choices([order for order in orders if order["order_time"]], k=300):
+        left = order["order_time"] + timedelta(minutes=random.choice((-15, 0, 0, 2.5, 15)))
+        away = timedelta(minutes=random.choice((*(-5, 0, 15, 15, 30, 44) * 8, 360, 3000)))
+        trip = {"order_id": order["order_id"], "picked_up_at": left, "returned_at": left + away}
+        trips.append({name: value for name, value in trip.items() if random.random() > 0.05})
+    return [*trips, {**trip, "order_id": 9999}]
 
 
 def _times(random: Random, hour: datetime) -> dict:
