@@ -4,16 +4,18 @@ import argparse
 import inspect
 import json
 from collections.abc import Iterator, Sequence
+from dataclasses import is_dataclass, replace
 from pathlib import Path
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfclock.jobs import AREAS, all_jobs, jobs_of
 from shelfclock.schema import ORDERS
 from shelfclock.session import build_session
-from shelfclock.sources.catalog import run_sql
 from shelfclock.sources.csv_files import write_csv
 from shelfclock.sources.dataset import Dataset
+from shelfclock.sources.sql_scripts import run_script
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -22,17 +24,37 @@ def main(argv: Sequence[str] | None = None) -> None:
     if arguments.command == "list":
         print("".join(_job_listing()), end="")
     elif arguments.command == "sql":
-        text = arguments.file.read_text(encoding="utf-8")
-        data = Dataset(_session(arguments), arguments.data)
-        _deliver(run_sql(data, text, aliases={"orders": ORDERS}), arguments)
+        _run_script(arguments)
     else:
-        job = all_jobs().get(arguments.job) or parser.error(f"no job is called {arguments.job}")
-        options = dict(arguments.options)
-        try:
-            inspect.signature(job).bind(None, arguments.data, **options)
-        except TypeError as error:
-            parser.error(f"{arguments.job} {error}")
-        _deliver(job(_session(arguments), arguments.data, **options), arguments)
+        _run_job(parser, arguments)
+
+
+def _run_script(arguments: argparse.Namespace) -> None:
+    """Deliver each statement's result; several are saved in folders named by their numbers."""
+    text = arguments.file.read_text(encoding="utf-8-sig")
+    data = Dataset(_session(arguments), arguments.data)
+    results = [result for result in run_script(data, text, {"orders": ORDERS}) if result.columns]
+    for result in results:
+        own_folder = f"/statement_{result.number}" if len(results) > 1 else ""
+        _deliver(result.rows(), arguments, own_folder)
+
+
+def _run_job(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None:
+    """Settings take a JSON object of the fields to change, and tables the path of Parquet files."""
+    job = all_jobs().get(arguments.job) or parser.error(f"no job is called {arguments.job}")
+    options, signature = dict(arguments.options), inspect.signature(job)
+    try:
+        signature.bind(None, arguments.data, **options)
+        for name, value in options.items():
+            if is_dataclass(default := signature.parameters[name].default):
+                options[name] = replace(default, **value)
+    except TypeError as error:
+        parser.error(f"{arguments.job} {error}")
+    spark = _session(arguments)
+    for name, value in options.items():
+        if DataFrame in get_args(signature.parameters[name].annotation):
+            options[name] = spark.read.parquet(value)
+    _deliver(job(spark, arguments.data, **options), arguments)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -48,12 +70,14 @@ def _parser() -> argparse.ArgumentParser:
         type=_option,
         action="append",
         default=[],
-        help="an option of the job, such as destination=/reports or k=50",
+        help="an option of the job: k=50, formula='{\"rain_minutes\": 6}', or a table's path",
     )
-    sql = commands.add_parser("sql", help="run a Spark SQL statement over the stored tables")
+    sql = commands.add_parser("sql", help="run a file of SQL statements over the stored tables")
     sql.add_argument("file", type=Path)
     for command in (run, sql):
-        command.add_argument("data", help="the folder of tables, or catalog:<database>")
+        command.add_argument(
+            "data", help="a folder of tables, bucketed:<folder>, catalog:<database> or a JDBC URL"
+        )
         command.add_argument("--master", help="the Spark master, unless spark-submit names it")
         command.add_argument(
             "--conf",
@@ -93,10 +117,10 @@ def _job_listing() -> Iterator[str]:
             yield f"      {inspect.getdoc(job).splitlines()[0]}\n"
 
 
-def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+def _deliver(result: DataFrame, arguments: argparse.Namespace, own_folder: str = "") -> None:
     if not arguments.save:
         result.show(arguments.rows, truncate=False)
     elif arguments.format == "csv":
-        write_csv(result, arguments.save, mode="errorifexists")
+        write_csv(result, arguments.save + own_folder, mode="errorifexists")
     else:
-        result.write.parquet(arguments.save)
+        result.write.parquet(arguments.save + own_folder)

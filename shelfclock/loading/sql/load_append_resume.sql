@@ -5,6 +5,6 @@ SELECT table_name AS target_table,
        count(*) FILTER (reason = 'already_stored') AS skipped_lines,
        count(*) FILTER (reason <> 'already_stored') AS rejected_lines,
        rows_before + appended_rows AS rows_after
-FROM {{register_tables}}
+FROM {{stored_row_counts}}
 LEFT JOIN {{verdicts_given_stored}} v ON v.target_table = table_name
 GROUP BY table_name, row_count

@@ -4,17 +4,16 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfclock.schema import ITEMS, ORDERS, STORED_TABLES, Table
 from shelfclock.session import side_by_side
-from shelfclock.sources.dataset import CATALOG_PREFIX, Dataset
-from shelfclock.sources.filesystem import absolute
+from shelfclock.sources.buckets import declare_table, write_bucketed
+from shelfclock.sources.dataset import BUCKETED_PREFIX, CATALOG_PREFIX, Dataset
 from shelfclock.sources.parquet import read_tables, scratch_folder
 
 
-def run_sql(data: Dataset, text: str, aliases: Mapping[str, Table] | None = None) -> DataFrame:
-    """Run a caller's SQL, in which each stored table is a temporary view under its own name.
+def create_views(data: Dataset, aliases: Mapping[str, Table] | None = None) -> None:
+    """Make each stored table a temporary view under its own name.
 
     ``aliases`` gives tables further names, such as ``{"orders": ORDERS}``, for SQL that was
     written against another database.
@@ -22,6 +21,11 @@ def run_sql(data: Dataset, text: str, aliases: Mapping[str, Table] | None = None
     names = {table.name: table for table in STORED_TABLES}
     for name, table in {**names, **(aliases or {})}.items():
         data.read(table).createOrReplaceTempView(name)
+
+
+def run_sql(data: Dataset, text: str, aliases: Mapping[str, Table] | None = None) -> DataFrame:
+    """Run one statement over the views of ``create_views``."""
+    create_views(data, aliases)
     return data.spark.sql(text)
 
 
@@ -41,30 +45,27 @@ def create_tables(data: Dataset, database: str, tables: Iterable[Table] = STORED
     """
     spark = data.spark
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name)", {"name": database})
-    declared = Dataset(spark, CATALOG_PREFIX + database)
     for table in tables:
         if not data.has(table):
             data.replace(table, read_tables(spark, [], table.schema))
-        if not declared.has(table):
-            path = absolute(spark, data.path(table))
-            spark.catalog.createTable(f"{database}.{table.name}", path, "parquet", table.schema)
-    return declared
+        declare_table(spark, f"{database}.{table.name}", table, data.path(table))
+    return Dataset(spark, CATALOG_PREFIX + database)
 
 
-def bucket_by_order(source: Dataset, folder: str, database: str, buckets: int) -> Dataset:
-    """Declare the stored tables, with copies of the orders and lines bucketed by ``order_id``.
+def bucket_by_order(source: Dataset, folder: str, buckets: int) -> Dataset:
+    """Copy the stored tables to a folder, with the orders and lines bucketed by ``order_id``.
 
-    Giving each line its order's store is the largest shuffle of every stock report. Over the
-    returned database that join needs none, as long as no single order fills a whole bucket.
+    Giving each line its order's store is the largest shuffle of every stock report. Over
+    ``bucketed:<folder>`` that join needs none, in this session or a later one, as long as no
+    single order fills a whole bucket.
     """
-    bucketed = (ORDERS, ITEMS)
-    declared = create_tables(source, database, set(STORED_TABLES).difference(bucketed))
+    target = Dataset(source.spark, BUCKETED_PREFIX + folder)
 
-    def write(table: Table) -> None:
-        rows = source.read(table).withColumn("bucket", F.pmod(F.hash("order_id"), F.lit(buckets)))
-        writer = rows.hint("rebalance", "bucket").drop("bucket").write.bucketBy(buckets, "order_id")
-        path = absolute(source.spark, Dataset(source.spark, folder).path(table))
-        writer.saveAsTable(f"{database}.{table.name}", "parquet", "overwrite", path=path)
+    def copy(table: Table) -> None:
+        if table in (ORDERS, ITEMS):
+            write_bucketed(source.read(table), target.path(table), buckets)
+        else:
+            target.replace(table, source.read(table))
 
-    side_by_side(source.spark, write, bucketed)
-    return declared
+    side_by_side(source.spark, copy, STORED_TABLES)
+    return target

@@ -1,20 +1,29 @@
-"""Tables in a relational database, reached over JDBC."""
+"""Tables in a relational database, reached over JDBC.
 
-from collections.abc import Mapping
+Times travel as text in both directions. As JDBC timestamps they would pass through the JVM's time
+zone, which has no room for the hour that daylight saving skips. Derby does that to batched inserts
+all the same; ``export_to_database`` notices it.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from shelfclock.schema import Table
+from shelfclock.schema import DOMAINS, TIME, Table
 from shelfclock.session import is_local
-from shelfclock.sources.parquet import read_tables, scratch_folder
+from shelfclock.sources.parquet import scratch_folder
 
 BATCH_ROWS = 5000
+CONNECTIONS = 8
 MAX_ATTEMPTS = 10
+# The length of a text column whose declared length is not to be enforced.
+WIDE_TEXT = 32_000
 
 # In bytes. By default Derby starts a new log file after every megabyte.
 _DERBY_BULK_SETTINGS = {
@@ -23,6 +32,11 @@ _DERBY_BULK_SETTINGS = {
     "derby.storage.logSwitchInterval": 1 << 24,
     "derby.storage.checkpointInterval": 1 << 27,
 }
+# Derby measures text in UTF-16 units, of which an emoji takes two. Replacing each character by a
+# letter, with a function from Spark's class path, lets a check count characters instead.
+_DERBY_REPLACE = """CREATE FUNCTION {name} (body VARCHAR(32000), old_text CHAR(1), new_text CHAR(1))
+    RETURNS VARCHAR(32000) LANGUAGE JAVA PARAMETER STYLE JAVA NO SQL DETERMINISTIC
+    EXTERNAL NAME 'org.apache.commons.lang3.RegExUtils.replacePattern'"""
 
 
 @dataclass(frozen=True)
@@ -32,9 +46,21 @@ class Database:
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
+    connections: int = CONNECTIONS
     batch_rows: int = BATCH_ROWS
 
+    @classmethod
+    def or_embedded(
+        cls,
+        spark: SparkSession,
+        url: str | None,
+        options: Mapping[str, str] | None = None,
+        connections: int = CONNECTIONS,
+    ) -> "Database":
+        """The database at ``url`` if there is one. ``numPartitions`` also sets the connections."""
+        connections = int((options or {}).get("numPartitions", connections))
+        return cls(spark, url or cls.embedded(spark).url, options or {}, connections)
+
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Database":
         """A new Derby database inside this process, for trial runs in a local session."""
@@ -46,22 +72,46 @@ class Database:
             spark._jvm.System.setProperty(name, str(value))
         return cls(spark, f"jdbc:derby:{folder}/database;create=true")
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def has(self, table: Table) -> bool:
-        """Whether the table can be read."""
-        try:
-            self._reader().load(dbtable=table.name)
-        except (Py4JJavaError, PySparkException):
-            return False
-        return True
-
-    def create(self, table: Table) -> None:
-        """Create a table with its column types and primary key, unless it exists."""
+        """Whether the table exists. A database that cannot be reached is an error."""
+        with closing(self._connect()) as connection:
+            about = connection.getMetaData()
+            name = table.name.upper() if about.storesUpperCaseIdentifiers() else table.name
+            found = about.getTables(connection.getCatalog(), connection.getSchema(), name, None)
+            return found.next()
+
+    def create(self, table: Table, checks: bool = True, references: bool = False) -> None:
+        """Create a table with its column types and primary key, unless it exists.
+
+        With ``checks`` the database enforces text lengths, ranges and allowed values, and with
+        ``references`` the foreign keys, whose tables must exist.
+        """
         if self.has(table):
             return
-        # A constant makes the key column NOT NULL, as a primary key has to be.
-        blank = read_tables(self.spark, [], table.schema)
-        self._writer(blank.withColumn(table.key, F.lit(0).cast("long")), table).save()
-        self._execute(f"ALTER TABLE {table.name} ADD PRIMARY KEY ({self._quote(table.key)})")
+        replacer = f"replace_in_{table.name}"
+        parts = [self._declaration(name, checks, replacer) for name in table.columns]
+        parts[0] += " NOT NULL PRIMARY KEY"
+        for parent in table.parents if references else ():
+            key = self._quote(parent.key)
+            parts.append(f"FOREIGN KEY ({key}) REFERENCES {parent.name} ({key})")
+        statement = f"CREATE TABLE {table.name} ({', '.join(parts)})"
+        helpers = [_DERBY_REPLACE.format(name=replacer)] if replacer in statement else []
+        self.execute(*helpers, statement)
+
+    def execute(self, *statements: str) -> None:
+        """Run statements that return no rows, as one transaction."""
+        with closing(self._connect()) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Insert, in batches, the rows whose key the table does not hold yet.
@@ -74,7 +124,8 @@ class Database:
         for attempt in range(1, MAX_ATTEMPTS + 1):
             new = rows.join(self.read(table), table.key, "left_anti") if stored else rows
             try:
-                self._writer(new.to(table.schema), table).save(mode="append")
+                for part in self._bindable(new.to(table.schema)):
+                    self._writer(part, table).save(mode="append")
                 return
             except Py4JJavaError:
                 stored_before, stored = stored, self._count(table)
@@ -84,16 +135,55 @@ class Database:
     def read(self, table: Table) -> DataFrame:
         """Scan a table under its declared types, over several connections by key range."""
         low, high = self._key_range(table)
+        columns = ", ".join(f"{self._selection(n)} AS {self._quote(n)}" for n in table.columns)
         reader = self._reader().options(
-            dbtable=table.name,
+            dbtable=f"(SELECT {columns} FROM {table.name}) selected",
             partitionColumn=table.key,
             lowerBound=low,
             upperBound=high,
-            numPartitions=max(1, min(self.max_connections, (high - low) // self.batch_rows)),
+            numPartitions=max(1, min(self.connections, (high - low) // self.batch_rows)),
             fetchsize=self.batch_rows,
-            preferTimestampNTZ=True,
         )
-        return reader.load().to(table.schema)
+        return reader.load().select(*(F.col(n).cast(DOMAINS[n].type) for n in table.columns))
+
+    def _declaration(self, name: str, checks: bool, replacer: str) -> str:
+        column, domain = self._quote(name), DOMAINS[name]
+        kind, rules = "TIMESTAMP" if domain == TIME else domain.type.simpleString().upper(), []
+        if length := domain.max_length:
+            kind = f"VARCHAR({length if checks else WIDE_TEXT})"
+        if length and checks and self.is_derby:
+            kind = f"VARCHAR({2 * length})"
+            rules.append(f"LENGTH({replacer}({column}, '.', 'x')) <= {length}")
+        if domain.bounds:
+            rules.append(f"{column} BETWEEN {domain.bounds[0]} AND {domain.bounds[1]}")
+        if domain.allowed:
+            # In some databases, equality would overlook trailing spaces.
+            rules.append(" OR ".join(f"{column} LIKE '{value}'" for value in domain.allowed))
+        return " ".join([column, kind, *(f"CHECK ({rule})" for rule in rules if checks)])
+
+    def _selection(self, name: str) -> str:
+        column = self._quote(name)
+        if DOMAINS[name] != TIME:
+            return column
+        text = f"CAST({column} AS CHAR(29))"
+        if not self.is_derby:
+            return text
+        # Derby stores the fields of a time as given, but spells it out by way of the JVM's zone.
+        clock = f"RTRIM(CHAR(HOUR({column}))) || ':' || RTRIM(CHAR(MINUTE({column})))"
+        return f"SUBSTR({text}, 1, 11) || {clock} || SUBSTR({text}, 17)"
+
+    def _bindable(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """The rows with their times as text, in as many parts as the database needs."""
+        times = [field.name for field in rows.schema if field.dataType == TIME.type]
+        rows = rows.withColumns({name: F.col(name).cast("string") for name in times})
+        texts = [field.name for field in rows.schema if field.dataType == StringType()]
+        if not (self.is_derby and texts):
+            yield rows
+            return
+        # Spark binds a null text as a CLOB, which Derby refuses; a column left out is null too.
+        nulls = F.concat_ws(",", *(F.when(F.isnull(name), name) for name in texts))
+        for (left_out,) in rows.select(nulls).distinct().collect():
+            yield rows.where(nulls == left_out).drop(*left_out.split(","))
 
     def _count(self, table: Table) -> int:
         return self._reader().load(query=f"SELECT COUNT(*) AS total FROM {table.name}").first()[0]
@@ -104,29 +194,27 @@ class Database:
         low, high = self._reader().load(query=query).first()
         return low or 0, high or 0
 
+    def _settings(self) -> dict[str, str]:
+        # PostgreSQL takes text for a time only if it is sent without a type.
+        untyped = {"stringtype": "unspecified"} if self.url.startswith("jdbc:postgresql:") else {}
+        return {**untyped, **self.options, "url": self.url}
+
     def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**self.options, url=self.url)
+        return self.spark.read.format("jdbc").options(**self._settings())
 
     def _writer(self, rows: DataFrame, table: Table) -> DataFrameWriter:
-        return rows.write.format("jdbc").options(
-            **self.options,
-            url=self.url,
-            dbtable=table.name,
-            batchsize=self.batch_rows,
-            numPartitions=self.max_connections,
+        writer = rows.write.format("jdbc").options(**self._settings())
+        return writer.options(
+            dbtable=table.name, batchsize=self.batch_rows, numPartitions=self.connections
         )
 
     def _quote(self, column: str) -> str:
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(column)
 
-    def _execute(self, statement: str) -> None:
+    def _connect(self):
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.options.items():
-            properties.setProperty(name, value)
-        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+            properties.setProperty(name, str(value))
+        return jvm.java.sql.DriverManager.getConnection(self.url, properties)

@@ -1,28 +1,31 @@
 """A folder holding the service's tables, each as ``<table name>.parquet``."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfclock import schema
 from shelfclock.schema import Table
-from shelfclock.sources.filesystem import exists
+from shelfclock.sources.buckets import read_bucketed
+from shelfclock.sources.database import Database
+from shelfclock.sources.filesystem import escape_glob, exists
 from shelfclock.sources.parquet import append_table, write_table
 
 CATALOG_PREFIX = "catalog:"
+BUCKETED_PREFIX = "bucketed:"
 
 
 @dataclass(frozen=True)
 class Dataset:
     """Reads and writes the tables of one folder under their declared schemas.
 
-    A table may be a single Parquet file or a folder of them. In place of a folder,
-    ``catalog:<database>`` names a database of Spark's catalog, whose tables are only read.
+    A table may be a single Parquet file or a folder of them. For reading, the place of a folder
+    can be taken by ``bucketed:<folder>`` for one that ``bucket_by_order`` wrote, by
+    ``catalog:<database>`` for a database of Spark's catalog, and by a JDBC URL or a ``Database``.
     """
 
     spark: SparkSession
-    folder: str
+    folder: str | Database
 
     @property
     def database(self) -> str | None:
@@ -30,25 +33,36 @@ class Dataset:
         name = str(self.folder)
         return name.removeprefix(CATALOG_PREFIX) if name.startswith(CATALOG_PREFIX) else None
 
+    @property
+    def jdbc(self) -> Database | None:
+        """The relational database that holds the tables, if they are not in a folder."""
+        if str(self.folder).startswith("jdbc:"):
+            return Database(self.spark, self.folder)
+        return self.folder if isinstance(self.folder, Database) else None
+
     def path(self, table: Table) -> str:
-        if self.database:
-            raise ValueError(f"{self.folder} can be read, but this step needs a folder")
-        return f"{self.folder}/{table.name}.parquet"
+        if self.database or self.jdbc:
+            raise ValueError("a database can be read, but this step needs a folder")
+        return f"{str(self.folder).removeprefix(BUCKETED_PREFIX)}/{table.name}.parquet"
 
     def has(self, table: Table) -> bool:
         if self.database:
             return self.spark.catalog.tableExists(f"{self.database}.{table.name}")
-        return exists(self.spark, self.path(table))
+        return self.jdbc.has(table) if self.jdbc else exists(self.spark, self.path(table))
 
     def read(self, table: Table) -> DataFrame:
+        if self.jdbc:
+            return self.jdbc.read(table)
         if self.database:
             return self.spark.table(f"{self.database}.{table.name}").to(table.schema)
+        if str(self.folder).startswith(BUCKETED_PREFIX):
+            return read_bucketed(self.spark, table, self.path(table))
         return self.spark.read.schema(table.schema).parquet(self.path(table))
 
     def stream(self, table: Table, max_files_per_batch: int = 1000) -> DataFrame:
         """The table as a stream that takes in each of its files once, as they land."""
         # Spark streams a folder or a glob; this glob also matches a table that is one file.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(self.folder))
+        folder = escape_glob(str(self.folder))
         return (
             self.spark.readStream.schema(table.schema)
             .option("maxFilesPerTrigger", max_files_per_batch)
@@ -106,3 +120,7 @@ class Dataset:
     @property
     def csv_lines(self) -> DataFrame:
         return self.read(schema.CSV_LINES)
+
+    @property
+    def trips(self) -> DataFrame:
+        return self.read(schema.TRIPS)

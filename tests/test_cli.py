@@ -1,9 +1,13 @@
+from datetime import timedelta
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from shelfclock.cli import main
 from shelfclock.jobs import all_jobs
+from shelfclock.schema import ITEMS, ORDERS, PRODUCTS
 from shelfclock.sources.csv_files import read_csv
+from tests.support.tables import NOON, order, write_tables
 
 
 def test_the_list_names_every_job(capsys):
@@ -27,8 +31,39 @@ def test_sql_from_a_file_is_shown(spark, messy_dir, tmp_path, capsys):
     assert "|400|" in capsys.readouterr().out
 
 
+def test_each_statement_of_a_file_is_saved_under_its_number(spark, messy_dir, tmp_path):
+    (tmp_path / "three.sql").write_text("FROM orders;\n-- Next; riders\nFROM riders;\nSELECT ';'")
+    main(["sql", str(tmp_path / "three.sql"), messy_dir, "--save", str(tmp_path / "out")])
+    saved = [spark.read.parquet(f"{tmp_path}/out/statement_{number}") for number in (1, 2, 3)]
+    assert [rows.count() for rows in saved] == [400, 12, 1]
+
+
+def test_settings_are_given_as_json_and_tables_by_their_path(spark, tmp_path):
+    tables = {
+        ORDERS: [order()],
+        ITEMS: [{"order_id": 1, "product_id": 1, "quantity": 9}],
+        PRODUCTS: [{"unit_cost": 1, "price": 9}],
+    }
+    data, effects = write_tables(tmp_path / "data", tables), str(tmp_path / "effects")
+    spark.sql("SELECT 1L AS store_id, 1.26 AS store_effect").write.parquet(effects)
+
+    def run(job: str, *options: str):
+        main(["run", job, data, f"--save={tmp_path}/{job}", *(f"--set={one}" for one in options)])
+        return spark.read.parquet(f"{tmp_path}/{job}").first()
+
+    estimate = run("expected_delivery", 'formula={"base_minutes": 20}', f"store_effects={effects}")
+    assert str(estimate.expected_minutes) == "24.3"
+    assert estimate.expected_delivery_time == NOON + timedelta(minutes=24.3)
+    assert run("restock_policy_search", 'search={"gaps": [4], "covers": [1]}').gap_days == 4
+
+
 @pytest.mark.parametrize(
-    "arguments", [["no_such_job", "data"], ["top_overstocked", "data", "--set", "colour=red"]]
+    "arguments",
+    [
+        ["no_such_job", "data"],
+        ["top_overstocked", "data", "--set", "colour=red"],
+        ["expected_delivery", "data", "--set", "formula=7"],
+    ],
 )
 def test_a_mistaken_command_is_refused(arguments):
     with pytest.raises(SystemExit):

@@ -5,7 +5,7 @@ import re
 from shelfclock.delivery import jobs as delivery
 from shelfclock.inventory import jobs as inventory
 from shelfclock.jobs import all_jobs, sql_definitions
-from shelfclock.loading.jobs import bucket_tables
+from shelfclock.loading.jobs import bucket_tables, load_dataset, register_tables
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import plan_of
 
@@ -42,3 +42,42 @@ def test_bucketed_lines_and_orders_join_without_a_shuffle(spark, messy_dir, tmp_
     report = inventory.stock_status(spark, "catalog:bucketed")
     assert "hashpartitioning(order_id" not in plan_of(report)
     assert_matches_sql(report, sql_definitions()["stock_status"], messy_dir)
+
+
+def test_buckets_outlive_the_catalog_that_they_were_written_in(
+    spark, messy_dir, tmp_path, as_if_large
+):
+    totals = bucket_tables(spark, messy_dir, str(tmp_path), buckets=4)
+    assert_matches_sql(totals.drop("data"), sql_definitions()["database_export"], messy_dir)
+    data = totals.first().data
+    for table in spark.catalog.listTables(pattern="shelfclock_*"):
+        spark.sql(f"DROP TABLE {table.name}")
+    report = inventory.stock_status(spark, data)
+    assert "hashpartitioning(order_id" not in plan_of(report)
+    assert_matches_sql(report, sql_definitions()["stock_status"], messy_dir)
+
+
+def test_registered_tables_are_found_under_the_name_that_is_returned(spark, messy_dir):
+    counts = register_tables(spark, messy_dir)
+    assert_matches_sql(counts.drop("database"), "FROM {{stored_row_counts}}", messy_dir)
+    assert spark.table(f"{counts.first().database}.delivery_orders").count() == 400
+
+
+def test_orders_are_summed_before_they_meet_their_stores(spark, messy_dir, as_if_large):
+    plan = plan_of(delivery.breach_rate_by_traffic(spark, messy_dir))
+    below_last_shuffle = plan.partition("FileScan parquet [store_id")[0].rpartition("Exchange")[2]
+    assert "partial_count" in below_last_shuffle and "Join" not in below_last_shuffle
+
+
+def test_a_restock_plan_sends_its_few_products_to_the_stores(spark, messy_dir):
+    assert "BroadcastHashJoin [_down" in plan_of(inventory.restock_plan(spark, messy_dir))
+
+
+def test_a_load_needs_few_spark_jobs(spark, messy_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "load")
+    try:
+        load_dataset(spark, messy_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert 8 < len(context.statusTracker().getJobIdsForGroup("load")) <= 49

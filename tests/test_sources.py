@@ -1,12 +1,14 @@
 import itertools
 import os
 from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from shelfclock.loading.exports import export_csv, export_to_database
+from shelfclock.delivery.jobs import breach_rate_by_store
+from shelfclock.loading.exports import ExportMismatch, export_csv, export_to_database
 from shelfclock.schema import CUSTOMERS, ORDERS, STORED_TABLES, STORES
 from shelfclock.session import small_table
 from shelfclock.sources import database, parquet
@@ -15,8 +17,9 @@ from shelfclock.sources.catalog import create_tables, run_sql
 from shelfclock.sources.csv_files import read_csv, write_csv
 from shelfclock.sources.database import Database
 from shelfclock.sources.dataset import Dataset
+from shelfclock.sources.sql_scripts import StatementFailed, run_script, split_statements
 from tests.support.compare import assert_rows, rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, order
 
 
 def test_a_csv_export_replaces_the_last_without_loss(spark, realistic_dir, messy_dir, tmp_path):
@@ -49,7 +52,8 @@ def test_a_database_export_reads_back_equal_and_completes_a_partial_one(spark, m
     source, target = Dataset(spark, messy_dir), replace(Database.embedded(spark), batch_rows=50)
     target.create(ORDERS)
     target.append(ORDERS, source.orders.where("order_id < 100"))
-    for table, exported in export_to_database(source, target).items():
+    read_back = export_to_database(source.stored_tables(), target, checks=False)
+    for table, exported in read_back.items():
         assert exported.dtypes == source.read(table).dtypes
         assert_rows(exported, rows_of(source.read(table)))
 
@@ -75,6 +79,56 @@ def test_a_database_refuses_a_repeated_key(spark):
         target.append(CUSTOMERS, frame(spark, CUSTOMERS, [{"customer_id": 1}] * 2).coalesce(1))
 
 
+def test_a_database_enforces_lengths_checks_and_references(spark):
+    target = Database.embedded(spark)
+    for table in STORED_TABLES:
+        target.create(table, references=True)
+    target.execute(f"INSERT INTO customers VALUES (1, '{'🍞' * 50}'), (2, NULL)")
+    for row in (
+        f"customers VALUES (3, '{'x' * 51}')",
+        "riders VALUES (1, 77, NULL)",
+        "weather_traffic_flags VALUES (1, NULL, NULL, 24, NULL, NULL)",
+        "weather_traffic_flags VALUES (1, NULL, NULL, NULL, 'jam', NULL)",
+        "weather_traffic_flags VALUES (1, NULL, NULL, NULL, 'low ', NULL)",
+    ):
+        with pytest.raises(Py4JJavaError, match="constraint"):
+            target.execute(f"INSERT INTO {row}")
+    elsewhere = Database(spark, "jdbc:postgresql:shop")
+    assert elsewhere._declaration("city", True, "") == '"city" VARCHAR(50)'
+
+
+def test_daylight_saving_in_the_jvm_shifts_no_time_unnoticed(spark):
+    repeated, skipped = datetime(2025, 11, 2, 1, 5, 0, 1), datetime(2025, 3, 9, 2, 30)
+    orders = frame(spark, ORDERS, map(order, [repeated, datetime(1500, 1, 1), skipped]))
+    kept, zones = orders.where("order_id < 3"), spark._jvm.java.util.TimeZone
+    own_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    try:
+        target = Database.or_embedded(spark, None, {"numPartitions": "20"})
+        assert_rows(export_to_database({ORDERS: kept}, target)[ORDERS], rows_of(kept))
+        with pytest.raises(ExportMismatch, match="1 rows"):
+            export_to_database({ORDERS: orders}, target)
+    finally:
+        zones.setDefault(own_zone)
+    assert target.connections == 20
+    assert_rows(target.read(ORDERS).where("order_id < 3"), rows_of(kept))
+
+
+def test_a_report_reads_a_database_and_an_export_notices_a_change_there(spark):
+    target, tables = Database.embedded(spark), {ORDERS: frame(spark, ORDERS, [order(minutes=20)])}
+    export_to_database(tables, target)
+    assert_rows(breach_rate_by_store(spark, target), [(1, 1, 1, 100)])
+    target.execute('UPDATE delivery_orders SET "store_id" = 2')
+    assert_rows(breach_rate_by_store(spark, target.url), [(2, 1, 1, 100)])
+    with pytest.raises(ExportMismatch):
+        export_to_database(tables, target)
+
+
+def test_a_database_that_cannot_be_reached_is_not_taken_for_an_empty_one(spark):
+    with pytest.raises(Py4JJavaError):
+        Database(spark, "jdbc:example://nowhere").has(ORDERS)
+
+
 def test_a_database_never_shows_its_login(spark):
     # The password is made up for the test.
     target = Database(spark, "jdbc:example://host?password=sesame", {"password": "sesame"})
@@ -119,12 +173,33 @@ def test_sql_may_use_an_alias_and_postgres_spellings(spark, messy, messy_dir):
     assert_rows(counted, [(len(messy[ORDERS]),)])
 
 
+def test_only_bare_semicolons_end_a_statement():
+    statements = [
+        r"SELECT 'a;''b\';', r'\', `c;` -- d; it's" + "\n",
+        ' /* e; /* f; */ g; */ SELECT "h;"',
+        "SELECT 1",
+    ]
+    for separator in (";", ";;", "; -- nothing\n; /* at all */ ;"):
+        assert list(split_statements(separator.join(statements))) == statements
+        assert list(split_statements(separator.join([*statements, "\n"]))) == statements
+
+
+def test_a_script_keeps_each_results_order_and_names_the_statement_that_fails(spark, messy_dir):
+    script = """CREATE OR REPLACE TEMP VIEW numbers AS SELECT id FROM range(0, 500, 1, 4);
+                SELECT id AS n, NULL AS n FROM numbers ORDER BY id % 2, id DESC"""
+    _, result = run_script(Dataset(spark, messy_dir), script)
+    expected = [(n, None) for n in (*range(498, -1, -2), *range(499, 0, -2))]
+    assert result.rows().columns == ["n", "n"] and result.rows().collect() == expected
+    with pytest.raises(StatementFailed, match="statement 2 "):
+        run_script(Dataset(spark, messy_dir), "SELECT 1; SELECT 1 / id FROM range(2); nonsense")
+
+
 def test_a_batch_that_broke_off_is_not_read(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), "id bigint")
     table.append(spark.range(2), 0)
     table.append(spark.range(5, 6), 1)
     assert_rows(table.read(before=1), [(0,), (1,)])
-    (tmp_path / "batch=1/_SUCCESS").unlink()
+    next(tmp_path.glob("_finished/1_*")).unlink()
     assert_rows(table.read(), [(0,), (1,)])
 
 
@@ -140,8 +215,22 @@ def test_upserts_and_deletes_survive_snapshots_and_repeats(spark, tmp_path):
         assert_rows(table.read(), current.items())
 
     # Two snapshots in a row that broke off are both passed over.
-    (tmp_path / "snapshots/batch=2/_SUCCESS").unlink()
-    for part in tmp_path.glob("snapshots/batch=2/part-*"):
-        part.unlink()
-    (tmp_path / "snapshots/batch=3").mkdir()
+    for pattern in ("snapshots/_finished/2_*", "snapshots/part=0/batch=2_*/part-*"):
+        assert [file.unlink() for file in tmp_path.glob(pattern)]
+    (tmp_path / "snapshots/part=0/batch=3_9_0").mkdir()
     assert_rows(table.read(), current.items())
+
+
+def test_a_batch_reads_and_rewrites_no_partition_that_it_does_not_touch(spark, tmp_path):
+    schema = "key int, value bigint"
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], F.col("key") % 2, max_changes=0)
+    table.upsert(small_table(spark, [(1, 10), (2, 20), (3, 30)], schema), 0)
+    untouched, delta = set(tmp_path.glob("*/part=0/*/*")), small_table(spark, [(1, 1)], schema)
+    for batch in range(1, 5):
+        totals = table.plus(delta, batch)
+        assert totals.inputFiles() and all("/part=1/" in file for file in totals.inputFiles())
+        table.upsert(totals, batch)
+    assert set(tmp_path.glob("*/part=0/*/*")) == untouched
+    assert len(list(tmp_path.glob("snapshots/part=1/*"))) == 2
+    assert_rows(table.read(), [(1, 14), (2, 20), (3, 30)])
+    assert_rows(table.read(before=4), [(1, 13), (2, 20), (3, 30)])
