@@ -1,5 +1,7 @@
 """The corpus jobs. Each applies one operator to a whole table of a data folder."""
 
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,11 @@ def read_table(spark: SparkSession, sf_dir: str, name: str = "documents") -> Dat
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def sql_definition(name: str) -> str:
+    """A DuckDB statement from ``sql/``, which states plainly what a job's exact columns hold."""
+    return files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
+
+
 def training_mix(docs: DataFrame) -> Mix:
     """One and a half times the corpus, with weights 5, 2, 1 in turn and at most two passes."""
     return mix_sources(docs, in_rotation(5, 2, 1), budget=1.5, max_passes=2)

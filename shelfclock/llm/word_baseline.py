@@ -1,7 +1,7 @@
 """The yardstick for a language model: each word's own frequency, with add-one smoothing.
 
 All words of all training documents are counted. A fixed number of the commonest are broadcast and
-looked up where the texts are read. Only the others, of which none is hot, go through a join.
+looked up where the texts are read. Only the others go through a join.
 """
 
 from collections.abc import Iterator
@@ -21,6 +21,7 @@ from shelfclock.llm.text import or_empty
 from shelfclock.sources.parquet import materialize
 
 COMMON_WORDS = 1 << 18
+MAX_COMMON_WORD_BYTES = 64
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
@@ -83,7 +84,8 @@ def baseline_scores(
 
 
 def _commonest(counts: DataFrame, at_most: int) -> DataFrame:
-    """The words above the lowest count that leaves no more than ``at_most`` of them."""
+    """The short words above the lowest count that leaves no more than ``at_most`` of them."""
+    counts = counts.where(F.octet_length("word") <= MAX_COMMON_WORD_BYTES)
     # Steps of about a tenth keep the histogram to a few hundred rows whatever the counts.
     step = F.floor(F.log(1.1, "seen"))
     lowest, words = None, 0

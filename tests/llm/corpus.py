@@ -3,7 +3,6 @@
 import random
 import re
 from collections.abc import Iterable
-from importlib.resources import files
 from string import ascii_lowercase, ascii_uppercase
 
 import duckdb
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfclock.llm.jobs import sql_definition
 from tests.support.compare import assert_rows, rows_of
 
 # Names that the operators give to columns of their own.
@@ -80,6 +80,5 @@ def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None
     with duckdb.connect() as connection:
         for view in ("documents", "embeddings"):
             connection.execute(f"CREATE VIEW {view} AS FROM '{folder}/{view}.parquet'")
-        statement = files("shelfclock.llm").joinpath(f"sql/{name}.sql").read_text()
-        expected = connection.sql(statement).to_arrow_table()
+        expected = connection.sql(sql_definition(name)).to_arrow_table()
     assert_rows(result.select(expected.column_names), rows_of(expected))

@@ -38,9 +38,8 @@ def test_orphans_are_roots_and_loops_are_on_no_path(spark):
     rows = [(1, 5, 99, None, None, None), (1, 6, 5, 1.0, "user", "a"), (1, 6, 5, 4.0, "user", "b")]
     rows += [(2, 1, 2), (2, 2, 1), (2, 3, 2), (2, 4, 4), (None, 1, None), (3, None, None)]
     found = best_paths(table(spark, [*rows, (4, 1, None, float("nan"))], MESSAGES))
-    assert_rows(
-        found, [(1, 1, 2.0, 0, 5, "", ""), (1, 1, 2.0, 1, 6, "user", "b"), (4, 1, 0.0, 0, 1, "", "")]
-    )
+    orphan, reply = (1, 1, 2.0, 0, 5, "", ""), (1, 1, 2.0, 1, 6, "user", "b")
+    assert_rows(found, [orphan, reply, (4, 1, 0.0, 0, 1, "", "")])
 
 
 def test_any_roles_and_texts_read_back_and_the_mask_covers_the_answers(spark):
@@ -51,7 +50,8 @@ def test_any_roles_and_texts_read_back_and_the_mask_covers_the_answers(spark):
         return "".join(draw.choices(parts, k=draw.randrange(6)))
 
     rows = [(n // 4, n, draw.choice(["assistant", awkward()]), awkward()) for n in range(600)]
-    rows += [(-1, 0, None, None), *[(-1, 1, "assistant", "long " * 200_000)] * 2, (-1, None, "a", "")]
+    long_answer = -1, 1, "assistant", "long " * 200_000
+    rows += [(-1, 0, None, None), long_answer, long_answer, (-1, None, "a", "")]
     formatted = format_conversations(chain_turns(table(spark, rows[::-1], TURNS)))
     text = F.col("text")
     found = formatted.select(

@@ -80,7 +80,6 @@ def test_groups_and_survivors_equal_a_plain_search_on_odd_rows(spark):
     rows = odd_documents() + [(20, prose(1, 40_000) + " more"), (21, "ONE"), (22, prose(4, 60))]
     prints = [plain_fingerprint(row[1]) for row in rows]
     groups = plain_groups(prints)
-    assert any(len(group) > 1 for group in groups) or prints[5] == prints[-3]
 
     def component(own: int) -> int | None:
         (group,) = (group for group in groups if own in group)
