@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfclock.functions.clock import as_minutes
 from shelfclock.functions.orders import is_timed, summed_timing_totals, timing_totals
 from shelfclock.operators.joins import join_summary, union_all
-from shelfclock.sources.parquet import materialize
+from shelfclock.sources.parquet import materialize, release
 
 MAX_STEPS = 500
 
@@ -90,7 +90,7 @@ def _solve_stores(stints: DataFrame, penalty: float, tolerance: float) -> DataFr
     residual, direction, change = F.col("residual"), F.col("direction"), F.col("change")
     descent = residual / F.col("diagonal")
 
-    last_size = float("inf")
+    last_size, last_table = float("inf"), stores
     for _ in range(MAX_STEPS):
         error = F.max(F.abs(residual) / F.col("margin"))
         size, worst = stores.agg(F.sum(residual * descent), F.zeroifnull(error)).first()
@@ -98,6 +98,8 @@ def _solve_stores(stints: DataFrame, penalty: float, tolerance: float) -> DataFr
             return stores
         stores = stores.withColumn("direction", descent + size / last_size * direction)
         stores = materialize(_with_change(stores, shared))
+        release(last_table)
+        last_table = stores
         step = size / stores.agg(F.sum(direction * change)).first()[0]
         stores = stores.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * change}

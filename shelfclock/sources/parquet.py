@@ -3,16 +3,19 @@
 import secrets
 from collections.abc import Sequence
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfclock.session import is_local
-from shelfclock.sources.filesystem import exists, make_scratch_folder
+from shelfclock.sources.filesystem import exists, make_scratch_folder, remove
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SCRATCH_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a table in place of any earlier one at ``path``, and return it as written."""
@@ -78,4 +81,14 @@ def materialize(df: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table lets later steps read single columns and tells the planner
     its true size.
     """
-    return write_table(df, f"{scratch_folder(df.sparkSession)}/rows")
+    folder = scratch_folder(df.sparkSession)
+    stored = write_table(df, f"{folder}/rows")
+    _SCRATCH_FOLDERS[stored] = folder
+    return stored
+
+
+def release(*frames: DataFrame) -> None:
+    """Free the tables that ``materialize`` returned, once nothing reads them. Others stay."""
+    for frame in frames:
+        if folder := _SCRATCH_FOLDERS.pop(frame, None):
+            remove(frame.sparkSession, folder)

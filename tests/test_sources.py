@@ -17,6 +17,7 @@ from shelfclock.sources.catalog import create_tables, run_sql
 from shelfclock.sources.csv_files import read_csv, write_csv
 from shelfclock.sources.database import Database
 from shelfclock.sources.dataset import Dataset
+from shelfclock.sources.filesystem import exists
 from shelfclock.sources.sql_scripts import StatementFailed, run_script, split_statements
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import frame, order
@@ -146,6 +147,13 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_scratch_tables_can_be_released(spark, tmp_path):
+    scratch, own = parquet.materialize(spark.range(3)), str(tmp_path / "own")
+    files = scratch.inputFiles()
+    parquet.release(scratch, scratch, parquet.write_table(scratch, own))
+    assert not any(exists(spark, file) for file in files) and spark.read.parquet(own).count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(parquet, "SHARED_FOLDER_SETTING", "spark.unset.setting")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
