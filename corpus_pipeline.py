@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before it kept. They are written as Parquet to the
 shared folder in between, so a lost executor repeats part of one stage only.
+
+All stages read texts of any length whole, and turn no rows into no rows. All but the last pass on
+every column, whatever its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,26 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfclock.llm import jobs
 from shelfclock.llm.quality import keep_passing
 from shelfclock.llm.simhash import drop_near_duplicates
-from shelfclock.sources.parquet import materialize
+from shelfclock.sources.parquet import materialize, release
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule."""
+    """Drop the documents that break a quality rule, as null and empty texts do.
+
+    A measure exactly on its threshold passes. Ids play no part, and repeated rows all stay or go.
+    """
     return keep_passing(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null ids come last, equal ids go by a hash of the text, and a repeated row stays once. Null
+    and empty texts are copies of each other.
+    """
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_DIFFERING_BITS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents as the training mix drew them; repeats keep their id."""
+    """Repeat or leave out whole documents as the training mix drew them; repeats keep their id.
+
+    Null is a source, and null or empty texts are never drawn. Rows with null or repeated ids are
+    documents of their own.
+    """
     return jobs.training_mix(docs).whole_documents()
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a sequence."""
+    """Give every piece of every row, repeated ones and null ids too, its place in a sequence.
+
+    A null or empty text is one piece of one token. Pieces of equal length go by their id.
+    """
     return jobs.packing_manifest(docs)
 
 
@@ -44,5 +61,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a folder's ``documents`` through all stages, and return the last one's table."""
     rows = jobs.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir))
+        given, rows = rows, materialize(stage(spark, rows, sf_dir))
+        release(given)
     return rows
