@@ -26,6 +26,7 @@ def format_conversations(
 
     It has ``conv_id``, ``branch``, ``path_score``, the whole ``text``, and the ``loss_mask``: the
     ``start`` from 0 and the ``length``, in UTF-8 bytes, of each text of the ``trained_roles``.
+    A tree may be of any size, but each chosen path becomes one value and must fit into memory.
     """
     path = ["conv_id", "branch", "path_score"]
     head = F.concat(F.lit(OPEN), _escape("role", _ESCAPED_IN_ROLES), F.lit(AFTER_ROLE))

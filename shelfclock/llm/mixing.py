@@ -3,23 +3,24 @@
 Each source's documents are laid end to end in pseudorandom order and cut into blocks. Every output
 shard draws multinomially how many of its slots each source fills. A source's nth slot takes the
 block that a pseudorandom permutation puts in place n, so no block returns before all were used.
-Slots and documents then meet in a join on the block's index. Only word counts are shuffled.
+Slots and documents then meet in a join on the block's index. Drawing moves no text.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.functions.numeric import whole_quotient
 from shelfclock.llm.arrays import expand, scramble
 from shelfclock.llm.selection import IDENTITY, content_key, repeat_documents
-from shelfclock.llm.text import or_empty, words_of
+from shelfclock.llm.text import let, or_empty, words_of
 from shelfclock.operators.joins import join_summary
 from shelfclock.operators.running import running_totals_by_block
 from shelfclock.sources.parquet import materialize
@@ -51,6 +52,25 @@ class Mix:
         totals = self.spans.groupBy("row").agg(F.sum("words").alias("taken"))
         return self.layout.join(totals, "row", "left").fillna(0, ["taken"])
 
+    def blocks(self) -> DataFrame:
+        """The mix as ``text``, one row of space-joined words per ``shard`` and ``slot``."""
+        span = F.struct("shard", "slot", "offset", "first_word", "words")
+        wanted = self.spans.groupBy("row").agg(F.collect_list(span).alias("spans"))
+        texts = self.docs.select("doc_id", content_key("source"), or_empty()).distinct()
+
+        def cut(words: Column, span: Column) -> Column:
+            part = F.slice(words, (span.first_word + 1).cast("int"), span.words.cast("int"))
+            return span.withField("text", F.array_join(part, " "))
+
+        parts = let(words_of(F.col("text")), lambda own: F.transform("spans", partial(cut, own)))
+        in_order = F.sort_array(F.collect_list(F.struct("offset", "text")))
+        return (
+            join_summary(self.layout.join(wanted, "row"), texts, IDENTITY)
+            .select(F.inline(parts))
+            .groupBy("shard", "slot")
+            .agg(F.array_join(in_order["text"], " ").alias("text"))
+        )
+
     def whole_documents(self) -> DataFrame:
         """The mix rounded to uncut input rows: each comes as often as its middle word was drawn."""
         middle = whole_quotient(F.col("size"), 2) - F.col("first_word")

@@ -16,7 +16,7 @@ from shelfclock.functions.numeric import whole_quotient
 from shelfclock.llm.arrays import expand, slices, to_binary
 from shelfclock.llm.packing_plan import GROUPS, SMALL_SHARE, Placement, plan_packing
 from shelfclock.llm.subwords import Subwords
-from shelfclock.llm.text import or_empty
+from shelfclock.llm.text import valid_text
 from shelfclock.operators.running import assign_ids
 from shelfclock.sources.parquet import materialize
 
@@ -35,7 +35,7 @@ def cut_pieces(
     with a null or repeated id, and other columns are ignored.
     """
     subwords = Subwords.load(docs.sparkSession, vocabulary)
-    return docs.select(F.col("doc_id").cast("long"), or_empty()).mapInArrow(
+    return docs.select(F.col("doc_id").cast("long"), valid_text()).mapInArrow(
         partial(_cut, subwords, end_id, capacity),
         "doc_id long, piece int, start long, length long, ids binary",
     )

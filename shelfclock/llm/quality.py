@@ -30,7 +30,7 @@ STOP_WORDS = tuple(
 
 @dataclass(frozen=True)
 class Rule:
-    """A document passes if its ``measure``, a column of the verdicts, lies within the bounds."""
+    """A document passes if its ``measure``, a column of the verdicts, is within or on bounds."""
 
     measure: str
     at_least: float = -inf

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfclock.functions.numeric import sum_or_zero
 from shelfclock.operators.joins import join_summary
 from shelfclock.operators.running import running_totals_by_block
-from shelfclock.sources.parquet import materialize
+from shelfclock.sources.parquet import materialize, release
 
 # Moves are granted in lots, of which all pairs of shards together have about this many per gain.
 _LOTS = 1 << 14
@@ -115,7 +115,8 @@ def _propagate(
         moves = asking.join(F.broadcast(labels.sparkSession.createDataFrame(granted)), _MOVE)
         moved = labels.join(moves.select("doc_id", "target"), "doc_id", "left")
         shard = F.coalesce("target", "shard").alias("shard")
-        labels = materialize(moved.select("doc_id", "size", shard))
+        earlier, labels = labels, materialize(moved.select("doc_id", "size", shard))
+        release(earlier, wishes)
     return labels
 
 

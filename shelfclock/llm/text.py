@@ -13,6 +13,11 @@ def or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def valid_text() -> Column:
+    """``or_empty`` for tokenizers, with the replacement character for bytes that are not UTF-8."""
+    return F.make_valid_utf8(or_empty()).alias("text")
+
+
 def words_of(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

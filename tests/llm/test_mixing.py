@@ -47,6 +47,13 @@ def test_the_mix_meets_its_targets_in_full_blocks_on_odd_rows(spark):
     assert sum(length < 16 for length in filled.values()) <= 2 * len(targets)
     assert all(slot == 0 or (shard, slot - 1) in filled for shard, slot in filled)
 
+    blocks = {row[:2]: words(row.text) for row in mix.blocks().collect()}
+    assert {place: len(block) for place, block in blocks.items()} == filled
+    long_text = words(rows[5][1])
+    for span in (span for span in spans if span.doc_id == 6):
+        found = blocks[span.shard, span.slot][span.offset :]
+        assert found[: span.words] == long_text[span.first_word :][: span.words]
+
     whole, expected = mix.whole_documents(), Counter()
     for row in taken:
         expected[row.doc_id, row.size] += uses[row.row, row.size // 2]

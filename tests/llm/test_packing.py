@@ -78,6 +78,13 @@ def test_sequences_hold_every_odd_document_whole(spark):
     assert found == expected
 
 
+def test_bytes_that_are_not_utf8_become_the_replacement_character(spark):
+    # Corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text")
+    ids = np.frombuffer(cut_pieces(docs, 2).first().ids, "<u4")
+    assert [ids.tolist()] == plain_ids(["a\ufffd"])
+
+
 def test_no_rows_give_no_rows_and_impossible_lengths_are_refused(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), 2)).isEmpty()
     with pytest.raises(ValueError, match="3 pieces"):
