@@ -42,7 +42,7 @@ def odd_documents(long_words: int = 40_000) -> list[tuple]:
         (2, "", "web"),
         (3, " \t\n\x0b\x0c\r", None),
         (4, "One", "books"),
-        (5, "a b  c\x1fd İ 😀 <|endoftext|>  ￿ it's\r\n\r\n  x  ", "books"),
+        (5, "a\xa0b \u2003c\x1fd İ 😀 <|endoftext|>  \uffff it's\r\n\r\n  x  ", "books"),
         (6, prose(1, long_words), "web"),
         (7, "z" * 3000 + " " * 3000 + "z", "web"),
         (8, prose(2, 90), "code"),

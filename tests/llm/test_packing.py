@@ -36,10 +36,10 @@ def sequences_used(lengths: list[int], capacity: int, **options) -> int:
 @pytest.mark.parametrize("vocabulary", [DEFAULT_VOCABULARY, "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizers_library(spark, vocabulary):
     draw = random.Random(0)
-    parts = [*"   \n\t\x0b\x1c\x85\xa0 　aZ9.éя漢😀￿\U00011f04", "'s", "'ll"]
+    parts = [*"   \n\t\x0b\x1c\x85\xa0\u2003\u3000aZ9.éя漢😀\uffff\ue000\U00011f04", "'s", "'ll"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)]
     subwords = Subwords.load(spark, vocabulary_path(None, vocabulary))
-    for batch in (texts, [""], ["￿"]):
+    for batch in (texts, [""], ["\uffff"]):
         ids, bounds = subwords.encode(pa.array(batch), 2, "<u4")
         found = [part.tolist() for part in np.split(ids, bounds[1:-1])]
         assert found == plain_ids(batch, vocabulary)
