@@ -78,8 +78,17 @@ def best_configurations(
     This is the simplex method over all configurations, of which a knapsack supplies the next. It
     ends once the prices prove that no whole sequence is left to save. ``sizes`` must be falling.
     """
-    configurations = _greedy_configurations(sizes, demand, capacity)
-    inverse = np.linalg.inv(configurations.T)
+    configurations, inverse = np.eye(len(sizes), dtype=np.int64), np.eye(len(sizes))
+
+    def exchange(leaving: int, entering: np.ndarray) -> None:
+        direction = inverse @ entering
+        pivot = inverse[leaving] / direction[leaving]
+        inverse[:] -= np.outer(direction, pivot)
+        inverse[leaving], configurations[leaving] = pivot, entering
+
+    # One exchange at a time: inverting a matrix can deadlock OpenBLAS in a process that has forked.
+    for scarcest, counts in _greedy_configurations(sizes, demand, capacity):
+        exchange(scarcest, counts)
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         entering = _most_valuable(sizes, prices, capacity)
@@ -88,27 +97,25 @@ def best_configurations(
             break
         direction = inverse @ entering
         falling = np.flatnonzero(direction > _TOLERANCE)
-        leaving = falling[np.argmin(inverse[falling] @ demand / direction[falling])]
-        pivot = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot)
-        inverse[leaving], configurations[leaving] = pivot, entering
+        exchange(falling[np.argmin(inverse[falling] @ demand / direction[falling])], entering)
     copies = np.floor(inverse @ demand + _TOLERANCE).astype(np.int64)
     return zip(configurations[copies > 0], copies[copies > 0].tolist())
 
 
-def _greedy_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+def _greedy_configurations(
+    sizes: np.ndarray, demand: np.ndarray, capacity: int
+) -> Iterator[tuple[int, np.ndarray]]:
     """A first basis: fill a sequence longest first, and repeat it until one size runs out."""
-    configurations = np.zeros((len(sizes), len(sizes)), np.int64)
     left, available = demand.astype(float), dict(enumerate(sizes.tolist()))
-    for counts in configurations:
-        room = capacity
+    while available:
+        counts, room = np.zeros_like(sizes), capacity
         for group, size in available.items():
             counts[group], room = divmod(room, size)
         used = np.flatnonzero(counts)
         scarcest = used[np.argmin(left[used] / counts[used])]
         left -= counts * (left[scarcest] / counts[scarcest])
         del available[scarcest]
-    return configurations
+        yield scarcest, counts
 
 
 def _most_valuable(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
