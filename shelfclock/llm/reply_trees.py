@@ -40,9 +40,9 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``message_id``, ``role`` and ``text``. Ties go to the longer path, then to the smaller leaf id.
 
     A message whose parent is null or missing is a root. One that reaches no root, because its
-    parents form a loop, is on no path; nor is one with a null ``conv_id`` or ``message_id``. Of rows
-    with one id the best scored counts. Null roles and texts are empty, and a null or NaN score is
-    0. Other columns are ignored, and no rows give no rows.
+    parents form a loop, is on no path; nor is one with a null ``conv_id`` or ``message_id``. Of
+    rows with one id the best scored counts. Null roles and texts are empty, and a null or NaN score
+    is 0. Other columns are ignored, and no rows give no rows.
     """
     score = F.nanvl(F.zeroifnull(F.col("score").cast("double")), F.lit(0.0)).alias("score")
     version = F.struct(score, "parent_id", or_empty("role"), or_empty())
