@@ -19,13 +19,14 @@ from shelfclock.llm.arrays import from_binary, slices, to_binary
 from shelfclock.llm.attention import Architecture, Network, cut_windows
 from shelfclock.llm.selection import IDENTITY, content_key
 from shelfclock.llm.subwords import Subwords
-from shelfclock.llm.text import or_empty
+from shelfclock.llm.text import valid_text
 from shelfclock.sources.parquet import scratch_folder, write_table
 
 HELD_OUT = -1
 
 _ID_BYTES_AT_ONCE = 1 << 21
 _WINDOWS_AT_ONCE = 256
+_LARGEST_STEP = 512
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class SubwordCorpus:
         subwords = Subwords.load(docs.sparkSession, vocabulary)
         lot = F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**rounds - 1)) + 1
         round_no = F.when(held_out, HELD_OUT).otherwise(F.length(F.bin(lot)) - 1).alias("round")
-        texts = docs.select(F.col("doc_id").cast("long"), content_key(), round_no, or_empty())
+        texts = docs.select(F.col("doc_id").cast("long"), content_key(), round_no, valid_text())
         tokens = texts.mapInArrow(
             partial(_tokenize, subwords), "doc_id long, content_key long, round int, ids binary"
         )
@@ -73,7 +74,7 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from every token of every document that is not held out, repeats included.
 
-        Steps start at ``windows_per_step`` and double with the rounds. Without any document, the
+        Steps start at ``windows_per_step`` and grow as training goes on. Without any document, the
         model finds all subwords equally likely. The same files and seed give the same model; other
         splits into tasks give one of like quality.
         """
@@ -159,8 +160,10 @@ def _descend(
         tokens, bounds = _tokens(batch, token_of_id)
         windows = cut_windows(tokens, bounds, network.context, overlap=0)
         shuffled = random.permutation(len(windows.inputs))
-        for start in range(0, len(shuffled), step):
-            network.learn(windows.take(shuffled[start : start + step]), rate)
+        while len(shuffled):
+            step = min(step + 1, _LARGEST_STEP)
+            chosen, shuffled = np.split(shuffled, [step])
+            network.learn(windows.take(chosen), rate)
         learnt += len(tokens)
     changes = np.column_stack([network.weights - weights, network.squares - squares])
     rows = np.flatnonzero(changes.any(axis=1))

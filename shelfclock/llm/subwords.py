@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shelfclock.llm.arrays import expand, from_binary, to_binary
+from shelfclock.llm.arrays import from_binary, to_binary
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
@@ -95,9 +95,9 @@ class Subwords:
             more, edges = self._encode_exactly(distinct.filter(is_unusual))
             starts[is_unusual], lengths[is_unusual] = len(ids) + edges[:-1], np.diff(edges)
             ids = np.append(ids, more)
-        owner, nth = expand(lengths[word])
-        firsts = np.searchsorted(owner, np.searchsorted(cuts, bounds))
-        return ids[starts[word][owner] + nth], firsts
+        firsts = np.append(0, np.cumsum(lengths[word]))
+        places = np.repeat(starts[word] - firsts[:-1], lengths[word]) + np.arange(firsts[-1])
+        return ids[places], firsts[np.searchsorted(cuts, bounds)]
 
 
 def _fast_twin(tokenizer: Tokenizer) -> tiktoken.Encoding | None:

@@ -25,7 +25,7 @@ MAX_COMMON_WORD_BYTES = 64
 
 # No word is empty, so the empty string can stand for the end of a text.
 _END = ""
-_TEXT_BYTES_AT_ONCE = 16 << 20
+_TEXT_BYTES_AT_ONCE = 8 << 20
 
 
 def baseline_scores(
@@ -116,7 +116,7 @@ def _look_up(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     """Sum up each text's common words, and list its other ones."""
     vocabulary = common.value["word"]
     seen = np.append(common.value["seen"].to_numpy(), 0)
-    for batch in slices(batches, max_bytes=_TEXT_BYTES_AT_ONCE // 2):
+    for batch in slices(batches, max_bytes=_TEXT_BYTES_AT_ONCE):
         words, text = _words(batch["text"])
         times = seen[pc.index_in(words.dictionary, vocabulary).fill_null(-1).to_numpy()]
         word = words.indices.to_numpy()
