@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from shelfclock.loading.parsing import (
     FILE,
     MALFORMED,
+    WIDE_PARSE_SETTINGS,
     file_headers,
     is_data_line,
     lines_for_stored_tables,
@@ -15,7 +16,7 @@ from shelfclock.loading.parsing import (
 )
 from shelfclock.operators.joins import union_all
 from shelfclock.schema import CSV_LINES, STORED_TABLES, Table
-from shelfclock.session import side_by_side
+from shelfclock.session import session_settings, side_by_side
 from shelfclock.sources.batch_tables import AppendTable, UpsertTable
 from shelfclock.sources.csv_files import read_csv_lines, sort_csv_files
 from shelfclock.sources.filesystem import absolute, escape_glob
@@ -74,7 +75,8 @@ class CsvIntake(LiveResult):
         self._waiting.upsert(changes, batch, deleted=F.isnotnull("released"))
 
         split = split_lines(data.unionByName(released), headers).where(F.col("columns").isNotNull())
-        typed = self.hold(typed_lines(split, *STORED_TABLES), "typed", ["target_table"])
+        with session_settings(self.spark, WIDE_PARSE_SETTINGS):
+            typed = self.hold(typed_lines(split, *STORED_TABLES), "typed", ["target_table"])
 
         def stage(table: Table) -> None:
             is_sound = (F.col("target_table") == table.name) & F.isnull("fault")
