@@ -20,7 +20,7 @@ from shelfclock.sources.parquet import materialize
 
 FILE = ("target_table", "file_name")
 MALFORMED = "malformed"
-# Parsing all tables at once would generate a method too long for the JVM to compile to machine code.
+# Parsing all tables at once would generate a method too long for the JVM to compile.
 WIDE_PARSE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
