@@ -3,8 +3,13 @@
 A token and its position are embedded, attend to the tokens before them, and predict the next one.
 The softmax has two levels, a class of tokens of like frequency and then the token within it, so
 every token of the vocabulary has a probability at a small part of the cost of a flat softmax.
+
+Vectors are short, so arrays hold one place per column and numpy's loops run along the places.
+Odds are left unnormalised; their totals divide the narrower arrays that they meet.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,8 +18,13 @@ import numpy as np
 
 from shelfclock.llm.arrays import expand
 
-# Logits are held within this bound, inside which 32-bit exponentials neither vanish nor overflow.
-_MAX_LOGIT = 20.0
+# Logits are turned into bits, since powers of two are cheaper than those of e.
+_BITS_PER_NAT = math.log2(math.e)
+# They are held within this bound, inside which 32-bit odds and their ratios do not overflow.
+_MAX_BITS = 50.0
+# Work is cut into parts that fit into a core's cache. No result depends on their sizes.
+_WINDOWS_PER_BLOCK = 86
+_ODDS_AT_ONCE = 80_000
 # Every token passes through the attention's weights, which saturate if they learn at full rate.
 _ATTENTION_RATE = 0.25
 
@@ -39,6 +49,29 @@ class Windows(NamedTuple):
         return Windows(*(part[rows] for part in self))
 
 
+class _Attended(NamedTuple):
+    """What attention made of a block of windows. The last three have one place per column."""
+
+    embedded: np.ndarray
+    values: np.ndarray
+    odds: np.ndarray
+    scale: np.ndarray
+    mixed: np.ndarray
+    hidden: np.ndarray
+
+
+class _Level(NamedTuple):
+    """One level of the softmax, whose options are ``rows`` of the weights.
+
+    Each of the ``groups`` is a range of those options and the range of places that choose among
+    them. ``answers`` has each place's right option, counted from the first of its group.
+    """
+
+    rows: slice
+    groups: list[tuple[tuple[int, int], tuple[int, int]]]
+    answers: np.ndarray
+
+
 def cut_windows(tokens: np.ndarray, bounds: np.ndarray, context: int, overlap: int) -> Windows:
     """Cover each document with windows in which every token counts exactly once, in order.
 
@@ -96,103 +129,158 @@ class Network:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each counted target, in order."""
-        *_, hidden = self._attend(windows.inputs)
-        return self._predict(hidden, windows)[windows.counted.ravel()]
+        hidden = np.hstack([self._attend(block).hidden for block in _blocks(windows.inputs)])
+        order, levels = self._levels(windows)
+        hidden, logs = _columns(hidden, order), np.zeros(len(order))
+        for level in levels:
+            for _, places, odds, totals, right in self._odds(level, hidden):
+                logs[places] += np.log(odds.take(right) / totals)
+        by_place = np.empty(windows.counted.size)
+        by_place[order] = logs
+        return by_place[windows.counted.ravel()]
 
     def learn(self, windows: Windows, rate: float) -> None:
-        """Take one Adagrad step, which touches only the rows that the windows use."""
+        """Take one Adagrad step, which changes only the rows that the windows use."""
         for rows, gradient in self.gradients(windows):
             is_shared = isinstance(rows, slice) and rows.start >= self.to_query.start
             step = rate * _ATTENTION_RATE if is_shared else rate
-            self.squares[rows] += np.einsum("ij,ij->i", gradient, gradient) / self.width
+            self.squares[rows] += np.square(gradient) @ self._ones[: self.width] / self.width
             self.weights[rows] -= gradient * (step / np.sqrt(self.squares[rows]))[:, None]
 
     def gradients(self, windows: Windows) -> list[tuple[np.ndarray | slice, np.ndarray]]:
         """Rows of the weights, with the gradient of the windows' negative log probability."""
-        embedded, queries, attention, attended, hidden = self._attend(windows.inputs)
-        gradients = []
-        d_embedded = self._predict(hidden, windows, gradients).reshape(hidden.shape)
-        d_embedded *= 1 - np.square(hidden, out=hidden)
-        gradients.append((self.to_value, _flat(attended).T @ _flat(d_embedded)))
-
-        d_attended = _times(d_embedded, self.weights[self.to_value].T)
-        d_logits = embedded @ d_attended.mT
-        d_logits -= np.einsum("wti,wti->wt", d_attended, attended)[:, None]
-        d_logits *= attention
-        d_queries = d_logits.mT @ embedded
-        gradients.append((self.to_query, _flat(embedded).T @ _flat(d_queries)))
-        d_embedded += attention @ d_attended
-        d_embedded += d_logits @ queries
-        d_embedded += _times(d_queries, self.weights[self.to_query].T)
-        gradients.append((self.positions, d_embedded.sum(axis=0)))
+        blocks = [self._attend(block) for block in _blocks(windows.inputs)]
+        hidden = np.hstack([block.hidden for block in blocks])
+        gradients, d_places = self._predict_back(hidden, windows)
+
+        shared = slice(self.to_query.start, len(self.weights))
+        cuts = np.cumsum([len(block.scale) for block in blocks[:-1]], dtype=int)
+        gradients.append((shared, sum(map(self._attend_back, blocks, np.hsplit(d_places, cuts)))))
 
         tokens = windows.inputs.ravel()
         is_used = np.bincount(tokens) > 0
-        d_tokens = np.zeros((is_used.sum(), self.width), d_embedded.dtype)
-        cells = np.arange(d_tokens.size).reshape(d_tokens.shape)
-        cells = cells.take(np.cumsum(is_used)[tokens] - 1, axis=0)
-        np.add.at(d_tokens.ravel(), cells.ravel(), d_embedded.ravel())
-        return [*gradients, (np.flatnonzero(is_used), d_tokens)]
-
-    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Masked attention in all windows at once, with the values that the gradients need."""
+        numbers = (np.cumsum(is_used) - 1)[tokens]
+        d_tokens = np.zeros((self.width, is_used.sum()), d_places.dtype)
+        for d_unit, by_place in zip(d_tokens, d_places):
+            np.add.at(d_unit, numbers, by_place)
+        return [*gradients, (np.flatnonzero(is_used), d_tokens.T)]
+
+    def _attend(self, inputs: np.ndarray) -> _Attended:
+        """Masked attention in all windows of a block at once."""
         embedded = self.weights.take(inputs, axis=0)
         embedded += self.weights[self.positions]
-        queries = _times(embedded, self.weights[self.to_query])
-        attention = _exponentiate(embedded @ queries.mT)
-        attention *= self.visible
-        attention /= (self._ones[: self.context] @ attention)[:, None]
-        attended = attention.mT @ embedded
-        hidden = _times(attended, self.weights[self.to_value])
-        hidden += embedded
-        np.tanh(hidden, out=hidden)
-        # The last unit is constant, which makes the last weight of each output its bias.
-        hidden[..., -1] = 1
-        return embedded, queries, attention, attended, hidden
-
-    def _predict(
-        self, hidden: np.ndarray, windows: Windows, gradients: list | None = None
-    ) -> np.ndarray:
-        """Each place's log probability; or, with a list to add ``gradients`` to, its gradient."""
-        targets, learning = windows.targets.ravel(), gradients is not None
-        uncounted = np.uint16(len(self.class_bounds) - 1)
-        classes = np.where(windows.counted.ravel(), self.class_of[targets], uncounted)
-        order = np.argsort(classes, kind="stable")
-        hidden, targets, classes = _flat(hidden).take(order, axis=0), targets[order], classes[order]
-        starts = np.searchsorted(classes, np.arange(uncounted + 1, dtype=np.uint16)).tolist()
-        numbers = np.arange(len(targets))
-        result = np.zeros_like(hidden) if learning else np.ones(len(targets))
-
-        def softmax(rows: slice, places: slice, answers: np.ndarray) -> None:
-            odds = _exponentiate(self.weights[rows] @ hidden[places].T)
-            totals = self._ones[: len(odds)] @ odds
-            right = answers * len(answers) + numbers[: len(answers)]
-            if learning:
-                odds *= 1 / totals
-                odds.ravel()[right] -= 1
-                gradients.append((rows, odds @ hidden[places]))
-                result[places] += odds.T @ self.weights[rows]
-            else:
-                result[places] *= odds.take(right) / totals
-
-        softmax(self.classes, slice(starts[-1]), classes[: starts[-1]].astype(np.intp))
-        members = pairwise(self.class_bounds.tolist())
-        for (start, stop), (low, high) in zip(pairwise(starts), members):
-            if start < stop and high - low > 1:
-                rows = slice(self.outputs.start + low, self.outputs.start + high)
-                softmax(rows, slice(start, stop), targets[start:stop] - low)
-        back = np.empty_like(order)
-        back[order] = numbers
-        return (result if learning else np.log(result)).take(back, axis=0)
+        columns = _flat(embedded).T.copy()
+        queries = self.weights[self.to_query].T * _BITS_PER_NAT @ columns
+        bits = embedded @ self._by_window(queries)
+        odds = _exponentiate(bits, max(bits.max(), -bits.min()))
+        odds *= self.visible
+        # The last hidden unit is constant, which makes the last weight of each output its bias.
+        # Its value is therefore free to add up the odds.
+        values = (_flat(embedded) @ self.weights[self.to_value]).reshape(embedded.shape)
+        values[..., -1] = 1
+        mixed = self._product_by_window(values.mT, odds)
+        scale = 1 / mixed[-1]
+        mixed *= scale
+        columns += mixed
+        hidden = np.tanh(columns, out=columns)
+        hidden[-1] = 1
+        return _Attended(embedded, values, odds, scale, mixed, hidden)
+
+    def _attend_back(self, block: _Attended, d_places: np.ndarray) -> np.ndarray:
+        """Turn the gradient of a block's hidden units into that of its embeddings, in place.
+
+        The result is the gradient of the query, value and position weights. The block is used up.
+        """
+        embedded, values, odds, scale, mixed, hidden = block
+        to_query, to_value = self.weights[self.to_query], self.weights[self.to_value]
+        d_sum = np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        d_sum *= d_places
+        d_mixed = d_sum * scale
+        d_mixed[-1] = -(self._ones[: self.width] @ (d_mixed * mixed))
+        d_logits = values @ self._by_window(d_mixed)
+        d_logits *= odds
+        d_values = self._product_by_window(self._by_window(d_mixed), odds.mT)
+        d_values[-1] = 0
+        d_queries = self._product_by_window(embedded.mT, d_logits)
+        d_sum += to_value @ d_values
+        d_sum += to_query @ d_queries
+        np.add(d_sum, to_query.T @ _flat(d_logits @ embedded).T, out=d_places)
+        d_positions = self._ones[: len(odds)] @ d_places.reshape(self.width, -1, self.context)
+        return np.hstack([d_queries @ _flat(embedded), d_values @ _flat(embedded), d_positions]).T
+
+    def _levels(self, windows: Windows) -> tuple[np.ndarray, list[_Level]]:
+        """The counted places in the order of their targets' classes, and what they must choose."""
+        targets, n_classes = windows.targets.ravel(), len(self.class_bounds) - 1
+        classes = np.where(windows.counted.ravel(), self.class_of.take(targets), n_classes)
+        order = np.argsort(classes, kind="stable")[: np.count_nonzero(windows.counted)]
+        classes = classes.take(order).astype(np.intp)
+        starts = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
+        members = list(zip(pairwise(self.class_bounds.tolist()), pairwise(starts)))
+        return order, [
+            _Level(self.classes, [((0, n_classes), (0, len(order)))], classes),
+            _Level(self.outputs, members, targets.take(order) - self.class_bounds.take(classes)),
+        ]
+
+    def _odds(self, level: _Level, hidden: np.ndarray) -> Iterator[tuple]:
+        """Options and places in parts, with their odds, each place's total and its right cell."""
+        weights = self.weights[level.rows] * _BITS_PER_NAT
+        # Hidden units lie between -1 and 1.
+        reach = (np.abs(weights) @ self._ones[: self.width]).max()
+        numbers = np.arange(len(level.answers))
+        for (low, high), (start, stop) in level.groups:
+            at_once = max(self.context, _ODDS_AT_ONCE // (high - low))
+            for first in range(start, stop, at_once):
+                count = min(at_once, stop - first)
+                places = slice(first, first + count)
+                odds = _exponentiate(weights[low:high] @ hidden[:, places], reach)
+                right = level.answers[places] * count + numbers[:count]
+                yield slice(low, high), places, odds, self._ones[: len(odds)].dot(odds), right
+
+    def _predict_back(self, hidden: np.ndarray, windows: Windows) -> tuple[list, np.ndarray]:
+        """The gradients of both levels' weights, and that of the hidden units."""
+        order, levels = self._levels(windows)
+        hidden, gradients = _columns(hidden, order), []
+        # One more column stays 0, for all the places that do not count.
+        d_hidden = np.zeros((len(levels), self.width, len(order) + 1), hidden.dtype)
+        for level, d_level in zip(levels, d_hidden):
+            weights = self.weights[level.rows]
+            d_weights = np.zeros_like(weights)
+            for options, places, odds, totals, right in self._odds(level, hidden):
+                odds.ravel()[right] -= totals
+                scale = 1 / totals
+                d_weights[options] += odds @ (hidden[:, places] * scale).T
+                np.multiply(weights[options].T @ odds, scale, out=d_level[:, places])
+            gradients.append((level.rows, d_weights))
+        back = np.full(windows.counted.size, len(order))
+        back[order] = np.arange(len(order))
+        return gradients, _columns(np.add(*d_hidden), back)
+
+    def _by_window(self, columns: np.ndarray) -> np.ndarray:
+        """A view of columns as one matrix per window."""
+        return columns.reshape(self.width, -1, self.context).swapaxes(0, 1)
+
+    def _product_by_window(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Each window's matrix product, side by side as columns."""
+        columns = np.empty((self.width, len(left) * self.context), left.dtype)
+        np.matmul(left, right, out=self._by_window(columns))
+        return columns
+
+
+def _blocks(inputs: np.ndarray) -> list[np.ndarray]:
+    return np.split(inputs, range(_WINDOWS_PER_BLOCK, len(inputs), _WINDOWS_PER_BLOCK))
+
+
+def _columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
+    # All places are in range, and this mode spares numpy the check.
+    return matrix.take(places, axis=1, mode="wrap")
 
 
 def _flat(vectors: np.ndarray) -> np.ndarray:
     return vectors.reshape(-1, vectors.shape[-1])
 
 
-def _times(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return vectors @ np.ascontiguousarray(matrix)
-
-
-def _exponentiate(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+def _exponentiate(bits: np.ndarray, reach: float) -> np.ndarray:
+    """Turn logits, of which none is further from 0 than ``reach``, into odds in place."""
+    if reach > _MAX_BITS:
+        bits.clip(-_MAX_BITS, _MAX_BITS, out=bits)
+    return np.exp2(bits, out=bits)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfclock.llm import jobs
+from shelfclock.llm import attention, jobs
 from shelfclock.llm.attention import Architecture, Network, Windows, cut_windows
 from shelfclock.llm.language_model import LanguageModel, SubwordCorpus
 from shelfclock.llm.word_baseline import baseline_scores
@@ -70,6 +70,24 @@ def test_gradients_equal_finite_differences(network):
         assert found[cell] == pytest.approx(slope, abs=1e-4)
 
 
+def test_no_result_depends_on_how_the_work_is_cut_into_parts(network, monkeypatch):
+    windows = cut_windows(np.tile(TOKENS, 4), np.arange(5) * len(TOKENS), 5, 1)
+    logs, gradients = network.log_probabilities(windows), network.gradients(windows)
+    monkeypatch.setattr(attention, "_WINDOWS_PER_BLOCK", 3)
+    monkeypatch.setattr(attention, "_ODDS_AT_ONCE", 1)
+    assert network.log_probabilities(windows) == pytest.approx(logs)
+    for (_, in_parts), (_, at_once) in zip(network.gradients(windows), gradients, strict=True):
+        assert in_parts == pytest.approx(at_once)
+
+
+@pytest.mark.filterwarnings("error")
+def test_huge_weights_overflow_nothing_in_single_precision(network):
+    huge = Network(np.float32(100 * network.weights), network.squares, network.class_bounds)
+    windows = cut_windows(TOKENS, BOUNDS, 5, 1)
+    huge.learn(windows, rate=0.3)
+    assert np.isfinite(huge.weights).all() and np.isfinite(huge.log_probabilities(windows)).all()
+
+
 def test_the_model_learns_what_only_attention_can_see(spark):
     draw, nouns = random.Random(0), [" cat", " dog", " sun", " sea"]
 
