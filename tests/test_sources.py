@@ -42,6 +42,18 @@ def test_any_short_text_survives_csv(spark, tmp_path):
         assert_rows(read_csv(spark, f"{tmp_path}/{table.name}", table.schema), rows_of(rows))
 
 
+@pytest.mark.parametrize("text, is_split", [('a, "b"', True), ("a\nb", False), (" ", False)])
+def test_a_large_csv_file_is_split_where_that_loses_nothing(spark, tmp_path, text, is_split):
+    rows = frame(spark, CUSTOMERS, [{"city": text}] * 300).select("city").coalesce(1)
+    write_csv(rows, f"{tmp_path}/cities")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "256")
+    for schema in (rows.schema, None):
+        read = read_csv(session, f"{tmp_path}/cities", schema)
+        assert_rows(read, [(text,)] * 300)
+        assert (read.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):
     (tmp_path / "a.csv").write_text("n,x,day,time,text\n1,1.5,2025-03-09,2025-03-09 02:30:00,a\n")
     inferred = read_csv(spark, str(tmp_path / "a.csv"))
