@@ -3,9 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfclock.operators.skew import shuffle_tasks
+
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -24,6 +26,24 @@ def join_summary(
     return rows.join(summary.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def join_salted(
+    rows: DataFrame, summary: DataFrame, key: str, is_hot: Column | None, how: str = "inner"
+) -> DataFrame:
+    """``join_summary``, with the rows of hot keys dealt out to all tasks by a hash of each row.
+
+    ``is_hot`` is the answer of ``in_hot_group`` for the rows. Only the hot keys' summaries are
+    copied, once per task.
+    """
+    if is_hot is None:
+        return join_summary(rows, summary, [key], how)
+    ways = F.when(is_hot, shuffle_tasks(rows.sparkSession)).otherwise(1).cast("long")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), ways))
+    # Hot keys are known by their hash, which depends on the type.
+    summary = summary.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return join_summary(dealt, copies, [key, "_salt"], how).drop("_salt")
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a frame and mark it for broadcast if it fits; otherwise leave it to a shuffle.
 

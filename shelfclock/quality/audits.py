@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.functions.orders import order_date
-from shelfclock.operators.joins import join_summary
+from shelfclock.operators.joins import join_salted, join_summary
+from shelfclock.operators.skew import in_hot_group
 from shelfclock.quality.profile import per_table
 from shelfclock.schema import Table
 from shelfclock.sources.parquet import materialize
@@ -48,9 +49,13 @@ def order_consistency_audit(
     }
     broken = F.array_compact(F.array([F.when(holds, name) for name, holds in rules.items()]))
     with_lines = items.select("order_id").distinct().withColumn("has_lines", F.lit(True))
-    return (
-        orders.join(with_lines, "order_id", "left")
-        .join(riders.withColumnRenamed("store_id", "home_store_id"), "rider_id", "left")
-        .join(stores.select("store_id", "opening_date"), "store_id", "left")
-        .select("order_id", F.explode(broken).alias("rule_name"), "store_id")
-    )
+    parents = {
+        "rider_id": riders.withColumnRenamed("store_id", "home_store_id"),
+        "store_id": stores.select("store_id", "opening_date"),
+    }
+    facts = orders.select("order_id", *parents, "order_time", "actual_delivery_time")
+    facts = facts.join(with_lines, "order_id", "left")
+    for key, parent in parents.items():
+        is_hot = in_hot_group(orders, [key])
+        facts = join_salted(facts, parent.dropna(subset=key), key, is_hot, "left")
+    return facts.select("order_id", F.explode(broken).alias("rule_name"), "store_id")

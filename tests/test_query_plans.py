@@ -2,10 +2,15 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from shelfclock.delivery import jobs as delivery
 from shelfclock.inventory import jobs as inventory
 from shelfclock.jobs import all_jobs, sql_definitions
 from shelfclock.loading.jobs import bucket_tables, load_dataset, register_tables
+from shelfclock.operators.joins import join_salted
+from shelfclock.operators.skew import in_hot_group
+from shelfclock.quality.jobs import table_profile
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import plan_of
 
@@ -73,6 +78,23 @@ def test_a_restock_plan_sends_its_few_products_to_the_stores(spark, messy_dir):
     assert "BroadcastHashJoin [_down" in plan_of(inventory.restock_plan(spark, messy_dir))
 
 
+def test_a_profile_reads_each_column_on_its_own_and_copies_no_rows(spark, messy_dir):
+    profile = table_profile(spark, messy_dir)
+    assert list(map(len, columns_read(profile))) == [1] * 41
+    assert "Expand" not in plan_of(profile)
+
+
+def test_a_salted_join_shares_out_a_hot_key_and_keeps_each_row_once(spark, as_if_large):
+    rows = spark.range(6000).selectExpr("id", "if(id < 3000, 0, id) AS key")
+    summary = spark.range(5000).selectExpr("int(id) AS key", "-id AS negated")
+    joined = join_salted(rows, summary, "key", in_hot_group(rows, ["key"]), "left")
+    found = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(6000))
+    assert all(row.negated == (-row.key if row.key < 5000 else None) for row in found)
+    hot_tasks = [row.task for row in found if row.key == 0]
+    assert max(map(hot_tasks.count, set(hot_tasks))) < 1000
+
+
 def test_a_load_needs_few_spark_jobs(spark, messy_dir):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "load")
