@@ -106,7 +106,7 @@ class Network:
         self.context = len(weights[self.positions])
         # Keys run down and queries across, and a query sees no key after itself.
         self.visible = np.triu(np.ones((self.context, self.context), weights.dtype))
-        self._ones = np.ones(len(weights), weights.dtype)
+        self._ones = np.ones(max(len(weights), _WINDOWS_PER_BLOCK), weights.dtype)
 
     @classmethod
     def untrained(cls, counts: np.ndarray, shape: Architecture, seed: int) -> "Network":
