@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.operators.joins import broadcast_if_small, join_summary
+from shelfclock.operators.skew import spread
 from shelfclock.sources.parquet import materialize
 
 IDENTITY = ["doc_id", "content_key"]
 
+_COPIES_PER_LOT = 4096
+
 
 def content_key(*columns: str) -> Column:
     """A hash that tells apart rows with one id, by their text and any further ``columns``."""
@@ -38,5 +41,14 @@ def repeat_documents(
     decided = join_summary(keyed, broadcast_if_small(changes), IDENTITY, "left")
     wanted = decided.fillna(1, ["rows", "times"]).where(times > 0)
     if not changes.where(rows > 1).isEmpty():
-        wanted = wanted.where(rows == 1).union(wanted.where(rows > 1).dropDuplicates(IDENTITY))
+        repeated = _in_lots(wanted.where(rows > 1).dropDuplicates(IDENTITY))
+        wanted = wanted.where(rows == 1).union(repeated)
     return wanted.select("document", F.explode(F.sequence(F.lit(1), times))).select("document.*")
+
+
+def _in_lots(wanted: DataFrame) -> DataFrame:
+    """Share out each row's ``times``, so that no one task makes all copies of a frequent row."""
+    times, lot = F.col("times"), F.lit(_COPIES_PER_LOT)
+    lots = wanted.withColumn("made", F.explode(F.sequence(F.lit(0), times - 1, lot)))
+    shares = spread(lots, *IDENTITY, "made")
+    return shares.withColumn("times", F.least(times - F.col("made"), lot)).drop("made")

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfclock.functions.numeric import sum_or_zero
-from shelfclock.operators.joins import join_summary
+from shelfclock.operators.joins import join_salted
 from shelfclock.operators.running import running_totals_by_block
+from shelfclock.operators.skew import in_hot_group
 from shelfclock.sources.parquet import materialize, release
 
 # Moves are granted in lots, of which all pairs of shards together have about this many per gain.
@@ -28,7 +29,7 @@ def link_equals(rows: DataFrame, key: str) -> DataFrame:
     firsts = rows.groupBy(key).agg(F.min("doc_id").alias("a"), F.count("*").alias("members"))
     groups = firsts.where(F.col("members") > 1)
     members = rows.select(key, F.col("doc_id").alias("b"))
-    return join_summary(members, groups, [key]).select("a", "b")
+    return join_salted(members, groups, key, in_hot_group(rows, [key])).select("a", "b")
 
 
 def assign_shards(
@@ -100,10 +101,12 @@ def _propagate(
     labels: DataFrame, links: DataFrame, shards: int, capacity: float, max_rounds: int, seed: int
 ) -> DataFrame:
     """Move documents until none wants to, or none could for three rounds."""
-    idle_rounds = 0
+    idle_rounds, is_hub = 0, in_hot_group(links, ["other"])
     for round_no in range(max_rounds):
         luck = F.xxhash64("doc_id", F.lit(seed), F.lit(round_no))
-        wishes = materialize(_wishes(labels, links, luck, round_no, max(1, _LOTS // shards**2)))
+        others = labels.select(F.col("doc_id").alias("other"), "shard")
+        around = join_salted(links, others, "other", is_hub)
+        wishes = materialize(_wishes(labels, around, luck, round_no, max(1, _LOTS // shards**2)))
         if wishes.isEmpty():
             break
         asking = wishes.where("has_turn")
@@ -121,20 +124,17 @@ def _propagate(
 
 
 def _wishes(
-    labels: DataFrame, links: DataFrame, luck: Column, round_no: int, lots: int
+    labels: DataFrame, around: DataFrame, luck: Column, round_no: int, lots: int
 ) -> DataFrame:
     """The documents that would cut fewer links in another shard; ``gain`` is the log2 of that.
 
+    ``around`` has a row for each ``other`` document that one is linked to, with its ``shard``.
     Neighbours that move at once may just trade places. So those whose id is above all their
     neighbours' take the even rounds, those below all take the odd ones, and the rest toss a coin.
     """
-    votes = (
-        links.join(labels.select(F.col("doc_id").alias("other"), "shard"), "other")
-        .groupBy("doc_id", F.col("shard").alias("target"))
-        .agg(
-            F.count("*").alias("votes"),
-            F.count_if(F.col("other") < F.col("doc_id")).alias("from_below"),
-        )
+    votes = around.groupBy("doc_id", F.col("shard").alias("target")).agg(
+        F.count("*").alias("votes"),
+        F.count_if(F.col("other") < F.col("doc_id")).alias("from_below"),
     )
     at_home = sum_or_zero(F.when(F.col("target") == F.col("shard"), F.col("votes")))
     has_turn = (

@@ -19,7 +19,8 @@ from shelfclock.llm.arrays import run_starts, slices
 from shelfclock.llm.components import connected_components
 from shelfclock.llm.selection import IDENTITY, content_key, repeat_documents
 from shelfclock.llm.text import or_empty
-from shelfclock.operators.joins import broadcast_if_small, join_summary
+from shelfclock.operators.joins import broadcast_if_small, join_salted
+from shelfclock.operators.skew import in_hot_group
 from shelfclock.sources.parquet import materialize
 
 BITS = 64
@@ -52,14 +53,12 @@ def near_duplicate_groups(
     )
     distinct = materialize(prints.select("fingerprint").distinct())
     roots = connected_components(link_fingerprints(distinct, radius, crowded_bucket))
-    rooted = materialize(
-        prints.join(roots.toDF("fingerprint", "root"), "fingerprint", "left").withColumn(
-            "root", F.coalesce("root", "fingerprint")
-        )
-    )
+    is_hot = in_hot_group(prints, ["fingerprint"])
+    rooted = join_salted(prints, roots.toDF("fingerprint", "root"), "fingerprint", is_hot, "left")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     seniority = F.struct(F.isnull("doc_id").alias("unnamed"), *IDENTITY)
     firsts = rooted.groupBy("root").agg(F.min(seniority).alias("first"))
-    return join_summary(rooted, firsts, ["root"]).select(
+    return join_salted(rooted, firsts, "root", in_hot_group(rooted, ["root"])).select(
         *IDENTITY,
         "fingerprint",
         F.col("first.doc_id").alias("component_id"),
