@@ -17,7 +17,7 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
+def spread(df: DataFrame, *keys: Column | str) -> DataFrame:
     """Give every task a share of rows that are few in bytes but much in work.
 
     Adaptive execution sizes tasks by their input, and would leave such rows to a few of them.
@@ -25,6 +25,12 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(shuffle_tasks(df.sparkSession), *keys)
 
 
+def spread_if_small(scan: DataFrame, *keys: Column | str) -> DataFrame:
+    """``spread`` a scan whose splits would leave most cores idle. A larger one is not shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def in_hot_group(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """Whether a row's group has more rows than a task's fair share; None if no group has.
 

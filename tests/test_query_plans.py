@@ -9,7 +9,7 @@ from shelfclock.inventory import jobs as inventory
 from shelfclock.jobs import all_jobs, sql_definitions
 from shelfclock.loading.jobs import bucket_tables, load_dataset, register_tables
 from shelfclock.operators.joins import join_salted
-from shelfclock.operators.skew import in_hot_group
+from shelfclock.operators.skew import in_hot_group, spread_if_small
 from shelfclock.quality.jobs import table_profile
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import plan_of
@@ -95,6 +95,15 @@ def test_a_salted_join_shares_out_a_hot_key_and_keeps_each_row_once(spark, as_if
     assert max(map(hot_tasks.count, set(hot_tasks))) < 1000
 
 
+def test_only_a_scan_that_would_leave_cores_idle_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(1000, numPartitions=cores)
+    assert spread_if_small(wide, "id") is wide
+    dealt = spread_if_small(spark.range(1000, numPartitions=1), "id")
+    ids, tasks = zip(*dealt.select("id", F.spark_partition_id()).collect())
+    assert sorted(ids) == list(range(1000)) and len(set(tasks)) >= cores
+
+
 def test_a_load_needs_few_spark_jobs(spark, messy_dir):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", "load")
