@@ -51,3 +51,9 @@ def test_spells_are_found_by_as_many_tasks_as_the_ledger_needs(spark, messy_dir,
     spells = all_jobs()["stockout_spells"](spark, messy_dir)
     assert tasks_by_pair(spells) == [ledger_tasks]
     assert_matches_sql(spells, sql_definitions()["stockout_spells"], messy_dir)
+
+
+def test_balances_are_carried_by_as_many_tasks_as_the_ledger_needs(spark, messy_dir, ledger_tasks):
+    ledger = all_jobs()["daily_stock_balance"](spark, messy_dir)
+    assert tasks_by_pair(ledger) == [ledger_tasks]
+    assert_matches_sql(ledger, sql_definitions()["daily_stock_balance"], messy_dir)
