@@ -57,3 +57,9 @@ def test_balances_are_carried_by_as_many_tasks_as_the_ledger_needs(spark, messy_
     ledger = all_jobs()["daily_stock_balance"](spark, messy_dir)
     assert tasks_by_pair(ledger) == [ledger_tasks]
     assert_matches_sql(ledger, sql_definitions()["daily_stock_balance"], messy_dir)
+
+
+def test_room_is_added_up_by_as_many_tasks_as_the_ledger_needs(spark, messy_dir, ledger_tasks):
+    use = all_jobs()["store_capacity_use"](spark, messy_dir)
+    assert tasks_by_pair(use) == [ledger_tasks]
+    assert_matches_sql(use, sql_definitions()["store_capacity_use"], messy_dir)
