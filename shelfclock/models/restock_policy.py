@@ -20,7 +20,7 @@ from shelfclock.functions.numeric import clip
 from shelfclock.inventory.balance import PAIR
 from shelfclock.inventory.ledger import movements, net_movements
 from shelfclock.operators.running import assign_ids, running_totals
-from shelfclock.operators.skew import spread
+from shelfclock.operators.skew import small_tasks, spread, tasks_for
 from shelfclock.sources.parquet import materialize
 
 
@@ -45,7 +45,7 @@ def demand_histories(
     """
     positive = F.col("quantity") > 0
     moves = movements(restocks.where(positive), items.where(positive), orders)
-    moves = materialize(net_movements(moves.dropna(subset="ledger_date"), "ledger_date"))
+    moves = net_movements(moves.dropna(subset="ledger_date"), "ledger_date")
     calendar = materialize(assign_ids(moves.select("ledger_date").distinct(), "n", ["ledger_date"]))
     days = max(1, calendar.count())
     restock_days = F.count_if(F.col("units_in") > 0)
@@ -54,7 +54,7 @@ def demand_histories(
     )
     histories = (
         moves.join(calendar.select("ledger_date", (F.col("n") - 1).alias("day")), "ledger_date")
-        .transform(spread, *PAIR)
+        .transform(spread, *PAIR, min_tasks=tasks_for(moves))
         .groupBy(*PAIR)
         .agg(
             F.collect_list(F.struct("day", "units_out")).alias("demand"),
@@ -115,8 +115,14 @@ def choose_policies(tried: DataFrame, stores: DataFrame) -> DataFrame:
 
     Every pair starts unstocked. The steps up to roomier policies are then taken in order of their
     saving per unit of room until the store is full, which is the best use of the room they take.
-    A store of unknown capacity takes them all.
+    A store of unknown capacity takes them all. All candidates are sorted on the way, so the choice
+    is made at once, in ``small_tasks``, and stored.
     """
+    with small_tasks(tried.sparkSession):
+        return materialize(_fill_stores(tried, stores))
+
+
+def _fill_stores(tried: DataFrame, stores: DataFrame) -> DataFrame:
     current_cost = F.max(F.when(F.col("is_current"), F.col("cost"))).over(Window.partitionBy(*PAIR))
     steps = _worthwhile_steps(tried.withColumn("current_cost", current_cost))
     best_first = [F.desc("saving"), "product_id", "peak_units"]

@@ -7,8 +7,10 @@ import pytest
 
 from shelfclock.inventory.ledger import net_movements
 from shelfclock.jobs import all_jobs, sql_definitions
+from shelfclock.models.restock_policy import demand_histories
 from shelfclock.operators import skew
 from shelfclock.session import session_settings
+from shelfclock.sources.dataset import Dataset
 from tests.support.compare import assert_matches_sql, run_in_duckdb
 from tests.support.plans import plan_of
 
@@ -63,3 +65,10 @@ def test_room_is_added_up_by_as_many_tasks_as_the_ledger_needs(spark, messy_dir,
     use = all_jobs()["store_capacity_use"](spark, messy_dir)
     assert tasks_by_pair(use) == [ledger_tasks]
     assert_matches_sql(use, sql_definitions()["store_capacity_use"], messy_dir)
+
+
+def test_histories_are_gathered_by_as_many_tasks_as_their_days_need(spark, messy_dir, tiny_tasks):
+    data = Dataset(spark, messy_dir)
+    histories, _ = demand_histories(data.restocks, data.items, data.orders)
+    (tasks,) = tasks_by_pair(histories)
+    assert tasks * ROWS_PER_TASK >= sum(len(pair.demand) for pair in histories.collect())
