@@ -72,3 +72,12 @@ def test_histories_are_gathered_by_as_many_tasks_as_their_days_need(spark, messy
     histories, _ = demand_histories(data.restocks, data.items, data.orders)
     (tasks,) = tasks_by_pair(histories)
     assert tasks * ROWS_PER_TASK >= sum(len(pair.demand) for pair in histories.collect())
+
+
+def test_mismatch_is_followed_by_as_many_tasks_as_the_weeks_need(spark, messy_dir, tiny_tasks):
+    weeks = """SELECT DISTINCT store_id, product_id, date_trunc('week', ledger_date)
+        FROM {{daily_stock_balance}}"""
+    history = all_jobs()["store_health_history"](spark, messy_dir)
+    (tasks,) = tasks_by_pair(history)
+    assert tasks >= tasks_needed(spark, weeks, messy_dir)
+    assert_matches_sql(history, sql_definitions()["store_health_history"], messy_dir)
