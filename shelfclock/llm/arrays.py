@@ -1,6 +1,8 @@
 """Small numpy and Arrow helpers for the work inside tasks."""
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -9,6 +11,49 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20
 
+_CACHE_LINE_BYTES = 64
+# Large enough for numpy to ask the system for huge pages.
+_SLAB_BYTES = 16 << 20
+
+
+class Workspace:
+    """Named stretches of memory that begin on a cache line, and stay cached by being reused."""
+
+    def __init__(self, dtype: np.dtype):
+        self._dtype, self._free, self._stretches, self._last = np.dtype(dtype), b"", {}, {}
+
+    def array(self, name: Hashable, *shape: int) -> np.ndarray:
+        """An array of arbitrary values, which takes the place of the last one of that name."""
+        last = self._last.get(name)
+        if last is None or last.shape != shape:
+            size = math.prod(shape)
+            if last is None or len(self._stretches[name]) < size:
+                # With room to spare, for the sizes that vary from one use to the next.
+                self._stretches[name] = self._allot(2 * size)
+            last = self._last[name] = self._stretches[name][:size].reshape(shape)
+        return last
+
+    def _allot(self, size: int) -> np.ndarray:
+        n_bytes = size * self._dtype.itemsize
+        if len(self._free) < n_bytes + _CACHE_LINE_BYTES:
+            self._free = np.empty(max(_SLAB_BYTES, n_bytes + _CACHE_LINE_BYTES), np.uint8)
+        start = -self._free.ctypes.data % _CACHE_LINE_BYTES
+        stretch, self._free = np.split(self._free[start:], [n_bytes])
+        return stretch.view(self._dtype)
+
+
+def with_short_buffers(function: Callable) -> Callable:
+    """Have numpy loop over rows of some hundred numbers where they lie, instead of copying them."""
+
+    @wraps(function)
+    def call(*args, **kwargs):
+        # Leaving this block also restores the size of the buffers.
+        with np.errstate():
+            np.setbufsize(256)
+            return function(*args, **kwargs)
+
+    return call
+
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """The positions at which a run of equal rows begins."""

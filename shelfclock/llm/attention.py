@@ -5,7 +5,7 @@ The softmax has two levels, a class of tokens of like frequency and then the tok
 every token of the vocabulary has a probability at a small part of the cost of a flat softmax.
 
 Vectors are short, so arrays hold one place per column and numpy's loops run along the places.
-Odds are left unnormalised; their totals divide the narrower arrays that they meet.
+Memory is slower than the arithmetic, so the same small arrays are written again and again.
 """
 
 import math
@@ -15,16 +15,19 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from shelfclock.llm.arrays import expand
+from shelfclock.llm.arrays import Workspace, expand, with_short_buffers
 
 # Logits are turned into bits, since powers of two are cheaper than those of e.
 _BITS_PER_NAT = math.log2(math.e)
 # They are held within this bound, inside which 32-bit odds and their ratios do not overflow.
 _MAX_BITS = 50.0
 # Work is cut into parts that fit into a core's cache. No result depends on their sizes.
-_WINDOWS_PER_BLOCK = 86
+_WINDOWS_PER_BLOCK = 43
 _ODDS_AT_ONCE = 80_000
+# So many 32-bit numbers fill a cache line. Products are fastest on rows that begin on one.
+_LINE = 16
 # Every token passes through the attention's weights, which saturate if they learn at full rate.
 _ATTENTION_RATE = 0.25
 
@@ -50,26 +53,28 @@ class Windows(NamedTuple):
 
 
 class _Attended(NamedTuple):
-    """What attention made of a block of windows. The last three have one place per column."""
+    """What attention made of a block of windows. The last four have one place per column."""
 
     embedded: np.ndarray
-    values: np.ndarray
     odds: np.ndarray
+    values: np.ndarray
     scale: np.ndarray
     mixed: np.ndarray
     hidden: np.ndarray
 
 
-class _Level(NamedTuple):
-    """One level of the softmax, whose options are ``rows`` of the weights.
+class _Lineup(NamedTuple):
+    """Places in the ``order`` of their targets' classes; those that do not count come last.
 
-    Each of the ``groups`` is a range of those options and the range of places that choose among
-    them. ``answers`` has each place's right option, counted from the first of its group.
+    Blank places, numbered after the real ones, fill each class up to whole lines. A class has the
+    columns between two ``bounds``, and ``answers`` tells which option each one's target is.
+    ``columns`` tells where each real place went.
     """
 
-    rows: slice
-    groups: list[tuple[tuple[int, int], tuple[int, int]]]
+    order: np.ndarray
+    bounds: list[int]
     answers: np.ndarray
+    columns: np.ndarray
 
 
 def cut_windows(tokens: np.ndarray, bounds: np.ndarray, context: int, overlap: int) -> Windows:
@@ -80,12 +85,12 @@ def cut_windows(tokens: np.ndarray, bounds: np.ndarray, context: int, overlap: i
     """
     stride = context - overlap
     doc, nth = expand(np.maximum(1, -((overlap - np.diff(bounds)) // stride)))
-    places = (bounds[doc] + nth * stride)[:, None] + np.arange(context)
-    is_new = (nth == 0)[:, None] | (np.arange(context) >= overlap)
-    counted = is_new & (places < bounds[doc + 1][:, None])
+    starts, places = bounds[doc] + nth * stride, np.arange(context)
+    counted = places < (bounds[doc + 1] - starts)[:, None]
+    counted[nth > 0, :overlap] = False
     # What lies beyond a document's end is hidden from its tokens by the causal mask.
-    places = np.minimum(places, len(tokens) - 1)
-    return Windows(tokens[places - 1], tokens[places], counted)
+    spans = sliding_window_view(np.pad(tokens, (1, context), "wrap"), context + 1)[starts]
+    return Windows(spans[:, :-1], spans[:, 1:], counted)
 
 
 class Network:
@@ -107,6 +112,16 @@ class Network:
         # Keys run down and queries across, and a query sees no key after itself.
         self.visible = np.triu(np.ones((self.context, self.context), weights.dtype))
         self._ones = np.ones(max(len(weights), _WINDOWS_PER_BLOCK), weights.dtype)
+        self._work = Workspace(weights.dtype)
+        # A place's options are all classes and then the tokens of its target's class.
+        rows = np.arange(len(weights))
+        members = np.split(rows[self.outputs], class_bounds[1:-1])
+        self._options = np.hstack([np.append(rows[self.classes], some) for some in members])
+        self._option_bounds = (class_bounds + classes * np.arange(classes + 1)).tolist()
+        is_class = self._options >= self.classes.start
+        self._levels = np.array([is_class, ~is_class], weights.dtype)
+        self._class_options, self._token_options = map(np.flatnonzero, self._levels)
+        self._option_of = classes + np.arange(tokens) - class_bounds[self.class_of]
 
     @classmethod
     def untrained(cls, counts: np.ndarray, shape: Architecture, seed: int) -> "Network":
@@ -127,17 +142,19 @@ class Network:
             network.weights[part, -1] = np.log(shares)
         return network
 
+    @with_short_buffers
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each counted target, in order."""
-        hidden = np.hstack([self._attend(block).hidden for block in _blocks(windows.inputs)])
-        order, levels = self._levels(windows)
-        hidden, logs = _columns(hidden, order), np.zeros(len(order))
-        for level in levels:
-            for _, places, odds, totals, right in self._odds(level, hidden):
-                logs[places] += np.log(odds.take(right) / totals)
-        by_place = np.empty(windows.counted.size)
-        by_place[order] = logs
-        return by_place[windows.counted.ravel()]
+        _, hidden = self._attend_all(windows.inputs, keep=False)
+        lineup = self._line_up(windows)
+        chosen, totals = np.ones((2, 2, len(lineup.order)), hidden.dtype)
+        weights = self.weights.take(self._options, axis=0)
+        ordered = self._gather("ordered", hidden, lineup.order)
+        for own, options, places, odds, right in self._odds(weights, ordered, lineup):
+            np.matmul(self._levels[:, options], odds, out=totals[:, places])
+            chosen[0, places], chosen[1, places] = odds[own], odds.take(right)
+        logs = np.add(*np.log(chosen / totals), dtype=float)
+        return logs.take(lineup.columns[windows.counted.ravel()])
 
     def learn(self, windows: Windows, rate: float) -> None:
         """Take one Adagrad step, which changes only the rows that the windows use."""
@@ -145,134 +162,177 @@ class Network:
             is_shared = isinstance(rows, slice) and rows.start >= self.to_query.start
             step = rate * _ATTENTION_RATE if is_shared else rate
             self.squares[rows] += np.square(gradient) @ self._ones[: self.width] / self.width
-            self.weights[rows] -= gradient * (step / np.sqrt(self.squares[rows]))[:, None]
+            gradient *= (step / np.sqrt(self.squares[rows]))[:, None]
+            before = self.weights[rows] if isinstance(rows, slice) else self.weights.take(rows, 0)
+            self.weights[rows] = np.subtract(before, gradient, out=before)
 
+    @with_short_buffers
     def gradients(self, windows: Windows) -> list[tuple[np.ndarray | slice, np.ndarray]]:
         """Rows of the weights, with the gradient of the windows' negative log probability."""
-        blocks = [self._attend(block) for block in _blocks(windows.inputs)]
-        hidden = np.hstack([block.hidden for block in blocks])
-        gradients, d_places = self._predict_back(hidden, windows)
+        inputs = windows.inputs.astype(np.intp)
+        blocks, hidden = self._attend_all(inputs, keep=True)
+        lineup = self._line_up(windows)
+        gradients, d_ordered = self._predict_back(hidden, lineup)
 
+        to_query, to_value = self.weights[self.to_query], self.weights[self.to_value]
+        direct = np.eye(self.width, dtype=hidden.dtype)
+        to_embedded = np.hstack([to_query, to_value, to_query.T, direct])
+        d_hidden = self._gather("d_hidden", d_ordered, lineup.columns)
+        at_once = _WINDOWS_PER_BLOCK * self.context
+        d_projections = sum(
+            self._attend_back(block, d_hidden[:, start : start + at_once], to_embedded)
+            for block, start in zip(blocks, range(0, inputs.size, at_once))
+        )
+        d_places = hidden[:, : inputs.size]
+        d_positions = np.ones(len(inputs), hidden.dtype) @ d_places.reshape(-1, *inputs.shape)
         shared = slice(self.to_query.start, len(self.weights))
-        cuts = np.cumsum([len(block.scale) for block in blocks[:-1]], dtype=int)
-        gradients.append((shared, sum(map(self._attend_back, blocks, np.hsplit(d_places, cuts)))))
+        gradients.append((shared, np.hstack([*np.vsplit(d_projections, 2), d_positions]).T))
 
-        tokens = windows.inputs.ravel()
+        tokens = inputs.ravel()
         is_used = np.bincount(tokens) > 0
-        numbers = (np.cumsum(is_used) - 1)[tokens]
-        d_tokens = np.zeros((self.width, is_used.sum()), d_places.dtype)
+        d_tokens = np.zeros((self.width, len(is_used)), d_places.dtype)
         for d_unit, by_place in zip(d_tokens, d_places):
-            np.add.at(d_unit, numbers, by_place)
-        return [*gradients, (np.flatnonzero(is_used), d_tokens.T)]
+            np.add.at(d_unit, tokens, by_place)
+        used = np.flatnonzero(is_used)
+        return [*gradients, (used, d_tokens.take(used, axis=1).T.copy())]
 
-    def _attend(self, inputs: np.ndarray) -> _Attended:
-        """Masked attention in all windows of a block at once."""
-        embedded = self.weights.take(inputs, axis=0)
+    def _attend_all(self, inputs: np.ndarray, keep: bool) -> tuple[list[_Attended], np.ndarray]:
+        """The blocks, which overwrite each other unless kept, and all places' hidden units.
+
+        Columns of zeros follow those, enough for the blank places of any ``_Lineup``.
+        """
+        blanks = _LINE * len(self.class_bounds)
+        hidden = self._work.array("hidden", self.width, inputs.size + blanks)
+        hidden[:, inputs.size :] = 0
+        to_query, to_value = self.weights[self.to_query], self.weights[self.to_value]
+        projections = np.hstack([to_query * _BITS_PER_NAT, to_value]).T
+        blocks, start = [], 0
+        for some in _blocks(inputs):
+            units = hidden[:, start : start + some.size]
+            blocks.append(self._attend(some, projections, units, len(blocks) if keep else 0))
+            start += some.size
+        return blocks, hidden
+
+    def _attend(
+        self, inputs: np.ndarray, projections: np.ndarray, hidden: np.ndarray, slot: int
+    ) -> _Attended:
+        """Masked attention in all windows of a block at once, which fills ``hidden``."""
+        array, by_window, width = self._work.array, self._by_window, self.width
+        embedded = array(("embedded", slot), *inputs.shape, width)
+        self.weights.take(inputs, axis=0, out=embedded, mode="wrap")
         embedded += self.weights[self.positions]
-        columns = _flat(embedded).T.copy()
-        queries = self.weights[self.to_query].T * _BITS_PER_NAT @ columns
-        bits = embedded @ self._by_window(queries)
+        columns = array("columns", *hidden.shape)
+        columns[:] = _flat(embedded).T
+        projected = array(("projected", slot), 2 * width, inputs.size)
+        np.matmul(projections, columns, out=projected)
+        queries, values = projected[:width], projected[width:]
+        bits = array(("attention", slot), *inputs.shape, self.context)
+        np.matmul(embedded, by_window(queries), out=bits)
         odds = _exponentiate(bits, max(bits.max(), -bits.min()))
         odds *= self.visible
         # The last hidden unit is constant, which makes the last weight of each output its bias.
         # Its value is therefore free to add up the odds.
-        values = (_flat(embedded) @ self.weights[self.to_value]).reshape(embedded.shape)
-        values[..., -1] = 1
-        mixed = self._product_by_window(values.mT, odds)
+        values[-1] = 1
+        mixed = queries
+        np.matmul(by_window(values), odds, out=by_window(mixed))
         scale = 1 / mixed[-1]
         mixed *= scale
         columns += mixed
-        hidden = np.tanh(columns, out=columns)
+        np.tanh(columns[:-1], out=hidden[:-1])
         hidden[-1] = 1
-        return _Attended(embedded, values, odds, scale, mixed, hidden)
+        return _Attended(embedded, odds, values, scale, mixed, hidden)
 
-    def _attend_back(self, block: _Attended, d_places: np.ndarray) -> np.ndarray:
-        """Turn the gradient of a block's hidden units into that of its embeddings, in place.
+    def _attend_back(
+        self, block: _Attended, d_hidden: np.ndarray, to_embedded: np.ndarray
+    ) -> np.ndarray:
+        """Replace a block's hidden units by the gradient of its embeddings.
 
-        The result is the gradient of the query, value and position weights. The block is used up.
+        The result is the gradient of the query and then the value weights, each transposed.
         """
-        embedded, values, odds, scale, mixed, hidden = block
-        to_query, to_value = self.weights[self.to_query], self.weights[self.to_value]
-        d_sum = np.subtract(1, np.square(hidden, out=hidden), out=hidden)
-        d_sum *= d_places
-        d_mixed = d_sum * scale
-        d_mixed[-1] = -(self._ones[: self.width] @ (d_mixed * mixed))
-        d_logits = values @ self._by_window(d_mixed)
+        embedded, odds, values, scale, mixed, hidden = block
+        array, by_window, width = self._work.array, self._by_window, self.width
+        d_all = array("d_all", 4 * width, len(scale))
+        d_queries, d_values, d_keys, d_sum = d_all.reshape(4, width, -1)
+        np.subtract(1, np.square(hidden, out=d_sum), out=d_sum)
+        d_sum *= d_hidden
+        d_mixed = np.multiply(d_sum, scale, out=array("columns", *hidden.shape))
+        d_mixed[-1] = -(self._ones[:width] @ np.multiply(d_mixed, mixed, out=d_keys))
+        d_mixed = by_window(d_mixed)
+        d_logits = np.matmul(by_window(values).mT, d_mixed, out=array("odds", *odds.shape))
         d_logits *= odds
-        d_values = self._product_by_window(self._by_window(d_mixed), odds.mT)
+        np.matmul(d_mixed, odds.mT, out=by_window(d_values))
         d_values[-1] = 0
-        d_queries = self._product_by_window(embedded.mT, d_logits)
-        d_sum += to_value @ d_values
-        d_sum += to_query @ d_queries
-        np.add(d_sum, to_query.T @ _flat(d_logits @ embedded).T, out=d_places)
-        d_positions = self._ones[: len(odds)] @ d_places.reshape(self.width, -1, self.context)
-        return np.hstack([d_queries @ _flat(embedded), d_values @ _flat(embedded), d_positions]).T
-
-    def _levels(self, windows: Windows) -> tuple[np.ndarray, list[_Level]]:
-        """The counted places in the order of their targets' classes, and what they must choose."""
-        targets, n_classes = windows.targets.ravel(), len(self.class_bounds) - 1
-        classes = np.where(windows.counted.ravel(), self.class_of.take(targets), n_classes)
-        order = np.argsort(classes, kind="stable")[: np.count_nonzero(windows.counted)]
-        classes = classes.take(order).astype(np.intp)
-        starts = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
-        members = list(zip(pairwise(self.class_bounds.tolist()), pairwise(starts)))
-        return order, [
-            _Level(self.classes, [((0, n_classes), (0, len(order)))], classes),
-            _Level(self.outputs, members, targets.take(order) - self.class_bounds.take(classes)),
-        ]
-
-    def _odds(self, level: _Level, hidden: np.ndarray) -> Iterator[tuple]:
-        """Options and places in parts, with their odds, each place's total and its right cell."""
-        weights = self.weights[level.rows] * _BITS_PER_NAT
+        np.matmul(embedded.mT, d_logits, out=by_window(d_queries))
+        np.matmul(embedded.mT, d_logits.mT, out=by_window(d_keys))
+        np.matmul(to_embedded, d_all, out=hidden)
+        return d_all[: 2 * width] @ _flat(embedded)
+
+    def _line_up(self, windows: Windows) -> _Lineup:
+        targets, n_classes = windows.targets.astype(np.intp).ravel(), len(self.class_bounds) - 1
+        classes = self.class_of.take(targets)
+        classes[~windows.counted.ravel()] = n_classes
+        counts = np.bincount(classes, minlength=n_classes + 1)
+        blanks = -counts % _LINE
+        filled = np.append(classes, np.arange(len(counts), dtype=classes.dtype).repeat(blanks))
+        order = np.argsort(filled, kind="stable")
+        columns = np.empty_like(order)
+        columns[order] = np.arange(len(order))
+        answers = np.append(self._option_of.take(targets), 0).take(order, mode="clip")
+        bounds = [0, *np.cumsum(counts + blanks)[:-1].tolist()]
+        return _Lineup(order, bounds, answers, columns[: len(targets)])
+
+    def _odds(self, weights: np.ndarray, ordered: np.ndarray, lineup: _Lineup) -> Iterator[tuple]:
+        """A class, its options and some of its places, with their odds and their targets' cells."""
+        weights = weights * _BITS_PER_NAT
         # Hidden units lie between -1 and 1.
-        reach = (np.abs(weights) @ self._ones[: self.width]).max()
-        numbers = np.arange(len(level.answers))
-        for (low, high), (start, stop) in level.groups:
-            at_once = max(self.context, _ODDS_AT_ONCE // (high - low))
-            for first in range(start, stop, at_once):
-                count = min(at_once, stop - first)
-                places = slice(first, first + count)
-                odds = _exponentiate(weights[low:high] @ hidden[:, places], reach)
-                right = level.answers[places] * count + numbers[:count]
-                yield slice(low, high), places, odds, self._ones[: len(odds)].dot(odds), right
-
-    def _predict_back(self, hidden: np.ndarray, windows: Windows) -> tuple[list, np.ndarray]:
-        """The gradients of both levels' weights, and that of the hidden units."""
-        order, levels = self._levels(windows)
-        hidden, gradients = _columns(hidden, order), []
-        # One more column stays 0, for all the places that do not count.
-        d_hidden = np.zeros((len(levels), self.width, len(order) + 1), hidden.dtype)
-        for level, d_level in zip(levels, d_hidden):
-            weights = self.weights[level.rows]
-            d_weights = np.zeros_like(weights)
-            for options, places, odds, totals, right in self._odds(level, hidden):
-                odds.ravel()[right] -= totals
-                scale = 1 / totals
-                d_weights[options] += odds @ (hidden[:, places] * scale).T
-                np.multiply(weights[options].T @ odds, scale, out=d_level[:, places])
-            gradients.append((level.rows, d_weights))
-        back = np.full(windows.counted.size, len(order))
-        back[order] = np.arange(len(order))
-        return gradients, _columns(np.add(*d_hidden), back)
+        furthest = np.abs(weights) @ self._ones[: self.width]
+        reaches = np.maximum.reduceat(furthest, self._option_bounds[:-1]).tolist()
+        parts = []
+        for own, (start, stop) in enumerate(pairwise(lineup.bounds)):
+            low, high = self._option_bounds[own : own + 2]
+            at_once = max(1, _ODDS_AT_ONCE // (high - low) // _LINE) * _LINE
+            parts += [(own, slice(low, high), first) for first in range(start, stop, at_once)]
+        firsts = np.array([*(first for *_, first in parts), lineup.bounds[-1]])
+        counts = np.diff(firsts)
+        right = lineup.answers[: firsts[-1]] * counts.repeat(counts)
+        right += np.arange(firsts[-1]) - firsts[:-1].repeat(counts)
+        for (own, options, first), count in zip(parts, counts.tolist()):
+            rows, places = weights[options], slice(first, first + count)
+            bits = np.matmul(rows, ordered[:, places], self._work.array("odds", len(rows), count))
+            yield own, options, places, _exponentiate(bits, reaches[own]), right[places]
+
+    def _predict_back(self, hidden: np.ndarray, lineup: _Lineup) -> tuple[list, np.ndarray]:
+        """The gradients of both levels' weights, and that of the hidden units as lined up."""
+        weights, n_classes = self.weights.take(self._options, axis=0), len(self.class_bounds) - 1
+        ordered, d_weights = self._gather("ordered", hidden, lineup.order), np.zeros_like(weights)
+        one = np.ones((), weights.dtype)
+        for own, options, places, odds, right in self._odds(weights, ordered, lineup):
+            scales = np.reciprocal(self._levels[:, options] @ odds)
+            of_classes, of_tokens, units = odds[:n_classes], odds[n_classes:], ordered[:, places]
+            of_classes *= scales[0]
+            of_tokens *= scales[1]
+            of_own, d_options = odds[own], d_weights[options]
+            of_own -= one
+            np.subtract.at(odds.ravel(), right, one)
+            d_options += odds @ units.T
+            np.matmul(weights[options].T, odds, out=units)
+        ordered[:, lineup.bounds[-1] :] = 0
+        d_classes = d_weights.take(self._class_options, axis=0).reshape(n_classes, n_classes, -1)
+        d_outputs = d_weights.take(self._token_options, axis=0)
+        return [(self.classes, d_classes.sum(axis=0)), (self.outputs, d_outputs)], ordered
+
+    def _gather(self, name: str, matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        # All columns are in range, and this mode spares numpy the check.
+        gathered = self._work.array(name, len(matrix), len(columns))
+        return matrix.take(columns, axis=1, out=gathered, mode="wrap")
 
     def _by_window(self, columns: np.ndarray) -> np.ndarray:
         """A view of columns as one matrix per window."""
         return columns.reshape(self.width, -1, self.context).swapaxes(0, 1)
 
-    def _product_by_window(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Each window's matrix product, side by side as columns."""
-        columns = np.empty((self.width, len(left) * self.context), left.dtype)
-        np.matmul(left, right, out=self._by_window(columns))
-        return columns
-
-
-def _blocks(inputs: np.ndarray) -> list[np.ndarray]:
-    return np.split(inputs, range(_WINDOWS_PER_BLOCK, len(inputs), _WINDOWS_PER_BLOCK))
-
 
-def _columns(matrix: np.ndarray, places: np.ndarray) -> np.ndarray:
-    # All places are in range, and this mode spares numpy the check.
-    return matrix.take(places, axis=1, mode="wrap")
+def _blocks(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[n : n + _WINDOWS_PER_BLOCK] for n in range(0, len(rows), _WINDOWS_PER_BLOCK))
 
 
 def _flat(vectors: np.ndarray) -> np.ndarray:

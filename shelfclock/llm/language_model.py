@@ -24,8 +24,9 @@ from shelfclock.sources.parquet import scratch_folder, write_table
 
 HELD_OUT = -1
 
+_TEXT_BYTES_AT_ONCE = 8 << 20
 _ID_BYTES_AT_ONCE = 1 << 21
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 2048
 _LARGEST_STEP = 512
 
 
@@ -123,7 +124,7 @@ def _id_type(end_id: int) -> str:
 
 
 def _tokenize(subwords: Subwords, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, max_bytes=_TEXT_BYTES_AT_ONCE):
         ids = to_binary(*subwords.encode(batch["text"], subwords.size, _id_type(subwords.size)))
         yield batch.drop_columns("text").append_column("ids", ids)
 
@@ -146,7 +147,7 @@ def _count_ids(corpus: SubwordCorpus) -> np.ndarray:
 
 def _tokens(batch: pa.RecordBatch, token_of_id: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids, bounds = from_binary(batch["ids"], _id_type(len(token_of_id) - 1))
-    return token_of_id[ids], bounds
+    return token_of_id.astype(ids.dtype).take(ids), bounds
 
 
 def _descend(
@@ -184,6 +185,7 @@ def _score(
             network.log_probabilities(windows.take(slice(start, start + _WINDOWS_AT_ONCE)))
             for start in range(0, len(windows.inputs), _WINDOWS_AT_ONCE)
         ]
-        scores = np.add.reduceat(np.hstack(logs) - log_sharers[tokens], bounds[:-1]) / np.log(10)
+        scores = np.add.reduceat(np.hstack(logs) - log_sharers.take(tokens), bounds[:-1])
+        scores /= np.log(10)
         counted = batch.drop_columns("ids").append_column("n_subwords", pa.array(np.diff(bounds)))
         yield counted.append_column("score", pa.array(scores))

@@ -79,25 +79,35 @@ class Subwords:
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = from_binary(texts, np.uint8)
-        # No token reaches from a visible character of one or two bytes into a space after it.
-        last, lead = np.roll(data, 1), np.roll(data, 2)
-        follows_visible = (last > 0x20) & (last < 0x7F) | (lead > 0xC2) & (lead < 0xE0)
-        is_cut = np.append((data == 0x20) & follows_visible, True)
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_bounds(data, bounds)
         words = to_binary(data, cuts).dictionary_encode()
         distinct, word = words.dictionary.cast(pa.string()), words.indices.to_numpy()
 
         is_unusual = pc.match_substring_regex(distinct, _UNUSUAL).to_numpy(zero_copy_only=False)
         ids, edges = self._encode_fast(pc.if_else(is_unusual, "", distinct))
-        starts, lengths = edges[:-1], np.diff(edges)
         if is_unusual.any():
-            more, edges = self._encode_exactly(distinct.filter(is_unusual))
-            starts[is_unusual], lengths[is_unusual] = len(ids) + edges[:-1], np.diff(edges)
-            ids = np.append(ids, more)
-        firsts = np.append(0, np.cumsum(lengths[word]))
-        places = np.repeat(starts[word] - firsts[:-1], lengths[word]) + np.arange(firsts[-1])
-        return ids[places], firsts[np.searchsorted(cuts, bounds)]
+            more, more_edges = self._encode_exactly(distinct.filter(is_unusual))
+            ids, edges = np.append(ids, more), np.append(edges, len(ids) + more_edges[1:])
+            entry = np.arange(len(distinct), dtype=word.dtype)
+            entry[is_unusual] = np.arange(len(distinct), len(edges) - 1)
+            word = entry[word]
+        ids = ids.astype(np.min_scalar_type(ids.max(initial=0)))
+        ids, firsts = from_binary(to_binary(ids, edges).take(word), ids.dtype)
+        return ids, firsts[np.searchsorted(cuts, bounds)]
+
+
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 texts that no token reaches across, the texts' own bounds among them."""
+    # No token reaches from a visible character of one or two bytes into a space or line break.
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:] = (data > 0x20) & (data < 0x7F)
+    is_cut[2:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
+    is_cut[:-1] &= (data == 0x20) | (data == 0x0A)
+    # Nor from an ASCII letter into any other kind of ASCII character.
+    is_letter = (data | 0x20) - ord("a") < 26
+    is_cut[1:-1] |= (is_letter[:-1] > is_letter[1:]) & (data[1:] < 0x80)
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)
 
 
 def _fast_twin(tokenizer: Tokenizer) -> tiktoken.Encoding | None:

@@ -97,38 +97,37 @@ def _commonest(counts: DataFrame, at_most: int) -> DataFrame:
     return counts.where(step >= F.lit(lowest))
 
 
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts in a row, each text followed by the end, and whose text each is."""
+def _words(texts: pa.Array) -> pa.ListArray:
+    """The words of each text, followed by the end."""
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     # A gap at the end splits off one empty word, and an empty text is that word already.
     closed = pc.if_else(pc.equal(trimmed, ""), "", pc.binary_join_element_wise(trimmed, "", " "))
-    lists = pc.ascii_split_whitespace(closed)
-    return lists.flatten().dictionary_encode(), lists.value_parent_indices().to_numpy()
+    return pc.ascii_split_whitespace(closed)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, max_bytes=_TEXT_BYTES_AT_ONCE):
-        words, _ = _words(batch["text"])
+        words = _words(batch["text"]).flatten().dictionary_encode()
         yield pa.record_batch({"word": words.dictionary, "seen": np.bincount(words.indices)})
 
 
 def _look_up(common: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum up each text's common words, and list its other ones."""
     vocabulary = common.value["word"]
-    seen = np.append(common.value["seen"].to_numpy(), 0)
+    log_seen = np.log10(np.append(common.value["seen"].to_numpy(), 0) + 1)
     for batch in slices(batches, max_bytes=_TEXT_BYTES_AT_ONCE):
-        words, text = _words(batch["text"])
-        times = seen[pc.index_in(words.dictionary, vocabulary).fill_null(-1).to_numpy()]
-        word = words.indices.to_numpy()
-        is_rare = (times == 0)[word]
-        n_tokens, n_rare = np.bincount(text), np.bincount(text[is_rare], minlength=len(batch))
-        offsets = np.append(0, np.cumsum(n_rare)).astype(np.int32)
+        lists = _words(batch["text"])
+        words, bounds = lists.flatten(), lists.offsets.to_numpy()
+        word = pc.index_in(words, vocabulary).fill_null(-1).to_numpy()
+        rare = np.flatnonzero(word < 0)
+        offsets = np.searchsorted(rare, bounds).astype(np.int32)
+        n_tokens, n_rare = np.diff(bounds).astype(np.int64), np.diff(offsets)
         yield pa.record_batch(
             {
                 **{name: batch[name] for name in (*IDENTITY, "held_out")},
                 "n_tokens": n_tokens,
                 "n_known": n_tokens - n_rare,
-                "log_counts": np.bincount(text, np.log10(times + 1)[word]),
-                "rare": pa.ListArray.from_arrays(offsets, words.dictionary.take(word[is_rare])),
+                "log_counts": np.add.reduceat(log_seen[word], bounds[:-1]),
+                "rare": pa.ListArray.from_arrays(offsets, words.take(rare)),
             }
         )

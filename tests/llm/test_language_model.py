@@ -1,14 +1,17 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shelfclock.llm import attention, jobs
 from shelfclock.llm.attention import Architecture, Network, Windows, cut_windows
 from shelfclock.llm.language_model import LanguageModel, SubwordCorpus
+from shelfclock.llm.subwords import Subwords
 from shelfclock.llm.word_baseline import baseline_scores
 from shelfclock.sources.parquet import materialize
 from tests.llm.corpus import assert_matches_definition, documents, lowered_words, odd_documents
@@ -88,6 +91,40 @@ def test_huge_weights_overflow_nothing_in_single_precision(network):
     assert np.isfinite(huge.weights).all() and np.isfinite(huge.log_probabilities(windows)).all()
 
 
+def test_a_step_reuses_the_memory_of_the_last_one_and_none_of_its_values():
+    network = Network.untrained(np.arange(200.0, 0, -1), Architecture(), seed=0)
+    tokens = np.random.default_rng(0).integers(0, 200, 1 << 15)
+    windows = cut_windows(tokens, np.array([0, 20_001, len(tokens)]), network.context, 0)
+    network.learn(windows.take(slice(0, 520)), rate=0.3)
+    later = windows.take(slice(520, None))
+    tracemalloc.start()
+    gradients = network.gradients(later)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 128 * later.inputs.size
+    fresh = Network(network.weights, network.squares, network.class_bounds).gradients(later)
+    for (_, found), (_, expected) in zip(gradients, fresh, strict=True):
+        assert found == pytest.approx(expected)
+
+
+def test_a_word_is_encoded_once_whatever_follows_it_and_the_ids_stay_exact(spark, monkeypatch):
+    subwords, encode_fast, asked = Subwords.load(spark), Subwords._encode_fast, []
+
+    def watched(self, words):
+        asked.extend(words.to_pylist())
+        return encode_fast(self, words)
+
+    monkeypatch.setattr(Subwords, "_encode_fast", watched)
+    # Garbled on purpose: made up for the test, to put every kind of character beside every other.
+    draw, bits = random.Random(0), [*"aZsré7.'@[`{ \n\t\x1c\xa0中", "'re", "'ll", "\n\n"]
+    texts = [" cat, cat. cat's cat\ncow cat7"]
+    texts += ["".join(draw.choices(bits, k=n % 20)) for n in range(5000)]
+    ids, bounds = subwords.encode(pa.array(texts), 2, "<u4")
+    assert [word for word in asked if "cat" in word] == [" cat"]
+    for text, found in zip(texts, np.split(ids, bounds[1:-1]), strict=True):
+        assert [*found] == [*subwords.exact.value.encode(text, add_special_tokens=False).ids, 2]
+
+
 def test_the_model_learns_what_only_attention_can_see(spark):
     draw, nouns = random.Random(0), [" cat", " dog", " sun", " sea"]
 
