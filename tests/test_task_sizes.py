@@ -4,12 +4,14 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfclock.inventory.ledger import net_movements
 from shelfclock.jobs import all_jobs, sql_definitions
 from shelfclock.models.restock_policy import demand_histories
 from shelfclock.operators import skew
 from shelfclock.session import session_settings
+from shelfclock.sources import parquet
 from shelfclock.sources.dataset import Dataset
 from tests.support.compare import assert_matches_sql, run_in_duckdb
 from tests.support.plans import plan_of
@@ -49,6 +51,24 @@ def test_movements_are_summed_by_many_tasks_and_the_settings_given_back(spark):
     assert sums.groupBy().sum("units_in", "units_out").first() == (2_000_000, 1_000_000)
 
 
+def test_more_sums_are_read_back_by_more_tasks_and_none_is_lost(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(parquet, "shared_folder", lambda _: str(tmp_path / "100% shared+used"))
+
+    def largest_task(rows: int) -> int:
+        moves = spark.range(rows).selectExpr(
+            "id AS store_id", "1 AS product_id", "2 AS units_in", "1 AS units_out"
+        )
+        with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "200"}):
+            sums = net_movements(moves)
+        stores, tasks = zip(*sums.select("store_id", F.spark_partition_id()).collect())
+        assert sorted(stores) == list(range(rows))
+        return max(map(tasks.count, set(tasks)))
+
+    few = 400 * spark.sparkContext.defaultParallelism
+    assert largest_task(6 * few) < 2 * largest_task(few)
+
+
 def test_spells_are_found_by_as_many_tasks_as_the_ledger_needs(spark, messy_dir, ledger_tasks):
     spells = all_jobs()["stockout_spells"](spark, messy_dir)
     assert tasks_by_pair(spells) == [ledger_tasks]
