@@ -87,6 +87,13 @@ def test_room_is_added_up_by_as_many_tasks_as_the_ledger_needs(spark, messy_dir,
     assert_matches_sql(use, sql_definitions()["store_capacity_use"], messy_dir)
 
 
+def test_store_days_are_summed_and_carried_by_enough_tasks(spark, messy_dir, ledger_tasks):
+    plan = plan_of(all_jobs()["store_capacity_use"](spark, messy_dir))
+    (summing,) = re.findall(r"hashpartitioning\(store_id#\w+, ledger_date#\w+, (\d+)\)", plan)
+    (carrying,) = re.findall(r"hashpartitioning\(store_id#\w+, (\d+)\)", plan)
+    assert min(int(summing), int(carrying)) >= ledger_tasks
+
+
 def test_histories_are_gathered_by_as_many_tasks_as_their_days_need(spark, messy_dir, tiny_tasks):
     data = Dataset(spark, messy_dir)
     histories, _ = demand_histories(data.restocks, data.items, data.orders)
