load_append_resume: stream the stored keys past the delivery's

Symptom: Appending to large tables spilled to disk while looking for keys that are stored already.
Evidence: Every stored key went through a partial and a final hash aggregate; on 0.11 GB those stages took 12.0 million rows and held 101 and 134 MB in a task.
Fix: Hash only the delivery's distinct keys, in tasks whose number follows the lines, stream the stored keys past them, and group just the matches with the lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1127 -> 842 s, shuffle 1.08 -> 1.11 GB, spill 0.65 -> 0.00 GB, read 2.41 -> 2.46 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 918 -> 302 MB; at 6 GB of input CPU 3943 -> 3095 s, shuffle 6.45 -> 6.66 GB, spill 5.20 -> 0.27 GB, read 14.37 -> 14.73 GB, longest task 42 -> 38 s, peak JVM execution memory of a task 1074 -> 1040 MB; with hot keys, at 1 GB of input CPU 1098 -> 926 s, shuffle 1.08 -> 1.11 GB, spill 0.65 -> 0.00 GB, read 2.42 -> 2.47 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 909 -> 302 MB.

@@ -1,8 +1,8 @@
 """Keeping tasks evenly loaded: finding the groups too large for one, and spreading heavy work."""
 
 import math
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from functools import reduce
 from urllib.parse import unquote
 
@@ -52,6 +52,16 @@ def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, settings)
 
 
+@contextmanager
+def small_tasks_for(stored: DataFrame) -> Iterator[None]:
+    """``small_tasks``, as many as one table needs, for actions that hold only its rows."""
+    spark = stored.sparkSession
+    partitions = max(tasks_for(stored), shuffle_tasks(spark))
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions)}
+    with small_tasks(spark), session_settings(spark, settings):
+        yield
+
+
 def store_in_small_tasks(df: DataFrame) -> DataFrame:
     """``materialize`` in ``small_tasks``, as a table that later actions also read in small tasks.
 
