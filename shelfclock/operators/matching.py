@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfclock.operators.joins import join_summary, union_all
 from shelfclock.operators.running import running_totals_in_parts
+from shelfclock.operators.skew import store_with_sample
 from shelfclock.sources.parquet import materialize
 
 _SIDES = ("_supply", "_demand")
@@ -30,12 +31,15 @@ def match_units(
         shared = [*keys, *order_by, "units"]
         return df.select(*shared, F.struct(df.drop(*shared).columns).alias(side))
 
+    queues = union_all([queue(supply, "_supply"), queue(demand, "_demand")])
+    stored, sample = store_with_sample(queues)
     is_supply, units = F.col("_supply").isNotNull(), F.col("units")
     ordinary, hot = running_totals_in_parts(
-        union_all([queue(supply, "_supply"), queue(demand, "_demand")]),
+        stored,
         keys,
         order_by,
         {"_supplied": F.when(is_supply, units), "_demanded": F.when(~is_supply, units)},
+        sized_by=sample,
     )
     end = F.when(is_supply, F.col("_supplied")).otherwise(F.col("_demanded"))
     matches = _sweep(ordinary.withColumn("_end", end), keys)
