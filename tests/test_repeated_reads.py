@@ -4,14 +4,18 @@ from collections.abc import Callable
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfclock.inventory.batches import batch_trace
+from shelfclock.loading import exports
 from shelfclock.operators import running, skew
 from shelfclock.operators.matching import match_units
-from shelfclock.schema import ITEMS, ORDERS, RESTOCKS
+from shelfclock.schema import CUSTOMERS, ITEMS, ORDERS, RESTOCKS, STORED_TABLES
+from shelfclock.sources.csv_files import write_csv
+from shelfclock.sources.dataset import Dataset
 from tests.support.compare import assert_rows
 from tests.support.plans import plan_of
-from tests.support.tables import NOON, frame, order
+from tests.support.tables import NOON, frame, order, write_tables
 
 
 def jobs_run_by(spark, action: Callable[[], object]) -> int:
@@ -72,3 +76,45 @@ def test_a_trace_counts_repeated_rows_and_leaves_out_incomplete_ones(spark, requ
 
 def test_a_trace_of_empty_tables_is_empty(spark):
     assert batch_trace(*(frame(spark, table) for table in (RESTOCKS, ITEMS, ORDERS))).isEmpty()
+
+
+def test_an_export_reads_each_source_row_once(spark, tmp_path, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(key):
+        rows_read.add(1)
+        return key
+
+    def read_and_count(dataset, table, read=Dataset.read):
+        return read(dataset, table).withColumn(table.key, counted(table.key))
+
+    monkeypatch.setattr(Dataset, "read", read_and_count)
+    tables = write_tables(tmp_path / "tables", dict.fromkeys(STORED_TABLES, [{}] * 3))
+    exports.export_csv(Dataset(spark, tables), str(tmp_path / "csv"))
+    assert rows_read.value == 3 * len(STORED_TABLES)
+
+
+def test_an_export_keeps_null_keys_repeated_rows_and_empty_tables(spark, tmp_path):
+    rows = [(1, "Ashby"), (1, "Ashby"), (None, None), (2, ' a,"b"\n')]
+    customers = [dict(zip(CUSTOMERS.columns, row)) for row in [*rows, (3, "")]]
+    source = Dataset(spark, write_tables(tmp_path / "tables", {CUSTOMERS: customers}))
+    exported = exports.export_csv(source, str(tmp_path / "csv"))
+    assert_rows(exported.pop(CUSTOMERS), [*rows, (3, None)])
+    assert [table.count() for table in exported.values()] == [0] * 7
+
+
+@pytest.mark.parametrize(
+    "damage",
+    [lambda rows: rows.where("customer_id > 1"), lambda rows: rows.replace("Ashby", "Ashbx")],
+    ids=["lost", "changed"],
+)
+def test_an_export_notices_rows_that_do_not_read_back(spark, tmp_path, monkeypatch, damage):
+    # The damage is made up for this test.
+    def write_damaged(rows, path):
+        write_csv(damage(rows) if path.endswith(CUSTOMERS.name) else rows, path)
+
+    monkeypatch.setattr(exports, "write_csv", write_damaged)
+    tables = write_tables(tmp_path / "tables", {CUSTOMERS: [{"city": "Ashby"}, {}]})
+    with pytest.raises(exports.ExportMismatch, match=CUSTOMERS.name):
+        exports.export_csv(Dataset(spark, tables), str(tmp_path / "csv"))
